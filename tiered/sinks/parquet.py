@@ -1,17 +1,15 @@
 """Parquet sinks.
 
-Each write counts its rows with an ``Observation`` computed while the data is
-written, so the count costs no extra pass.
+Each write reports the rows it stored, counted from the written files'
+footers (Parquet keeps row counts there, so no data is read back).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tiered.session import path_exists
 
@@ -19,7 +17,7 @@ from tiered.session import path_exists
 @dataclass(frozen=True)
 class WriteResult:
     status: str  # 'written' or 'exists'
-    rows: int
+    rows: int | None
 
 
 def table_complete(spark, path: str) -> bool:
@@ -27,13 +25,15 @@ def table_complete(spark, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def _observed_write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str], **options) -> int:
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**options)
+def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str], **options) -> None:
+    writer = df.write.mode(mode).options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+
+
+def _stored_rows(spark, path: str) -> int:
+    return spark.read.parquet(path).count()
 
 
 def parquet_create(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WriteResult:
@@ -44,7 +44,8 @@ def parquet_create(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """
     if path_exists(df.sparkSession, path):
         return WriteResult("exists", 0)
-    return WriteResult("written", _observed_write(df, path, "errorifexists", partition_by))
+    _write(df, path, "errorifexists", partition_by)
+    return WriteResult("written", _stored_rows(df.sparkSession, path))
 
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WriteResult:
@@ -53,10 +54,15 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     Plain Parquet has no atomic swap: a failure part way leaves an incomplete
     table (no ``_SUCCESS`` marker) that the next overwrite replaces.
     """
-    return WriteResult("written", _observed_write(df, path, "overwrite", partition_by))
+    _write(df, path, "overwrite", partition_by)
+    return WriteResult("written", _stored_rows(df.sparkSession, path))
 
 
 def parquet_replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> WriteResult:
-    """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    rows = _observed_write(df, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
-    return WriteResult("written", rows)
+    """Replace only the partitions present in ``df``; other partitions stay as they are.
+
+    ``rows`` is not counted (``None``); read the replaced partitions back when needed.
+    """
+    _write(df, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+    # Counting what was stored would mean evaluating df again to learn its partitions; not done.
+    return WriteResult("written", None)
