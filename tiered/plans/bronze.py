@@ -14,6 +14,7 @@ observed while writing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,18 +87,22 @@ def ingest_bronze(
     if_exists: str = "keep",
     schemas: Mapping[str, StructType | str] | None = None,
     options: Mapping[str, str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Ingest every visible file of ``source_dir`` into ``<bronze_dir>/<table>``.
 
     Returns the manifest ``table_name, status, rows_read, rows_written, error``.
     A missing source folder raises; two files mapping to one table name raise
-    before anything is written.
+    before anything is written.  Up to ``parallelism`` files are ingested at
+    once as concurrent Spark jobs, which keeps the cluster busy when single
+    files (a multi-line CSV file is read by one task) cannot fill it.
     """
     if not path_exists(spark, source_dir):
         raise FileNotFoundError(f"source folder {source_dir} does not exist")
     schemas = schemas or {}
-    rows = []
-    for table, path in list_csv_dataset(spark, source_dir, pattern):
+
+    def one(item: tuple[str, str]) -> tuple:
+        table, path = item
         status, read, written, error = ingest_file(
             spark,
             path,
@@ -108,10 +113,20 @@ def ingest_bronze(
             if_exists=if_exists,
             options=options,
         )
-        rows.append((table, status, read, written, error))
+        return (table, status, read, written, error)
+
+    rows = run_concurrently(one, list_csv_dataset(spark, source_dir, pattern), parallelism)
     return spark.createDataFrame(rows, BRONZE_MANIFEST_SCHEMA)
 
 
+def run_concurrently(fn, items: list, parallelism: int) -> list:
+    """``[fn(item) for item in items]`` with up to ``parallelism`` Spark jobs in flight, results in input order."""
+    if parallelism <= 1 or len(items) <= 1:
+        return [fn(item) for item in items]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(fn, items))
+
+
 def ingest_audit(manifest: DataFrame) -> DataFrame:
     """Tally a bronze manifest: ``total_files, processed, skipped, failed``.
 

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tiered.operators.cleaning import DEFAULT_KEYS, clean_keys, stamp_processed_at
-from tiered.plans.bronze import _short
+from tiered.plans.bronze import _short, run_concurrently
 from tiered.sinks.parquet import parquet_overwrite
 from tiered.sources.parquet import layer_scan
 
@@ -45,22 +45,23 @@ def refine_silver(
     order_by: Sequence[Column | str] | None = None,
     at: dt.datetime | str | None = None,
     specs: Mapping[str, Mapping] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Rebuild every bronze table as ``<silver_dir>/<table>``.
 
     ``specs`` overrides ``keys``, ``mode`` or ``order_by`` per table.  A table
     whose cleaning leaves no rows is still written.  Returns the manifest
     ``table_name, status, rows_in, rows_out, error``; a missing bronze layer
-    gives an empty manifest.
+    gives an empty manifest.  Up to ``parallelism`` tables are rebuilt at once.
     """
     if bronze_dir.rstrip("/") == silver_dir.rstrip("/"):
         raise ValueError("silver must not overwrite its own bronze input")
     specs = specs or {}
-    rows = []
-    for table, df, error in layer_scan(spark, bronze_dir):
+
+    def one(item) -> tuple:
+        table, df, error = item
         if df is None:
-            rows.append((table, "failed", None, None, error))
-            continue
+            return (table, "failed", None, None, error)
         spec = dict(specs.get(table, {}))
         try:
             rows_in = df.count()
@@ -73,7 +74,9 @@ def refine_silver(
                 key_names=key_names,
             )
             result = parquet_overwrite(refined, f"{silver_dir.rstrip('/')}/{table}")
-            rows.append((table, result.status, rows_in, result.rows, None))
+            return (table, result.status, rows_in, result.rows, None)
         except Exception as exc:  # one bad table is recorded and the others go on
-            rows.append((table, "failed", None, None, _short(exc)))
+            return (table, "failed", None, None, _short(exc))
+
+    rows = run_concurrently(one, layer_scan(spark, bronze_dir), parallelism)
     return spark.createDataFrame(rows, SILVER_MANIFEST_SCHEMA)
