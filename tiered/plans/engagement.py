@@ -9,10 +9,10 @@ task rather than all its events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiered.functions.measures import device_label, valid_minutes
+from tiered.functions.measures import device_label, is_valid_minutes, valid_minutes
 from tiered.functions.time import utc_date, utc_hour
 from tiered.operators.quantiles import exact_percentiles
 from tiered.operators.sessions import sessionize
@@ -25,8 +25,14 @@ _VALID_SQL = "CASE WHEN watch_minutes IS NOT NULL AND NOT isnan(watch_minutes) A
 _DATE_SQL = "CAST(timezone('UTC', started_at) AS DATE)"
 
 
-def _plays(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_plays(read_table(spark, root, "watch_history"))
+def _plays(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Distinct playback events, optionally filtered.
+
+    Copies of an event are identical, so the filter runs before the
+    deduplication, where it reaches the Parquet scan.
+    """
+    wh = read_table(spark, root, "watch_history")
+    return distinct_plays(wh if where is None else wh.filter(where))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +49,7 @@ FROM watch_history WHERE user_id IS NOT NULL GROUP BY 1
 
 def user_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per viewer and day: plays, valid minutes and distinct titles."""
-    plays = _plays(spark, root).filter(F.col("user_id").isNotNull())
+    plays = _plays(spark, root, F.col("user_id").isNotNull())
     return plays.groupBy("user_id", utc_date("started_at").alias("event_date")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum(valid_minutes()), F.lit(0.0)).alias("minutes"),
@@ -61,7 +67,7 @@ FROM e WHERE user_id IS NOT NULL GROUP BY 1, 2
 
 def title_watch_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per title: plays, distinct viewers, valid minutes, completions and completion rate."""
-    plays = _plays(spark, root).filter(F.col("movie_id").isNotNull())
+    plays = _plays(spark, root, F.col("movie_id").isNotNull())
     stats = plays.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct("user_id").alias("viewers"),
@@ -133,7 +139,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY started_at, watch_id) =
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Viewer sessions split by more than 30 minutes without a new play."""
-    plays = _plays(spark, root).filter(F.col("user_id").isNotNull())
+    plays = _plays(spark, root, F.col("user_id").isNotNull())
     return sessionize(plays, ["user_id"], "started_at", 30, [("minutes", valid_minutes())])
 
 
@@ -151,7 +157,7 @@ FROM s GROUP BY user_id, sid
 
 def user_cumulative_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Per viewer and active day: that day's valid minutes and the running total."""
-    plays = _plays(spark, root).filter(F.col("user_id").isNotNull())
+    plays = _plays(spark, root, F.col("user_id").isNotNull())
     daily = plays.groupBy("user_id", utc_date("started_at").alias("event_date")).agg(
         F.coalesce(F.sum(valid_minutes()), F.lit(0.0)).alias("day_minutes")
     )
@@ -199,7 +205,7 @@ GROUP BY 1
 
 def user_title_watch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per viewer and title: plays, valid minutes, first and last play, furthest progress."""
-    plays = _plays(spark, root).filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+    plays = _plays(spark, root, F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     progress = F.when(~F.isnan("progress_pct"), F.col("progress_pct"))
     return plays.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("plays"),
@@ -221,7 +227,7 @@ FROM e WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY 1, 2
 
 def watch_minutes_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of valid minutes per device."""
-    plays = _plays(spark, root).select(device_label().alias("device"), valid_minutes().alias("m"))
+    plays = _plays(spark, root, is_valid_minutes()).select(device_label().alias("device"), valid_minutes().alias("m"))
     out = exact_percentiles(plays, "device", "m", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return out.select("device", F.col("n").alias("plays"), "p50", "p90", "p99")
 
@@ -243,7 +249,7 @@ def approx_watch_minutes_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
     ``percentile_approx`` with accuracy 10,000 keeps the rank error near 0.0001.
     """
-    plays = _plays(spark, root).select(device_label().alias("device"), valid_minutes().alias("m")).filter(F.col("m").isNotNull())
+    plays = _plays(spark, root, is_valid_minutes()).select(device_label().alias("device"), valid_minutes().alias("m"))
     q = plays.groupBy("device").agg(
         F.count(F.lit(1)).alias("plays"), F.percentile_approx("m", [0.5, 0.9, 0.99], 10000).alias("q")
     )

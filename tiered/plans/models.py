@@ -119,7 +119,7 @@ def recommendation_click_model(spark: SparkSession, root: str) -> DataFrame:
     Logistic regression on the model score, the slate position and the
     algorithm, each position and algorithm one-hot encoded.
     """
-    shown = distinct_impressions(read_table(spark, root, "recommendation_logs")).filter(F.col("clicked").isNotNull())
+    shown = distinct_impressions(read_table(spark, root, "recommendation_logs").filter(F.col("clicked").isNotNull()))
     shown = shown.withColumn("label", F.col("clicked").cast("double")).withColumn(
         "score_filled", F.when(F.col("score").isNull() | F.isnan("score"), F.lit(-1.0)).otherwise(F.col("score"))
     ).withColumn("score_missing", (F.col("score").isNull() | F.isnan("score")).cast("double"))
@@ -177,9 +177,7 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     Returns ``user_id, cluster`` and the viewer's top genre share, for every
     viewer with valid minutes in a genre-tagged title.
     """
-    plays = distinct_plays(read_table(spark, root, "watch_history")).filter(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    )
+    plays = distinct_plays(read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
     per_pair = plays.groupBy("user_id", "movie_id").agg(F.sum(valid_minutes()).alias("m"))
     bridge = genre_bridge(read_table(spark, root, "movies"))
     totals = per_pair.join(bridge, "movie_id").groupBy("user_id", "genre").agg(F.sum("m").alias("m")).filter(F.col("m") > 0)

@@ -7,7 +7,7 @@ distinct ``search_id`` (copies are identical).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiered.functions.measures import device_label
@@ -18,8 +18,10 @@ from tiered.plans.engagement import _DEVICE_SQL
 from tiered.sources.parquet import read_table
 
 
-def distinct_searches(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "search_logs").dropDuplicates(["search_id"])
+def distinct_searches(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Distinct searches, optionally filtered first (copies are identical, so the order does not matter)."""
+    logs = read_table(spark, root, "search_logs")
+    return (logs if where is None else logs.filter(where)).dropDuplicates(["search_id"])
 
 
 def with_terms(searches: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def search_term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
     """The fifty most frequent terms whose searches returned nothing (ties by term)."""
-    zero = distinct_searches(spark, root).filter(F.col("results_count") == 0)
+    zero = distinct_searches(spark, root, F.col("results_count") == 0)
     counts = with_terms(zero).groupBy("term").agg(F.count(F.lit(1)).alias("searches"))
     top = counts.orderBy(F.col("searches").desc(), F.col("term").asc()).limit(50)
     # At most fifty rows remain, so numbering them in one partition is cheap.
@@ -77,7 +79,7 @@ def search_to_watch_conversion(spark: SparkSession, root: str) -> DataFrame:
     the search (a linear as-of scan per viewer and title, no pairing of
     searches with plays).
     """
-    searches = distinct_searches(spark, root).filter(F.col("user_id").isNotNull() & F.col("clicked_movie_id").isNotNull())
+    searches = distinct_searches(spark, root, F.col("user_id").isNotNull() & F.col("clicked_movie_id").isNotNull())
     probes = searches.select("search_id", "user_id", F.col("clicked_movie_id").alias("movie_id"), "searched_at")
     plays = read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "searched_at", "started_at", "next_play")
