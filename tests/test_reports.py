@@ -132,3 +132,11 @@ def test_title_duplicates_pair_distinct_ids(spark, sf001):
     rows = catalog.title_duplicate_candidates(spark, sf001).collect()
     assert rows and all(r.movie_id_a < r.movie_id_b for r in rows)
     assert len({(r.movie_id_a, r.movie_id_b) for r in rows}) == len(rows)
+
+
+def test_column_profile_estimates_are_close(spark, sf001):
+    got = {(r.table_name, r.column_name): (r.nulls, r.distinct_estimate) for r in quality.approx_column_profiles(spark, sf001).collect()}
+    for (table, column), (nulls, estimate) in got.items():
+        exact_nulls, exact = duck(sf001, f"SELECT count(*) FILTER (WHERE {column} IS NULL), count(DISTINCT {column}) FROM {table}")[0]
+        assert nulls == exact_nulls
+        assert abs(estimate - exact) <= (2 if exact < 40 else 0.05 * exact), (table, column, estimate, exact)

@@ -146,12 +146,35 @@ def null_rate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """``table_name, column_name, nulls, distinct_estimate`` from HyperLogLog++ sketches.
+# log2 of the register count of the distinct-value sketches: 2^14 registers, about 0.8% relative error.
+SKETCH_LG_K = 14
+
+
+def sketchable(col: Column, dtype: T.DataType) -> Column:
+    """A value the HLL sketch accepts (integer, string or binary) that keeps distinct values distinct.
+
+    Times become microseconds, dates day numbers, booleans 0/1; floating-point
+    values become their text with -0.0 folded into 0.0, so NaN is one value.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.BooleanType)):
+        return col.cast("int")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(col)
+    if _is_float(dtype):
+        return F.when(col == 0, F.lit(0.0)).otherwise(col).cast("string")
+    return F.to_json(F.struct(col))
+
+
+def approx_column_profile(tables: Mapping[str, DataFrame], lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``table_name, column_name, nulls, distinct_estimate`` from HyperLogLog sketches.
 
     One pass per table; sketches merge across partitions, so the cost is linear
-    in rows and the memory fixed per column.  At ``rsd=0.01`` an estimate's
-    standard error is about 1%.
+    in rows and the memory fixed per column (a sketch stays a short list of
+    values until its column has many distinct values).
     """
     frames = []
     for name, df in tables.items():
@@ -159,7 +182,7 @@ def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) ->
         for i, field in enumerate(df.schema.fields):
             col = _ref(field.name)
             aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-            aggs.append(F.approx_count_distinct(col, rsd).cast("bigint").alias(f"d{i}"))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(col, field.dataType), lg_k)).alias(f"d{i}"))
         items = [
             F.struct(
                 F.lit(field.name).alias("column_name"),

@@ -18,16 +18,22 @@ from tiered.session import checkpoint_dir
 from tiered.plans.search import distinct_searches, with_terms
 from tiered.sources.parquet import read_table
 
-# Relative standard error of the HyperLogLog++ estimates (about 1%).
-DISTINCT_RSD = 0.01
-# log2 of the register count of the stored daily sketches (2^14 registers, about 0.8% error).
+# log2 of the register count of the daily sketches (2^14 registers, about 0.8% relative error).
 SKETCH_LG_K = 14
+# Per-title sketches use 2^16 registers (about 0.4% error): there are many titles, and each estimate must hold.
+TITLE_SKETCH_LG_K = 16
 
 
 def approx_distinct_viewers(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct viewers per title."""
+    """Estimated distinct viewers per title from mergeable HLL sketches.
+
+    A title's sketch stays an exact short list until it has many viewers, so
+    small titles are counted exactly; repeated rows never change a sketch.
+    """
     wh = read_table(spark, root, "watch_history").filter(F.col("movie_id").isNotNull())
-    return wh.groupBy("movie_id").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("viewers_estimate"))
+    return wh.groupBy("movie_id").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", TITLE_SKETCH_LG_K)), F.lit(0)).alias("viewers_estimate")
+    )
 
 
 def daily_viewer_sketches(watch_history: DataFrame) -> DataFrame:
