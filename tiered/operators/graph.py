@@ -1,8 +1,8 @@
 """Co-occurrence graphs and iterative graph algorithms as DataFrame jobs.
 
-Iterations cut their lineage by checkpointing to the session's shared
-checkpoint folder, so an executor lost late in a long loop costs one
-iteration, not the whole history.
+Iterations cut their lineage by writing their state as a table in the
+session's shared checkpoint folder, so an executor lost late in a long loop
+costs one iteration, not the whole history.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiered.session import checkpoint_dir
+from tiered.session import checkpoint_dir, materialize
 
 # Items one entity may contribute to a single pairing task; an entity with more
 # items has them split into blocks and its block pairs spread over tasks.
@@ -47,15 +47,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    both = materialize(both, "components-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "components-labels")
     for _ in range(max_iterations):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("offer")
         )
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        ).checkpoint()
+        )
+        updated = materialize(updated, "components-labels")
         labels = updated.select("node", "label")
         if updated.filter(F.col("changed")).limit(1).count() == 0:
             break
@@ -64,28 +65,45 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 500) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-12,
+    max_iterations: int = 500,
+    steps_per_checkpoint: int = 5,
+) -> DataFrame:
     """``node, rank``: weighted PageRank over an undirected weighted graph.
 
     ``edges`` has ``src, dst, w`` with each undirected edge listed once.  Every
     node has an edge, so no rank leaks and ranks keep summing to 1.  Iterates
-    ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)`` until the largest
-    change is below ``tolerance``.
+    ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)``; every
+    ``steps_per_checkpoint`` steps the ranks are checkpointed (cutting the
+    lineage) and the loop stops once a step changes no rank by ``tolerance``.
     """
     checkpoint_dir(edges.sparkSession)
     directed = edges.select("src", "dst", "w").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
-    transitions = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
+    transitions = materialize(
+        directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")), "pagerank-transitions"
+    )
     nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iterations):
-        contrib = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-ranks")
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = transitions.join(current.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )
-        new = contrib.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")).alias("rank"))
-        joined = new.join(ranks.withColumnRenamed("rank", "old"), "node").checkpoint()
+        return contrib.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")).alias("rank"))
+
+    done = 0
+    while done < max_iterations:
+        for _ in range(steps_per_checkpoint - 1):
+            ranks = step(ranks)
+        last = step(ranks)
+        joined = materialize(last.join(ranks.withColumnRenamed("rank", "old"), "node"), "pagerank-ranks")
         ranks = joined.select("node", "rank")
+        done += steps_per_checkpoint
         delta = joined.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is None or delta < tolerance:
             break

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiered.functions.measures import strip_ws, valid_minutes
 from tiered.plans.shared import distinct_impressions, distinct_plays, genre_bridge
-from tiered.session import checkpoint_dir
+from tiered.session import checkpoint_dir, materialize
 from tiered.sources.parquet import read_table
 
 # Training uses events before this instant; June is held out for evaluation.
@@ -75,7 +75,9 @@ def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
     )
     users = dense_index(counts, "user_id", "u")
     items = dense_index(catalog, "movie_id", "i")
-    training = counts.join(users, "user_id").join(items, "movie_id").withColumn("strength", F.log1p("plays")).checkpoint()
+    training = materialize(
+        counts.join(users, "user_id").join(items, "movie_id").withColumn("strength", F.log1p("plays")), "als-training"
+    )
     als = ALS(
         rank=10, maxIter=15, regParam=1.0, alpha=40.0, implicitPrefs=True, userCol="u", itemCol="i",
         ratingCol="strength", seed=42,
@@ -91,7 +93,7 @@ def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
         recs = model.recommendForUserSubset(subset.select("u"), k).select("u", F.explode("recommendations").alias("r"))
         return recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("als"))
 
-    first = scored(eligible, FIRST_PASS_CANDIDATES).checkpoint()
+    first = materialize(scored(eligible, FIRST_PASS_CANDIDATES), "als-first-pass")
     scale = first.agg(F.max("als")).first()[0] or 1.0
     floor = first.groupBy("u").agg(F.min("als").alias("last_als"), F.count(F.lit(1)).alias("k"))
 

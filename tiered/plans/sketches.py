@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered.functions.time import utc_date
-from tiered.session import checkpoint_dir
+from tiered.session import checkpoint_dir, materialize
 from tiered.plans.search import distinct_searches, with_terms
 from tiered.sources.parquet import read_table
 
@@ -96,7 +96,7 @@ def heavy_hitters(terms: DataFrame, k: int = HEAVY_HITTER_COUNTERS, share: float
     estimate undercounts by at most ``total / (k + 1)``.
     """
     summaries = terms.select("term").mapInPandas(_summaries(k), "term string, c bigint")
-    merged = summaries.groupBy("term").agg(F.sum("c").alias("c")).checkpoint()
+    merged = materialize(summaries.groupBy("term").agg(F.sum("c").alias("c")), "heavy-hitter-summaries")
     total = merged.filter(F.col("term").isNull()).agg(F.sum("c")).first()[0] or 0
     counters = merged.filter(F.col("term").isNotNull())
     kth = counters.orderBy(F.col("c").desc()).limit(k + 1).agg(F.min("c"), F.count(F.lit(1))).first()

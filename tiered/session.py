@@ -85,3 +85,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, jsrc = _fs(spark, src)
     return bool(fs.rename(jsrc, _jpath(spark, dst)))
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan once (an RDD
+    checkpoint runs it a second time to write the files), and the written table
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
