@@ -29,7 +29,8 @@ def co_occurrence(incidence: DataFrame, entity: str, item: str, block_items: int
     inc = incidence.select(F.col(entity).alias("e"), F.col(item).alias("i"))
     degree = inc.groupBy("e").agg(F.count(F.lit(1)).alias("k"))
     blocked = inc.join(degree, "e").withColumn("nb", F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(block_items))))
-    blocked = blocked.withColumn("blk", F.pmod(F.xxhash64("i"), F.col("nb")))
+    # Both sides of the pairing read the blocked rows; write them once.
+    blocked = materialize(blocked.withColumn("blk", F.pmod(F.xxhash64("i"), F.col("nb"))), "co-occurrence-blocks")
     # Left rows meet every block at or after their own, right rows every block at or before.
     left = blocked.select("e", F.col("blk").alias("ba"), F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("bb"), F.col("i").alias("a"))
     right = blocked.select("e", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blk"))).alias("ba"), F.col("blk").alias("bb"), F.col("i").alias("b"))

@@ -10,25 +10,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiered.operators.graph import co_occurrence, connected_components, pagerank
+from tiered.session import checkpoint_dir, materialize
 from tiered.sources.parquet import read_table
 
 MIN_SHARED_VIEWERS = 3
 
 
 def viewer_titles(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ``(user_id, movie_id)`` pairs with both ids present."""
+    """Distinct ``(user_id, movie_id)`` pairs with both ids present, written once and reused.
+
+    Every graph report reads this incidence several times (degrees, seeds,
+    both sides of the pairing), so it is stored in the checkpoint folder.
+    """
+    checkpoint_dir(spark)
     wh = read_table(spark, root, "watch_history")
-    return wh.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+    pairs = wh.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+    return materialize(pairs, "viewer-titles")
 
 
 def co_viewer_counts(spark: SparkSession, root: str) -> DataFrame:
     return co_occurrence(viewer_titles(spark, root), "user_id", "movie_id")
 
 
+# Most-watched titles whose pairs give the first lower bound for the top pairs.
+SEED_TITLES = 64
+TOP_PAIRS = 100
+
+
 def co_watched_title_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The 100 title pairs with the most viewers in common (ties by the ids)."""
-    counts = co_viewer_counts(spark, root)
-    top = counts.orderBy(F.col("n").desc(), "item_a", "item_b").limit(100)
+    """The 100 title pairs with the most viewers in common (ties by the ids).
+
+    Exact with far fewer pairs than the full co-watch counts: the pairs of the
+    ``SEED_TITLES`` most-watched titles give a lower bound ``L`` on the
+    hundredth-best count, and a pair can reach ``L`` only if both titles have
+    at least ``L`` viewers, so only those titles are paired.
+    """
+    incidence = viewer_titles(spark, root)
+    viewers = incidence.groupBy("movie_id").agg(F.count(F.lit(1)).alias("v"))
+    seed = viewers.orderBy(F.col("v").desc(), "movie_id").limit(SEED_TITLES).select("movie_id")
+    seed_counts = co_occurrence(incidence.join(seed, "movie_id", "left_semi"), "user_id", "movie_id")
+    best = seed_counts.orderBy(F.col("n").desc()).limit(TOP_PAIRS).agg(F.min("n"), F.count(F.lit(1))).first()
+    bound = best[0] if best[1] == TOP_PAIRS else 1
+    candidates = viewers.filter(F.col("v") >= bound).select("movie_id")
+    counts = co_occurrence(incidence.join(candidates, "movie_id", "left_semi"), "user_id", "movie_id").filter(F.col("n") >= bound)
+    top = counts.orderBy(F.col("n").desc(), "item_a", "item_b").limit(TOP_PAIRS)
     # At most a hundred rows remain, so numbering them in one partition is cheap.
     w = Window.orderBy(F.col("n").desc(), "item_a", "item_b")
     return top.select(
