@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiered.session import checkpoint_dir, materialize
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -29,8 +31,10 @@ def exact_percentiles(
     bucket_width: float = 1.0,
 ) -> DataFrame:
     """``group, n, <names...>``: nearest-rank percentiles of non-null ``value`` per ``group``."""
+    checkpoint_dir(df.sparkSession)
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    vals = vals.withColumn("b", F.floor(F.col("v") / F.lit(bucket_width)))
+    # Both passes read the (group, value) pairs; write them once.
+    vals = materialize(vals.withColumn("b", F.floor(F.col("v") / F.lit(bucket_width))), "percentile-values")
     per_bucket = vals.groupBy("g", "b").agg(F.count(F.lit(1)).alias("c"))
     wb = Window.partitionBy("g").orderBy("b")
     cum = (

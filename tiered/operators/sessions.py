@@ -2,10 +2,11 @@
 
 A session ends when the next event starts more than ``gap`` after the previous
 one (an event exactly ``gap`` later stays in the session).  Sessions are first
-built per (key, UTC day) with Spark's ``session_window`` aggregation, which
-splits a heavy user's history into one group per day; the day-local sessions,
-far fewer than events, are then stitched across day boundaries with a running
-sum over each key's local sessions.
+built per (key, UTC hour) with Spark's ``session_window`` aggregation, which
+splits a heavy user's history into one group per hour; the hour-local
+sessions (at most a few per hour, however many events) are then stitched
+across hour boundaries with a running sum over each key's local sessions, so
+no task ever orders one user's raw events.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiered.functions.time import utc_date
+from tiered.functions.time import MICROS_PER_HOUR
 
 
 def sessionize(
@@ -34,15 +35,15 @@ def sessionize(
     keys = list(keys)
     gap = f"{gap_minutes} minutes"
     local = (
-        events.withColumn("__day", utc_date(time_col))
-        .groupBy(*keys, "__day", F.session_window(time_col, gap).alias("__sw"))
+        events.withColumn("__hour", F.floor(F.unix_micros(time_col) / F.lit(MICROS_PER_HOUR)))
+        .groupBy(*keys, "__hour", F.session_window(time_col, gap).alias("__sw"))
         .agg(
             F.min(time_col).alias("__start"),
             F.max(time_col).alias("__end"),
             F.count(F.lit(1)).alias("plays"),
             *[F.sum(col).alias(name) for name, col in measures],
         )
-        .drop("__sw", "__day")
+        .drop("__sw", "__hour")
     )
     w = Window.partitionBy(*keys).orderBy("__start")
     gap_micros = gap_minutes * 60 * 1_000_000
