@@ -32,8 +32,12 @@ def co_occurrence(incidence: DataFrame, entity: str, item: str, block_items: int
     # Both sides of the pairing read the blocked rows; write them once.
     blocked = materialize(blocked.withColumn("blk", F.pmod(F.xxhash64("i"), F.col("nb"))), "co-occurrence-blocks")
     # Left rows meet every block at or after their own, right rows every block at or before.
-    left = blocked.select("e", F.col("blk").alias("ba"), F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("bb"), F.col("i").alias("a"))
-    right = blocked.select("e", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blk"))).alias("ba"), F.col("blk").alias("bb"), F.col("i").alias("b"))
+    left = blocked.select(
+        "e", F.col("blk").alias("ba"), F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("bb"), F.col("i").alias("a")
+    )
+    right = blocked.select(
+        "e", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blk"))).alias("ba"), F.col("blk").alias("bb"), F.col("i").alias("b")
+    )
     pairs = left.join(right, ["e", "ba", "bb"]).filter((F.col("ba") != F.col("bb")) | (F.col("a") < F.col("b")))
     ordered = pairs.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
     return ordered.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))

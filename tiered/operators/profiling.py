@@ -131,7 +131,8 @@ def null_rate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for i, field in enumerate(df.schema.fields):
             col = _ref(field.name)
             aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
-            aggs.append(F.count_if(F.isnan(col)).alias(f"x{i}") if _is_float(field.dataType) else F.lit(0).cast("bigint").alias(f"x{i}"))
+            nans = F.count_if(F.isnan(col)) if _is_float(field.dataType) else F.lit(0).cast("bigint")
+            aggs.append(nans.alias(f"x{i}"))
         items = [
             F.struct(
                 F.lit(field.name).alias("column_name"),

@@ -68,7 +68,8 @@ def layer_inventory(spark: SparkSession, root: str) -> DataFrame:
         if df is None:
             failed.append((table, "failed", None))
         else:
-            frames.append(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), F.lit("read").alias("status"), "rows"))
+            counted = df.agg(F.count(F.lit(1)).alias("rows"))
+            frames.append(counted.select(F.lit(table).alias("table_name"), F.lit("read").alias("status"), "rows"))
     schema = "table_name string, status string, rows bigint"
     failed_df = spark.createDataFrame(failed, schema)
     return _union(frames + [failed_df]) if frames else failed_df

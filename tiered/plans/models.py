@@ -179,7 +179,8 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     Returns ``user_id, cluster`` and the viewer's top genre share, for every
     viewer with valid minutes in a genre-tagged title.
     """
-    plays = distinct_plays(read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
+    both_ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    plays = distinct_plays(read_table(spark, root, "watch_history").filter(both_ids))
     per_pair = plays.groupBy("user_id", "movie_id").agg(F.sum(valid_minutes()).alias("m"))
     bridge = genre_bridge(read_table(spark, root, "movies"))
     totals = per_pair.join(bridge, "movie_id").groupBy("user_id", "genre").agg(F.sum("m").alias("m")).filter(F.col("m") > 0)

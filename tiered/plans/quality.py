@@ -205,7 +205,8 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     tables = load(spark, root)
     frames = []
     for table, column, target, target_column in REFERENCES:
-        values = tables[table].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        present = tables[table].filter(F.col(column).isNotNull())
+        values = present.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
         known = tables[target].select(F.col(target_column).alias("value")).filter(F.col("value").isNotNull()).distinct()
         orphans = values.join(known, "value", "left_anti")
         frames.append(

@@ -36,7 +36,8 @@ ATTRIBUTION_WINDOW_MICROS = 6 * 3600 * 1_000_000
 
 def recommendation_watch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Per algorithm: clicked impressions and those followed by a play of the title within six hours."""
-    clicked = distinct_impressions(read_table(spark, root, "recommendation_logs").filter(F.col("clicked") & F.col("user_id").isNotNull()))
+    clicked_by_user = F.col("clicked") & F.col("user_id").isNotNull()
+    clicked = distinct_impressions(read_table(spark, root, "recommendation_logs").filter(clicked_by_user))
     probes = clicked.select("request_id", "position", "algorithm", "user_id", "movie_id", "served_at")
     plays = read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
     looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "served_at", "started_at", "next_play")

@@ -123,7 +123,9 @@ def late_events_report(
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", target)
     query = run_available_now(writer, checkpoint)
     read = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", []))
+    dropped = sum(
+        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", [])
+    )
     emitted = spark.read.parquet(target)
     return emitted.agg(
         F.lit(read).cast("bigint").alias("events_read"),
