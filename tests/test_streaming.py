@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from tiered.plans.accounts import current_profiles_path
+from tiered.plans.accounts import read_current_profiles
 from tiered.streaming import events, searches
 
 EVENT_SCHEMA = (
@@ -84,7 +84,7 @@ def test_profile_upsert_keeps_the_newest_version(spark, tmp_folder):
     searches.users_upsert(spark, f"{tmp_folder}/landing", spark.createDataFrame([], schema).schema, f"{tmp_folder}/t", f"{tmp_folder}/ck")
     land(spark, tmp_folder, "b", second, schema, 2)
     searches.users_upsert(spark, f"{tmp_folder}/landing", spark.createDataFrame([], schema).schema, f"{tmp_folder}/t", f"{tmp_folder}/ck")
-    current = {r.user_id: (r.country, r.subscription_plan, r.is_active) for r in spark.read.parquet(current_profiles_path(spark, f"{tmp_folder}/t")).collect()}
+    current = {r.user_id: (r.country, r.subscription_plan, r.is_active) for r in read_current_profiles(spark, f"{tmp_folder}/t").collect()}
     assert current == {1: ("IN", "standard", False), 2: ("FR", "premium", True)}
 
 

@@ -9,13 +9,16 @@ from tiered.functions.measures import valid_minutes
 from tiered.functions.time import month_start
 from tiered.plans.engagement import _EVENTS_SQL, _VALID_SQL
 from tiered.plans.shared import PROFILE_TIE_BREAK, distinct_impressions, distinct_plays, latest_profiles, tidy_profile
-from tiered.session import list_entries, path_exists
-from tiered.sinks.parquet import parquet_create
+from tiered.session import glob_paths
 from tiered.sources.parquet import read_table
 
 PROFILE_COLUMNS = [
     "user_id", "display_name", "email", "country", "age", "subscription_plan", "signup_date", "is_active", "updated_at",
 ]
+PROFILE_SCHEMA = (
+    "user_id bigint, display_name string, email string, country string, age int, subscription_plan string, "
+    "signup_date date, is_active boolean, updated_at timestamp"
+)
 
 
 def users_latest_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -84,32 +87,68 @@ def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
     return candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).select(*PROFILE_COLUMNS)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    if not path_exists(spark, table_dir):
-        return []
-    return [full for name, full, is_dir, _ in list_entries(spark, table_dir) if is_dir and name.startswith("version=")]
+# Accounts are spread over this many buckets; a merge rewrites only the buckets its batch touches.
+PROFILE_BUCKETS = 16
 
 
-def current_profiles_path(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest complete version of a stored current-profile table, if any."""
-    complete = [v for v in _versions(spark, table_dir) if path_exists(spark, f"{v}/_SUCCESS")]
-    return complete[-1] if complete else None
+def _bucket(user_id: str = "user_id", buckets: int = PROFILE_BUCKETS):
+    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
 
 
-def upsert_profiles(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge ``batch`` into the stored current-profile table at ``table_dir``; returns the new version's path.
+def _generations(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Complete generations of a stored profile table, oldest first."""
+    markers = glob_paths(spark, f"{table_dir.rstrip('/')}/generation=*/_SUCCESS")
+    found = [(int(m.rsplit("/", 2)[-2].split("=", 1)[1]), m.rsplit("/", 1)[0]) for m in markers]
+    return sorted(found)
 
-    Plain Parquet cannot rewrite a table it is reading, so each merge writes
-    the next numbered version (``version=000002`` ...) beside the previous one
-    and readers take the newest complete version.  A merge that stops part way
-    leaves an incomplete version that readers skip.
+
+def _bucket_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """For each bucket, the folder of the newest complete generation that wrote it."""
+    complete = {path for _number, path in _generations(spark, table_dir)}
+    latest: dict[int, str] = {}
+    # Generation folders are zero-padded, so sorted paths run oldest to newest.
+    for folder in glob_paths(spark, f"{table_dir.rstrip('/')}/generation=*/bucket=*"):
+        generation, bucket = folder.rsplit("/", 1)
+        if generation in complete:
+            latest[int(bucket.split("=", 1)[1])] = folder
+    return latest
+
+
+def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored current-profile table: every bucket from its newest complete generation."""
+    paths = list(_bucket_paths(spark, table_dir).values())
+    if not paths:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    return spark.read.schema(PROFILE_SCHEMA).parquet(*paths).select(*PROFILE_COLUMNS)
+
+
+def upsert_profiles(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = PROFILE_BUCKETS) -> int:
+    """Merge ``batch`` into the stored current-profile table at ``table_dir``; returns the new generation number.
+
+    Plain Parquet cannot rewrite files it is reading, so the table is kept as
+    generations of bucket folders (``generation=N/bucket=B``).  A merge reads
+    only the buckets its batch touches, merges them with :func:`merge_latest`
+    and writes them as the next generation; other buckets stay where they are.
+    A generation is visible once its ``_SUCCESS`` marker is written, so a merge
+    that stops part way changes nothing, and merging the same batch again
+    rewrites the same rows.
     """
-    current = current_profiles_path(spark, table_dir)
-    number = len(_versions(spark, table_dir)) + 1
-    merged = merge_latest(spark.read.parquet(current), batch) if current else latest_profiles(batch).select(*PROFILE_COLUMNS)
-    target = f"{table_dir.rstrip('/')}/version={number:06d}"
-    parquet_create(merged, target)
-    return target
+    changes = latest_profiles(batch).select(*PROFILE_COLUMNS).withColumn("bucket", _bucket(buckets=buckets))
+    touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
+    current_paths = _bucket_paths(spark, table_dir)
+    existing = [current_paths[b] for b in touched if b in current_paths]
+    if existing:
+        stored = spark.read.schema(PROFILE_SCHEMA).parquet(*existing)
+        merged = merge_latest(stored, changes.drop("bucket"))
+    else:
+        merged = changes.drop("bucket")
+    generations = _generations(spark, table_dir)
+    number = (generations[-1][0] + 1) if generations else 1
+    target = f"{table_dir.rstrip('/')}/generation={number:06d}"
+    merged.withColumn("bucket", _bucket(buckets=buckets)).repartition("bucket").write.mode("overwrite").partitionBy(
+        "bucket"
+    ).parquet(target)
+    return number
 
 
 def plan_mix_by_country(spark: SparkSession, root: str) -> DataFrame:

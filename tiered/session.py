@@ -98,3 +98,10 @@ def materialize(df, label: str):
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (one file-system call), sorted."""
+    fs, jpattern = _fs(spark, pattern)
+    statuses = fs.globStatus(jpattern)
+    return sorted(status.getPath().toString() for status in (statuses or []))
