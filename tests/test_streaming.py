@@ -29,9 +29,12 @@ def land(spark, folder, name, rows, schema, order):
 
 def test_dedup_and_hourly_counts_survive_a_restart(spark, tmp_folder):
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
-    first = [_event(1, 7, 100, 0, 10.0, 5), _event(1, 7, 100, 0, 10.0, 5), _event(2, 8, 100, 20, -1.0, 25), _event(3, 7, 101, 70, None, 75)]
-    # A late event for the first hour and a second delivery of event 3 arrive after the restart.
-    second = [_event(4, 9, 100, 30, 5.0, 600), _event(3, 7, 101, 70, None, 75), _event(5, 8, 100, 65, 2.0, 610)]
+    first = [_event(1, 7, 100, 0, 10.0, 5), _event(1, 7, 100, 0, 10.0, 5), _event(2, 8, 100, 20, -1.0, 25), _event(3, 7, 101, 70, None, 75),
+             _event(6, 10, 102, 0, 1.0, 1), _event(7, 10, 102, 50, 1.0, 51)]
+    # After the restart: a late event for the first hour, a second delivery of event 3, and a late
+    # event of user 10 that joins that user's two sessions into one.
+    second = [_event(4, 9, 100, 30, 5.0, 600), _event(3, 7, 101, 70, None, 75), _event(5, 8, 100, 65, 2.0, 610),
+              _event(8, 10, 102, 25, 1.0, 620)]
     landing = os.path.join(tmp_folder, "landing")
 
     def run():
@@ -45,9 +48,9 @@ def test_dedup_and_hourly_counts_survive_a_restart(spark, tmp_folder):
     run()
     run()  # nothing new: a rerun changes nothing
     silver = spark.read.parquet(f"{tmp_folder}/silver")
-    assert sorted(r.watch_id for r in silver.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.watch_id for r in silver.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
     hourly = {(r.movie_id, r.window_start.hour): (r.plays, r.minutes) for r in events.title_minutes_current(spark, f"{tmp_folder}/hourly").collect()}
-    assert hourly == {(100, 10): (3, 15.0), (101, 11): (1, 0.0), (100, 11): (1, 2.0)}
+    assert hourly == {(100, 10): (3, 15.0), (101, 11): (1, 0.0), (100, 11): (1, 2.0), (102, 10): (3, 3.0)}
     sessions = sorted(tuple(r) for r in events.user_sessions_current(spark, f"{tmp_folder}/sessions").select(
         "user_id", "session_start", "session_end", "plays", "minutes").collect())
     assert sessions == [
@@ -56,6 +59,7 @@ def test_dedup_and_hourly_counts_survive_a_restart(spark, tmp_folder):
         (8, T0 + dt.timedelta(minutes=20), T0 + dt.timedelta(minutes=20), 1, 0.0),
         (8, T0 + dt.timedelta(minutes=65), T0 + dt.timedelta(minutes=65), 1, 2.0),
         (9, T0 + dt.timedelta(minutes=30), T0 + dt.timedelta(minutes=30), 1, 5.0),
+        (10, T0, T0 + dt.timedelta(minutes=50), 3, 3.0),
     ]
 
 

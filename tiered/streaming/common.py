@@ -61,14 +61,3 @@ def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> Data
     log = spark.read.parquet(target)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return log.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).drop("__r", "batch_id")
-
-
-def latest_batch_rows(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
-    """The rows of an update log whose key group was last rewritten by their batch.
-
-    For logs where each batch rewrites *all* rows of a key (say, every session
-    of a user), this keeps the newest batch's rows for each key.
-    """
-    log = spark.read.parquet(target)
-    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(newest, [*keys, "batch_id"]).drop("batch_id")

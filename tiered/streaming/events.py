@@ -9,14 +9,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiered.functions.measures import valid_minutes
 from tiered.functions.time import utc_date
 from tiered.operators.sessions import sessionize
-from tiered.streaming.common import file_stream, latest_batch_rows, latest_by_key, run_available_now, update_log
+from tiered.session import glob_paths, materialize
+from tiered.streaming.common import file_stream, latest_by_key, run_available_now, update_log
 
 
 def ingest_events(
@@ -83,27 +84,60 @@ def title_minutes_current(spark: SparkSession, target: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str, gap_minutes: int = 30):
-    """Keep every viewer's sessions current as deduplicated events arrive.
-
-    Each micro-batch rebuilds the sessions of the viewers it touched from the
-    stored events (a late event may join or split sessions anywhere in a
-    viewer's history) and writes them to the update log; nothing is dropped for
-    lateness.
+    """Keep every viewer's sessions current as deduplicated events arrive; nothing is dropped for lateness.
+
+    For each viewer a micro-batch touches, only the sessions its events can
+    change are rebuilt: from the viewer's first stored session that ends
+    within ``gap_minutes`` of the batch's earliest event (or from that event).
+    Earlier sessions end more than a gap before any new event, so they stand.
+    The rebuild reads the stored events from that point on (a time filter that
+    reaches the Parquet scan) and writes the sessions to the update log with
+    the point it rebuilt from; :func:`user_sessions_current` resolves the log.
     """
     events = file_stream(spark, silver, schema).filter(F.col("user_id").isNotNull())
+    gap_micros = gap_minutes * 60 * 1_000_000
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("user_id").distinct()
-        history = spark.read.schema(schema).parquet(silver).join(touched, "user_id", "left_semi")
+        touched = batch.groupBy("user_id").agg(F.min("started_at").alias("t_min"))
+        if glob_paths(spark, f"{target.rstrip('/')}/batch_id=*/_SUCCESS"):
+            stored = user_sessions_current(spark, target).join(touched, "user_id")
+            reach = stored.filter(F.unix_micros("session_end") >= F.unix_micros("t_min") - F.lit(gap_micros))
+            first_hit = reach.groupBy("user_id").agg(F.min("session_start").alias("s0"))
+            start = F.least("t_min", F.coalesce("s0", "t_min"))
+            ranges = touched.join(first_hit, "user_id", "left").select("user_id", start.alias("range_start"))
+        else:
+            ranges = touched.select("user_id", F.col("t_min").alias("range_start"))
+        ranges = materialize(ranges, "session-ranges")
+        lowest = ranges.agg(F.min("range_start")).first()[0]
+        if lowest is None:
+            return
+        history = (
+            spark.read.schema(schema).parquet(silver)
+            .filter(F.col("started_at") >= F.lit(lowest))
+            .join(ranges, "user_id")
+            .filter(F.col("started_at") >= F.col("range_start"))
+        )
         sessions = sessionize(history, ["user_id"], "started_at", gap_minutes, [("minutes", valid_minutes())])
-        sessions.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        sessions.join(ranges, "user_id").write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
-    writer = events.select("user_id").writeStream.foreachBatch(rebuild)
+    writer = events.select("user_id", "started_at").writeStream.foreachBatch(rebuild)
     return run_available_now(writer, checkpoint)
 
 
 def user_sessions_current(spark: SparkSession, target: str) -> DataFrame:
-    return latest_batch_rows(spark, target, ["user_id"])
+    """The current sessions in an update log written by :func:`user_sessions`.
+
+    A session row of batch ``b`` stands unless a later batch rebuilt its
+    viewer from a point at or before the session's start.
+    """
+    log = spark.read.parquet(target)
+    ranges = log.select("user_id", "batch_id", "range_start").distinct()
+    later = Window.partitionBy("user_id").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cut = ranges.withColumn("later_start", F.min("range_start").over(later)).drop("range_start")
+    current = log.join(cut, ["user_id", "batch_id"]).filter(
+        F.col("later_start").isNull() | (F.col("session_start") < F.col("later_start"))
+    )
+    return current.select("user_id", "session_start", "session_end", "plays", "minutes")
 
 
 def late_events_report(
