@@ -28,10 +28,6 @@ def viewer_titles(spark: SparkSession, root: str) -> DataFrame:
     return materialize(pairs, "viewer-titles")
 
 
-def co_viewer_counts(spark: SparkSession, root: str) -> DataFrame:
-    return co_occurrence(viewer_titles(spark, root), "user_id", "movie_id")
-
-
 # Most-watched titles whose pairs give the first lower bound for the top pairs.
 SEED_TITLES = 64
 TOP_PAIRS = 100
@@ -75,8 +71,16 @@ FROM p ORDER BY rank LIMIT 100
 
 
 def co_watch_edges(spark: SparkSession, root: str) -> DataFrame:
-    """``src, dst, w``: title pairs with at least three shared viewers, weighted by that number."""
-    counts = co_viewer_counts(spark, root).filter(F.col("n") >= MIN_SHARED_VIEWERS)
+    """``src, dst, w``: title pairs with at least three shared viewers, weighted by that number.
+
+    A title with fewer than three viewers can have no edge, so it is left out
+    before titles are paired.
+    """
+    incidence = viewer_titles(spark, root)
+    viewers = incidence.groupBy("movie_id").agg(F.count(F.lit(1)).alias("v"))
+    eligible = viewers.filter(F.col("v") >= MIN_SHARED_VIEWERS).select("movie_id")
+    pairs = co_occurrence(incidence.join(eligible, "movie_id", "left_semi"), "user_id", "movie_id")
+    counts = pairs.filter(F.col("n") >= MIN_SHARED_VIEWERS)
     return counts.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("n").alias("w"))
 
 
