@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import duck
 from tests.helpers import bag
 from tiered.plans import accounts, catalog, engagement, graphs, quality, recommendations, search, sketches
+from tiered.plans.gold import GOLD_TABLES, build_gold
 
 REPORTS = {
     "row_count": (quality.row_counts, quality.ROW_COUNT_SQL),
@@ -140,3 +141,10 @@ def test_column_profile_estimates_are_close(spark, sf001):
         exact_nulls, exact = duck(sf001, f"SELECT count(*) FILTER (WHERE {column} IS NULL), count(DISTINCT {column}) FROM {table}")[0]
         assert nulls == exact_nulls
         assert abs(estimate - exact) <= (2 if exact < 40 else 0.05 * exact), (table, column, estimate, exact)
+
+
+def test_gold_build_writes_every_table(spark, sf001, tmp_folder):
+    built = {r.table_name: r.rows for r in build_gold(spark, sf001, tmp_folder).collect()}
+    assert set(built) == set(GOLD_TABLES)
+    for name, report in GOLD_TABLES.items():
+        assert built[name] == report(spark, sf001).count() == spark.read.parquet(f"{tmp_folder}/{name}").count()

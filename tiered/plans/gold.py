@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiered.plans import accounts, catalog, engagement, recommendations, search
+from tiered.plans.bronze import run_concurrently
 from tiered.sinks.parquet import parquet_overwrite
 
 # Gold tables and the reports that build them.
@@ -27,10 +28,15 @@ GOLD_TABLES = {
 }
 
 
-def build_gold(spark: SparkSession, root: str, gold_dir: str) -> DataFrame:
-    """Write every gold table to ``<gold_dir>/<table>``; returns ``table_name, rows``."""
-    rows = []
-    for name, report in GOLD_TABLES.items():
-        result = parquet_overwrite(report(spark, root), f"{gold_dir.rstrip('/')}/{name}")
-        rows.append((name, result.rows))
+def build_gold(spark: SparkSession, root: str, gold_dir: str, parallelism: int = 4) -> DataFrame:
+    """Write every gold table to ``<gold_dir>/<table>``; returns ``table_name, rows``.
+
+    Up to ``parallelism`` tables are built at once as concurrent Spark jobs.
+    """
+
+    def one(item) -> tuple:
+        name, report = item
+        return (name, parquet_overwrite(report(spark, root), f"{gold_dir.rstrip('/')}/{name}").rows)
+
+    rows = run_concurrently(one, list(GOLD_TABLES.items()), parallelism)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
