@@ -1,9 +1,11 @@
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tiered.plans.bronze import ingest_audit, ingest_bronze, ingest_with_schema
+from tiered.plans.events import events_per_date, write_events_by_date
 from tiered.plans.layers import layer_inventory, run_layers
 from tiered.plans.silver import refine_silver
 from tiered.sinks.parquet import parquet_create, parquet_overwrite
@@ -146,3 +148,24 @@ def test_create_refuses_and_overwrite_replaces(spark, tmp_folder):
     assert spark.read.parquet(path).count() == 3
     assert parquet_overwrite(spark.range(5).withColumn("x", F.lit(1)), path).rows == 5
     assert spark.read.parquet(path).columns == ["id", "x"]
+
+
+def test_partition_replacement_touches_only_dates_in_the_input(spark, tmp_folder):
+    schema = (
+        "watch_id long, user_id long, movie_id long, started_at timestamp, watch_minutes double, "
+        "progress_pct double, completed boolean, device string, ingested_at timestamp"
+    )
+    day1, day2 = dt.datetime(2026, 3, 1, 12), dt.datetime(2026, 3, 2, 12)
+
+    def event(i, when):
+        return (i, 1, 2, when, 1.0, 1.0, True, "tv", when)
+
+    target = os.path.join(tmp_folder, "by_date")
+    write_events_by_date(spark.createDataFrame([event(1, day1), event(1, day1), event(2, day2), event(3, day2)], schema), target)
+    assert {r.event_date.day: r.events for r in events_per_date(spark, target).collect()} == {1: 1, 2: 2}
+    # A late batch for the second day replaces that day only; writing it twice changes nothing more.
+    late = spark.createDataFrame([event(4, day2)], schema)
+    write_events_by_date(late, target)
+    write_events_by_date(late, target)
+    assert {r.event_date.day: r.events for r in events_per_date(spark, target).collect()} == {1: 1, 2: 1}
+    assert sorted(n for n in os.listdir(target) if not n.startswith((".", "_"))) == ["event_date=2026-03-01", "event_date=2026-03-02"]
