@@ -30,6 +30,7 @@ def run_layers(
     key_names: Sequence[str] = DEFAULT_KEYS,
     at: dt.datetime | str | None = None,
     specs: Mapping[str, Mapping] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Ingest ``source_dir`` into ``<dest>/bronze`` and refine it into ``<dest>/silver``.
 
@@ -41,9 +42,11 @@ def run_layers(
     root = dest_dir.rstrip("/")
     bronze = ingest_bronze(
         spark, source_dir, f"{root}/bronze",
-        pattern=pattern, dialect=dialect, min_rows=min_rows, if_exists=if_exists, schemas=schemas,
+        pattern=pattern, dialect=dialect, min_rows=min_rows, if_exists=if_exists, schemas=schemas, parallelism=parallelism,
+    )
+    silver = refine_silver(
+        spark, f"{root}/bronze", f"{root}/silver", mode=mode, key_names=key_names, at=at, specs=specs, parallelism=parallelism
     )
-    silver = refine_silver(spark, f"{root}/bronze", f"{root}/silver", mode=mode, key_names=key_names, at=at, specs=specs)
     bronze_rows = bronze.select(
         F.lit("bronze").alias("layer"), "table_name", "status",
         F.col("rows_read").alias("rows_in"), F.col("rows_written").alias("rows_out"), "error",
