@@ -105,3 +105,18 @@ def test_trending_windows_slide_every_quarter_hour(spark, tmp_folder):
     # 10:20 lies in the windows starting 9:30 to 10:15; 10:50 in those starting 10:00 to 10:45.
     assert got == {(-30 * m, "star wars"): 1, (-15 * m, "star wars"): 1, (0 * m, "star wars"): 2,
                    (15 * m, "star wars"): 2, (30 * m, "star wars"): 1, (45 * m, "star wars"): 1}
+
+
+def test_watermark_report_counts_what_it_drops(spark, tmp_folder):
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    # Three batches; the third carries a play from long before the watermark the earlier batches set
+    # (late rows are judged against the watermark of the batch before, so the drop needs a third batch).
+    land(spark, tmp_folder, "a", [_event(1, 1, 100, 0, 1.0, 1), _event(2, 1, 100, 240, 1.0, 241)], EVENT_SCHEMA, 1)
+    land(spark, tmp_folder, "b", [_event(4, 2, 100, 600, 1.0, 601)], EVENT_SCHEMA, 2)
+    land(spark, tmp_folder, "c", [_event(3, 2, 100, 60, 1.0, 700)], EVENT_SCHEMA, 3)
+    row = events.late_events_report(
+        spark, os.path.join(tmp_folder, "landing"), schema, f"{tmp_folder}/hourly", f"{tmp_folder}/ck", max_files_per_trigger=1
+    ).first()
+    assert row.events_read == 4
+    assert row.dropped_late == 1
+    assert row.plays_counted + row.dropped_late <= 4
