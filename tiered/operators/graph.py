@@ -43,31 +43,39 @@ def co_occurrence(incidence: DataFrame, entity: str, item: str, block_items: int
     return ordered.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def _towards_least(edges: DataFrame) -> DataFrame:
+    """One round of the alternating star steps: every node hands its neighbours its least neighbour.
+
+    ``edges`` has ``src > dst``.  First each node links its larger neighbours to
+    the least node it knows, then its smaller ones; both keep what is connected
+    connected, and together they shorten paths to stars in few rounds.
+    """
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    larger = both.filter("dst > src").join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+    least = larger.groupBy("src").agg(F.min("dst").alias("least"))
+    smaller = larger.join(least, "src").filter("dst > least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return smaller.unionByName(least.withColumnRenamed("least", "dst")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (either direction).
-    Labels start as the node itself and each round every node takes the least
-    label among itself and its neighbours, until no label changes.
+    ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (either
+    direction), all of whose ends are nodes.  Runs until every component is a
+    star around its smallest node; the rounds needed grow with the logarithm of
+    the longest path in practice.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = materialize(both, "components-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "components-labels")
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
-        )
-        updated = materialize(updated, "components-labels")
-        labels = updated.select("node", "label")
-        if updated.filter(F.col("changed")).limit(1).count() == 0:
+    ordered = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    stars = materialize(ordered, "components-edges")
+    while True:
+        ends = stars.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+        roots_only = stars.join(ends.select(F.col("src").alias("dst")), "dst", "left_semi").limit(1).count() == 0
+        if roots_only and ends.filter("n > 1").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.withColumnRenamed("label", "component")
+        stars = materialize(_towards_least(stars), "components-edges")
+    labels = stars.select(F.col("src").alias("node"), F.col("dst").alias("least"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("least", "node").alias("component"))
 
 
 def pagerank(
