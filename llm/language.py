@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from llm.words import chunks
 
@@ -119,12 +120,14 @@ def language_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> di
 
 
 def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 to 1) of every row.
+    """``docs`` without ``text``, with ``lang_pred`` and ``score`` (the cosine, 0 to 1) of every row.
 
     A text that is missing or has no letter, or any text when no language was
     learned, gets ``und`` and 0.  Equal cosines go to the language first in
-    order.  Only doc_id and text are read; an empty table gives no rows.
+    order.  An empty table gives no rows.
     """
+    others = [field for field in docs.schema if field.name != "text"]
+    columns = [*(field.name for field in others), "lang_pred", "score"]
     names = [*prototypes, UNKNOWN]
     dimensions = len(next(iter(prototypes.values()), [0] * DIMENSIONS))
     units = np.array([v / max(np.linalg.norm(v), 1e-300) for v in prototypes.values()], dtype=np.float32).reshape(-1, dimensions)
@@ -139,11 +142,10 @@ def predict_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Data
                 best = cosines.argmax(axis=1) if len(units) else np.zeros(len(norms), dtype=np.int64)
                 score = cosines.max(axis=1, initial=0).clip(0, 1).astype(np.float64)
                 best[norms == 0] = len(names) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names).take(pa.array(best)), pa.array(score)], ["doc_id", "lang_pred", "score"]
-                )
+                same = [part.column(field.name) for field in others]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(names).take(pa.array(best)), pa.array(score)], columns)
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(predict, StructType([*others, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def held_out(share: int, remainder: int) -> Column:
@@ -154,13 +156,13 @@ def held_out(share: int, remainder: int) -> Column:
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text has no language: missing texts and texts without a letter."""
     prototypes = language_prototypes(docs)
-    unknown = predict_language(docs, prototypes).filter(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return predict_language(rows, prototypes).filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document of ``root``, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     prototypes = language_prototypes(docs.filter(~held_out(4, 2)))
-    predicted = predict_language(docs, prototypes)
+    predicted = predict_language(docs.select("doc_id", "text"), prototypes)
     return predicted.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
