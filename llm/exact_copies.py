@@ -72,7 +72,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text equals that of a row with a smaller id; rows without an id stay."""
     dropped = exact_copies(docs).filter("not kept and keep_id is not null").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def exact_copy_report(spark: SparkSession, root: str) -> DataFrame:

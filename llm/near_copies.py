@@ -170,7 +170,8 @@ def near_copies(docs: DataFrame, size: int = QUERY_WORDS, percent: int = QUERY_P
     nodes = meets.select(F.col("src").alias("node")).union(meets.select("dst"))
     clusters = connected_components(nodes, meets).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
-    sets = materialize(_with_sets(docs.select("doc_id", "text").join(clusters, "doc_id"), size), "candidate-sets")
+    # Clusters grow with the documents, so they are merged in, never broadcast, at every size.
+    sets = materialize(_with_sets(docs.select("doc_id", "text").join(clusters.hint("merge"), "doc_id"), size), "candidate-sets")
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
@@ -195,7 +196,7 @@ def near_copies(docs: DataFrame, size: int = QUERY_WORDS, percent: int = QUERY_P
 def drop_near_copies(docs: DataFrame, size: int = STAGE_WORDS, percent: int = STAGE_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id; rows without an id stay."""
     dropped = near_copies(docs, size, percent).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:
