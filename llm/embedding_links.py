@@ -30,7 +30,7 @@ from tiered.session import materialize
 MIN_COSINE = 0.93
 CLUSTERINGS = 3
 SHARD_ROWS = 1024
-CENTRES = 24
+CENTRES = 8
 NEAREST, DEGREE, ALPHA = 64, 24, 1.2
 BEAM = 16
 AUDITED_QUERIES = 256
@@ -47,10 +47,17 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
         "vec_id is not null and label is not null and exists(embedding, x -> x <> 0)"
         " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    size = F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x)))")
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.array(v, dtype=np.float64) for v in batch.column("embedding").to_pylist()]
+            units = pa.array([v / np.linalg.norm(v) for v in own], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], units], ["leader", "copies", "space", "unit"])
+
     space = F.concat_ws(":", "label", F.size("embedding"))  # vectors of other lengths are not comparable
     classes = usable.groupBy(space.alias("space"), "embedding").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
-    return classes.withColumn("size", size).selectExpr("leader", "copies", "space", "transform(embedding, x -> double(x) / size) AS unit")
+    classes = classes.select("leader", "copies", "space", "embedding")
+    return classes.mapInArrow(scale, "leader long, copies long, space string, unit array<double>")
 
 
 def _apart(centres: np.ndarray, least: float) -> np.ndarray:
@@ -68,12 +75,12 @@ def _clustered(classes: DataFrame, least: float) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards, names, units = batch.column("shard").to_pylist(), [], batch.column("unit")
-            centres = batch.column("centres").to_pylist()
+            centres = batch.column("centres")
             known: dict[str, np.ndarray] = {}
             for i, shard in enumerate(shards):
-                if centres[i] is not None:
+                if centres[i].is_valid:
                     if shard not in known:
-                        known[shard] = _apart(np.array(centres[i]), least)
+                        known[shard] = _apart(np.array(centres[i].as_py()), least)
                     near = int((known[shard] @ np.array(units[i].as_py())).argmax())
                     shard = f"{shard}/{near}" if len(known[shard]) > 1 else f"{shard}!"
                 names.append(shard)
@@ -90,7 +97,7 @@ def _clustered(classes: DataFrame, least: float) -> DataFrame:
         if not large.limit(1).count():
             return placed
         drawn = placed.join(large, "shard").filter(f"pmod(xxhash64(leader, shard), rows) < {CENTRES}")
-        centres = drawn.groupBy("shard").agg(F.sort_array(F.collect_list("unit")).alias("centres"))
+        centres = drawn.groupBy("shard").agg(F.sort_array(F.collect_list(F.col("unit").cast("array<float>"))).alias("centres"))
         placed = placed.join(centres, "shard", "left").mapInArrow(assign, placed.schema)
         placed = materialize(placed, "vector-shards")
 
@@ -112,30 +119,31 @@ def pruned_neighbours(units: np.ndarray) -> list[np.ndarray]:
     return lists
 
 
-def both_ways(ids: np.ndarray, lists: list[list[int]]) -> list[np.ndarray]:
-    """The places in ``ids`` that each vector's list names or whose list names it, so that no vector is out of reach."""
-    near = np.array([i for own in lists for i in own], dtype=np.int64)
-    owner, places = np.repeat(np.arange(len(ids)), [len(own) for own in lists]), np.searchsorted(ids, near).clip(max=len(ids) - 1)
+def both_ways(ids: np.ndarray, lists: pa.ChunkedArray) -> np.ndarray:
+    """Which vectors are neighbours: one names the other in its list, so that no vector is out of reach."""
+    near = pa.concat_arrays([chunk.flatten() for chunk in lists.chunks]).to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(ids)), np.concatenate([chunk.value_lengths().to_numpy(zero_copy_only=False) for chunk in lists.chunks]))
+    places = np.searchsorted(ids, near).clip(max=len(ids) - 1)
     owner, places = owner[ids[places] == near], places[ids[places] == near]
-    pairs = np.unique(np.concatenate([owner * len(ids) + places, places * len(ids) + owner]))
-    return np.split(pairs % len(ids), np.searchsorted(pairs // len(ids), np.arange(1, len(ids))))
+    neighbours = np.zeros((len(ids), len(ids)), dtype=bool)
+    neighbours[owner, places] = neighbours[places, owner] = True
+    return neighbours
 
 
-def in_range(units: np.ndarray, lists: list[np.ndarray], query: int, medoid: int, least: float) -> np.ndarray:
+def in_range(units: np.ndarray, neighbours: np.ndarray, query: int, medoid: int, least: float) -> np.ndarray:
     """All vectors that the search finds within ``least`` cosine of the query."""
     cosine = np.full(len(units), -2.0)
     waiting = np.zeros(len(units), dtype=bool)
-    fresh = np.unique([query, medoid])
+    fresh, beam = np.unique([query, medoid]), min(BEAM, len(units))
     while True:
         cosine[fresh], waiting[fresh] = units[fresh] @ units[query], True
-        best = np.partition(cosine, -min(BEAM, len(cosine)))[-min(BEAM, len(cosine))]
-        step = np.flatnonzero(waiting & (cosine >= min(best, least)))
+        worst = np.partition(cosine, -beam)[-beam]
+        step = np.flatnonzero(waiting & (cosine >= min(worst, least)))
         if not len(step):
             found = np.flatnonzero(cosine >= least)
             return found[found != query]
         waiting[step] = False
-        fresh = np.unique(np.concatenate([lists[i] for i in step]))
-        fresh = fresh[cosine[fresh] == -2]
+        fresh = np.flatnonzero(neighbours[step].any(axis=0) & (cosine == -2))
 
 
 def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
@@ -168,11 +176,11 @@ def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
         shards, blocks = np.array(group.column("shards").to_pylist()), group.column("block").to_numpy()
         here = int(np.flatnonzero(shards[0] == group.column("shard")[0].as_py())[0])
         across = group.column("low")[0].as_py() != group.column("high")[0].as_py()
-        lists = both_ways(ids, group.column("near").to_pylist())
+        neighbours = both_ways(ids, group.column("near"))
         medoid, least_linked = int((units @ units.mean(axis=0)).argmax()), np.arange(len(ids))
         counts, linked = np.zeros(len(ids), dtype=np.int64), []
         for i in range(len(ids)):
-            found = in_range(units, lists, i, medoid, least)
+            found = in_range(units, neighbours, i, medoid, least)
             linked.append(found)
             met = (shards[found, :here] == shards[i, :here]).any(axis=1)  # counted in an earlier clustering
             counts[i] = copies[found[~met & ((blocks[found] != blocks[i]) | (not across))]].sum()
