@@ -33,6 +33,7 @@ UNKNOWN_PENALTY = 10.0
 CACHED_PARTS = 300_000
 GAP = "▁"
 PARTS = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
+WORD_BORDER = re.compile(f"(?<=[^{GAP}]){GAP}")
 
 ENCODED = "doc_id long, chunk long, ids array<int>, score double, text_crc32 long"
 
@@ -55,31 +56,42 @@ class Pieces:
         plain = [i for i in ids if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i) or read.is_unused(i))]
         self.scores = {self.names[i]: (i, read.get_score(i)) for i in plain}
         self.longest = max(map(len, self.scores))
+        self.prefixes = {name[:n]: None for name in self.scores for n in range(1, len(name))} | self.scores
         self.unknown = min(score for _, score in self.scores.values() if score > -1e8) - UNKNOWN_PENALTY
         self._known: dict[str, tuple[list[int], float]] = {}
 
-    def steps(self, text: str, start: int) -> Iterator[tuple[int, int | None, float]]:
+    def steps(self, text: str, start: int) -> list[tuple[int, int | None, float]]:
         """The pieces that may begin at ``start``: where they end, their id (none for a character without a piece), their score."""
-        for end in range(start + 1, min(start + self.longest, len(text)) + 1):
-            found = self.scores.get(text[start:end])
-            if found:
-                yield end, *found
-            elif end == start + 1:
-                yield end, None, self.unknown
+        found, known = [], self.prefixes
+        for end in range(start + 1, len(text) + 1):
+            piece = known.get(text[start:end], False)
+            if piece is False:
+                break
+            if piece:
+                found.append((end, *piece))
+        return found if found and found[0][0] == start + 1 else [(start + 1, None, self.unknown), *found]
 
     def _best(self, part: str) -> tuple[list[int], float]:
-        best: list[tuple[float, int, int | None]] = [(0.0, 0, None)] + [(-np.inf, 0, None)] * len(part)
-        for start in range(len(part)):
-            so_far = best[start][0]
-            for end, piece, score in self.steps(part, start):
-                if so_far + score > best[end][0]:
-                    best[end] = (so_far + score, start, piece)
-        ids, end = [], len(part)
+        size, known, lowest = len(part), self.prefixes, -np.inf
+        scores, came = [0.0] + [lowest] * size, [(0, None)] * (size + 1)
+        for start in range(size):  # as in steps(), written out because most of the time is spent here
+            so_far, end = scores[start], start + 1
+            piece = known.get(part[start], False)
+            if not piece and so_far + self.unknown > scores[end]:
+                scores[end], came[end] = so_far + self.unknown, (start, None)
+            while piece is not False:
+                if piece and so_far + piece[1] > scores[end]:
+                    scores[end], came[end] = so_far + piece[1], (start, piece[0])
+                end += 1
+                if end > size:
+                    break
+                piece = known.get(part[start:end], False)
+        ids, end = [], size
         while end:
-            _, start, piece = best[end]
+            start, piece = came[end]
             ids += [piece] if piece is not None else [self.bytes[b] for b in reversed(part[start:end].encode("utf-8"))]
             end = start
-        return ids[::-1], best[-1][0]
+        return ids[::-1], scores[-1]
 
     def encode(self, text: str) -> tuple[list[int], float]:
         """The ids and the score of the best segmentation of a text already written with gaps."""
@@ -95,7 +107,18 @@ class Pieces:
         return ids, total
 
     def transfer(self, text: str, ahead: str) -> np.ndarray:
-        """The best score from each state at the start of ``text`` to each state at its end; ``ahead`` is what follows."""
+        """The best score from each state at the start of ``text`` to each state at its end; ``ahead`` is what follows.
+
+        What lies between the first and the last border of words scores the same
+        on every way, so it is left out.
+        """
+        borders = [match.start() for match in WORD_BORDER.finditer(text)]
+        if not borders:
+            return self._transfer(text, ahead)
+        into, out = self._transfer(text[: borders[0]], ""), self._transfer(text[borders[-1] :], ahead)
+        return into[:, :1] + out[:1, :]
+
+    def _transfer(self, text: str, ahead: str) -> np.ndarray:
         size, whole = self.longest, text + ahead
         best = np.full((len(text) + size, size), -np.inf)
         best[np.arange(size), np.arange(size)] = 0
@@ -106,8 +129,12 @@ class Pieces:
 
     def decode(self, ids: list[int], first: bool = True) -> str:
         """The text of some ids; with ``first``, without the gap that was put in front."""
-        out = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode("utf-8") for i in ids)
-        text = out.decode("utf-8", "replace").replace(GAP, " ")
+        if self.values.keys().isdisjoint(ids):
+            text = "".join([self.names[i] for i in ids])
+        else:
+            out = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode("utf-8") for i in ids)
+            text = out.decode("utf-8", "replace")
+        text = text.replace(GAP, " ")
         return text[1:] if first else text
 
 
