@@ -35,11 +35,12 @@ def dense_index(ids: DataFrame, column: str, index: str) -> DataFrame:
     """Number the distinct values of ``column`` 0, 1, 2 ... (ALS needs 32-bit ids; ours are 64-bit).
 
     ``zipWithIndex`` numbers rows partition by partition, so no single task
-    sees all ids.
+    sees all ids.  The numbers follow the order in which rows arrive, so they
+    are stored once; every reader must see the same ones.
     """
     distinct = ids.select(column).distinct()
     schema = StructType(distinct.schema.fields + [StructField(index, IntegerType(), False)])
-    return distinct.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1])).toDF(schema)
+    return materialize(distinct.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1])).toDF(schema), f"{column}-numbers")
 
 
 RECOMMENDATIONS_PER_USER = 10
@@ -158,7 +159,7 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
     test = written.filter(F.col("created_at") >= _cutoff())
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=1),
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", minTokenLength=1),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
             Normalizer(inputCol="tf", outputCol="features", p=1.0),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
