@@ -92,6 +92,12 @@ def test_co_occurrence_splits_heavy_entities_without_changing_counts(spark):
     assert got == dict(want)
 
 
+def test_a_long_chain_is_one_component(spark):
+    nodes = spark.range(300).withColumnRenamed("id", "node")
+    edges = nodes.filter("node > 0").selectExpr("node AS src", "node - 1 AS dst")
+    assert {r.component for r in connected_components(nodes, edges).collect()} == {0}
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(2)
     edges = [(rnd.randint(0, 60), rnd.randint(0, 60)) for _ in range(40)]

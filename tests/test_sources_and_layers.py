@@ -85,7 +85,7 @@ def test_ingest_statuses_and_rerun(spark, tmp_folder):
     assert sorted(r.a for r in spark.read.parquet(os.path.join(bronze, "good")).collect()) == [7, 8]
 
 
-def test_ingest_reports_an_unreadable_file_and_goes_on(spark, tmp_folder):
+def test_ingest_writes_again_what_a_stopped_run_left_unfinished(spark, tmp_folder):
     src = os.path.join(tmp_folder, "src")
     write(src, "good.csv", "a\n1\n2\n")
     write(src, "bad.csv", "a\n1\n2\n")
@@ -93,7 +93,8 @@ def test_ingest_reports_an_unreadable_file_and_goes_on(spark, tmp_folder):
     os.makedirs(os.path.join(bronze, "bad", "_temporary"))
     write(os.path.join(bronze, "bad"), "part-0.parquet", "not parquet")
     manifest = {r.table_name: r.status for r in ingest_bronze(spark, src, bronze).collect()}
-    assert manifest == {"good": "written", "bad": "failed"}
+    assert manifest == {"good": "written", "bad": "written"}
+    assert sorted(r.a for r in spark.read.parquet(os.path.join(bronze, "bad")).collect()) == [1, 2]
     with pytest.raises(FileNotFoundError):
         ingest_bronze(spark, os.path.join(tmp_folder, "missing"), bronze)
 

@@ -92,6 +92,7 @@ def pagerank(
     ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)``; every
     ``steps_per_checkpoint`` steps the ranks are checkpointed (cutting the
     lineage) and the loop stops once a step changes no rank by ``tolerance``.
+    Ranks that have not settled after ``max_iterations`` steps raise an error.
     """
     checkpoint_dir(edges.sparkSession)
     directed = edges.select("src", "dst", "w").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
@@ -119,5 +120,5 @@ def pagerank(
         done += steps_per_checkpoint
         delta = joined.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is None or delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {done} steps")

@@ -48,8 +48,8 @@ def ingest_file(
 
     ``status`` is ``written``, ``skipped`` (fewer than ``min_rows`` rows),
     ``exists`` (a complete table is already there and ``if_exists="keep"``) or
-    ``failed``.  A folder left by an interrupted write (no ``_SUCCESS``) is not
-    replaced silently: it is reported as failed unless ``if_exists="overwrite"``.
+    ``failed``.  What an interrupted write left (a folder without ``_SUCCESS``) is
+    no table yet, so the file is written again in its place.
     """
     if if_exists not in ("keep", "overwrite"):
         raise ValueError("if_exists must be 'keep' or 'overwrite'")
@@ -59,10 +59,8 @@ def ingest_file(
         if admitted_rows < min_rows:
             return "skipped", admitted_rows, 0, None
         present = path_exists(spark, target)
-        if present and if_exists == "keep":
-            if table_complete(spark, target):
-                return "exists", df.count(), 0, None
-            return "failed", None, 0, f"incomplete table at {target}; ingest with if_exists='overwrite' to replace it"
+        if present and if_exists == "keep" and table_complete(spark, target):
+            return "exists", df.count(), 0, None
         rows = parquet_overwrite(df, target).rows if present else _create(df, target)
         return "written", rows, rows, None
     except Exception as exc:  # one bad file is recorded and the others go on

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiered.operators.cleaning import DEFAULT_KEYS
-from tiered.plans.bronze import ingest_bronze
+from tiered.plans.bronze import ingest_bronze, run_concurrently
 from tiered.plans.silver import refine_silver
+from tiered.sources.parquet import layer_scan
 
 LAYER_MANIFEST_COLUMNS = ["layer", "table_name", "status", "rows_in", "rows_out", "error"]
 
@@ -62,17 +63,12 @@ def layer_inventory(spark: SparkSession, root: str) -> DataFrame:
     the folder's files are not a readable table.  Empty folders are not tables;
     a missing layer gives no rows.
     """
-    from tiered.operators.profiling import _union
-    from tiered.sources.parquet import layer_scan
+    def counted(item: tuple) -> tuple:
+        table, df, _error = item
+        try:
+            return (table, "failed", None) if df is None else (table, "read", df.count())
+        except Exception:  # a part file that cannot be read spoils its own table only
+            return table, "failed", None
 
-    frames = []
-    failed = []
-    for table, df, _error in layer_scan(spark, root):
-        if df is None:
-            failed.append((table, "failed", None))
-        else:
-            counted = df.agg(F.count(F.lit(1)).alias("rows"))
-            frames.append(counted.select(F.lit(table).alias("table_name"), F.lit("read").alias("status"), "rows"))
-    schema = "table_name string, status string, rows bigint"
-    failed_df = spark.createDataFrame(failed, schema)
-    return _union(frames + [failed_df]) if frames else failed_df
+    rows = run_concurrently(counted, list(layer_scan(spark, root)), 4)
+    return spark.createDataFrame(rows, "table_name string, status string, rows bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tiered.operators.cleaning import DEFAULT_KEYS, clean_keys, stamp_processed_at
 from tiered.plans.bronze import _short, run_concurrently
-from tiered.sinks.parquet import parquet_overwrite
+from tiered.sinks.parquet import parquet_overwrite, table_complete
 from tiered.sources.parquet import layer_scan
 
 SILVER_MANIFEST_SCHEMA = "table_name string, status string, rows_in bigint, rows_out bigint, error string"
@@ -62,6 +62,8 @@ def refine_silver(
         table, df, error = item
         if df is None:
             return (table, "failed", None, None, error)
+        if not table_complete(spark, f"{bronze_dir.rstrip('/')}/{table}"):
+            return (table, "failed", None, None, "the bronze table is incomplete; its silver table stays as it is")
         spec = dict(specs.get(table, {}))
         try:
             rows_in = df.count()
