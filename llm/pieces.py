@@ -1,6 +1,7 @@
 """Encode texts into the pieces of a SentencePiece model, and decode them, however long a text is.
 
-The best segmentation maximises the sum of its pieces' scores.  White space is
+The best segmentation maximises the sum of its pieces' scores; runs of gaps,
+which a BPE model leaves without a rank, count as its lowest one.  White space is
 written as ``▁``, one is put in front of the text, and characters without a
 piece become bytes, as in the model.
 
@@ -24,15 +25,21 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from sentencepiece import sentencepiece_model_pb2
 
 from tiered.session import materialize
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARACTERS = 32_768
 UNKNOWN_PENALTY = 10.0
-CACHED_PARTS = 300_000
+# Scores at or below this say that the model gives a piece no rank: runs of gaps.
+UNRANKED = -1e8
+# The library adds up scores in single precision, which is exact for the ranks of so many pieces.
+EXACT_CHARACTERS = 500
+ROWS_AT_ONCE = 64
 GAP = "▁"
-PARTS = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
+# As many whole words as fit in EXACT_CHARACTERS, or one longer word.
+PARTS = re.compile(f"(?s:.{{1,{EXACT_CHARACTERS}}})(?:(?<=[^{GAP}])(?={GAP})|\\Z)|{GAP}*[^{GAP}]+|{GAP}+")
 WORD_BORDER = re.compile(f"(?<=[^{GAP}]){GAP}")
 
 ENCODED = "doc_id long, chunk long, ids array<int>, score double, text_crc32 long"
@@ -48,17 +55,25 @@ class Pieces:
     """The pieces of a model with their scores.  No piece has a gap after another character, so words are independent."""
 
     def __init__(self, model: bytes) -> None:
-        read = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(read.get_piece_size())
-        self.names = [read.id_to_piece(i) for i in ids]
-        self.bytes = {int(self.names[i][3:5], 16): i for i in ids if read.is_byte(i)}
-        self.values = {i: b for b, i in self.bytes.items()}
-        plain = [i for i in ids if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i) or read.is_unused(i))]
-        self.scores = {self.names[i]: (i, read.get_score(i)) for i in plain}
+        form = sentencepiece_model_pb2.ModelProto.FromString(model)
+        kind = form.SentencePiece
+        lowest = min(p.score for p in form.pieces if p.type == kind.NORMAL and p.score > UNRANKED)
+        for piece in form.pieces:
+            piece.score = max(piece.score, lowest)
+        form.trainer_spec.model_type = form.trainer_spec.UNIGRAM
+        form.normalizer_spec.add_dummy_prefix = False
+        self.segment = sentencepiece.SentencePieceProcessor(model_proto=form.SerializeToString()).encode
+
+        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(form.pieces) if p.type == kind.BYTE}
+        self.raw = [p.piece.encode("utf-8") for p in form.pieces]
+        self.scores = {p.piece: (i, p.score) for i, p in enumerate(form.pieces) if p.type in (kind.NORMAL, kind.USER_DEFINED)}
         self.longest = max(map(len, self.scores))
         self.prefixes = {name[:n]: None for name in self.scores for n in range(1, len(name))} | self.scores
-        self.unknown = min(score for _, score in self.scores.values() if score > -1e8) - UNKNOWN_PENALTY
-        self._known: dict[str, tuple[list[int], float]] = {}
+        self.unknown = lowest - UNKNOWN_PENALTY
+        self.worth = np.array([p.score for p in form.pieces])
+        for byte, i in self.bytes.items():  # a character's first byte stands for all of it
+            self.raw[i] = bytes([byte])
+            self.worth[i] = 0.0 if 0x80 <= byte < 0xC0 else self.unknown
 
     def steps(self, text: str, start: int) -> list[tuple[int, int | None, float]]:
         """The pieces that may begin at ``start``: where they end, their id (none for a character without a piece), their score."""
@@ -71,7 +86,8 @@ class Pieces:
                 found.append((end, *piece))
         return found if found and found[0][0] == start + 1 else [(start + 1, None, self.unknown), *found]
 
-    def _best(self, part: str) -> tuple[list[int], float]:
+    def _best(self, part: str) -> list[int]:
+        """The best segmentation in double precision, for a word too long for the library's single precision."""
         size, known, lowest = len(part), self.prefixes, -np.inf
         scores, came = [0.0] + [lowest] * size, [(0, None)] * (size + 1)
         for start in range(size):  # as in steps(), written out because most of the time is spent here
@@ -91,20 +107,14 @@ class Pieces:
             start, piece = came[end]
             ids += [piece] if piece is not None else [self.bytes[b] for b in reversed(part[start:end].encode("utf-8"))]
             end = start
-        return ids[::-1], scores[-1]
+        return ids[::-1]
 
     def encode(self, text: str) -> tuple[list[int], float]:
         """The ids and the score of the best segmentation of a text already written with gaps."""
-        ids, total = [], 0.0
-        for part in PARTS.findall(text):
-            found = self._known.get(part)
-            if found is None:
-                if len(self._known) >= CACHED_PARTS:
-                    self._known.clear()
-                found = self._known[part] = self._best(part)
-            ids += found[0]
-            total += found[1]
-        return ids, total
+        parts = PARTS.findall(text)
+        found = self.segment([part if len(part) <= EXACT_CHARACTERS else "" for part in parts], num_threads=1)
+        ids = [i for part, own in zip(parts, found) for i in (own if len(part) <= EXACT_CHARACTERS else self._best(part))]
+        return ids, float(self.worth[ids].sum())
 
     def transfer(self, text: str, ahead: str) -> np.ndarray:
         """The best score from each state at the start of ``text`` to each state at its end; ``ahead`` is what follows.
@@ -129,11 +139,7 @@ class Pieces:
 
     def decode(self, ids: list[int], first: bool = True) -> str:
         """The text of some ids; with ``first``, without the gap that was put in front."""
-        if self.values.keys().isdisjoint(ids):
-            text = "".join([self.names[i] for i in ids])
-        else:
-            out = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode("utf-8") for i in ids)
-            text = out.decode("utf-8", "replace")
+        text = b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")
         text = text.replace(GAP, " ")
         return text[1:] if first else text
 
@@ -146,6 +152,11 @@ def _rows(columns: list, names: list[str], kinds: list[pa.DataType]) -> pa.Recor
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
+def _slices(batch: pa.RecordBatch, rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, as ids take many times their size while they are Python objects."""
+    return (batch.slice(first, rows) for first in range(0, batch.num_rows, rows))
+
+
 def encode_pieces(docs: DataFrame, model: bytes | None = None, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
     """The pieces of every text: doc_id, chunk, ids, score, and the CRC-32 of the text the ids stand for.
 
@@ -160,8 +171,7 @@ def encode_pieces(docs: DataFrame, model: bytes | None = None, chunk_characters:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                some = batch.slice(first, 256)
+            for some in _slices(batch):
                 found = [pieces.encode(written(text)) for text in some.column("text").to_pylist()]
                 columns = [some.column("doc_id"), [0] * len(found), [f[0] for f in found], [f[1] for f in found], some.column("crc")]
                 yield _rows(columns, names, kinds)
@@ -201,7 +211,7 @@ def encode_pieces(docs: DataFrame, model: bytes | None = None, chunk_characters:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (row for some in _slices(batch, 1) for row in some.to_pylist()):
                 text = (row["text"] + row["ahead"][: row["last"]])[row["first"] :]
                 ids, score = pieces.encode(text)
                 plain = text.replace(GAP, " ")[row["chunk"] == 0 :].encode("utf-8")
@@ -224,9 +234,9 @@ def decode_pieces(encoded: DataFrame, model: bytes | None = None) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        for batch in batches:
-            texts = [pieces.decode(ids, chunk == 0) for ids, chunk in zip(batch.column("ids").to_pylist(), batch.column("chunk").to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, "text"])
+        for some in (some for batch in batches for some in _slices(batch)):
+            texts = [pieces.decode(ids, chunk == 0) for ids, chunk in zip(some.column("ids").to_pylist(), some.column("chunk").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*columns, "text"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
 

@@ -11,6 +11,23 @@ def whole_texts(encoded):
     return texts
 
 
+def best_score(pieces, text):
+    """The best sum of scores over all segmentations, position by position."""
+    best = [0.0] + [float("-inf")] * len(text)
+    for start in range(len(text)):
+        for end, _, score in pieces.steps(text, start):
+            best[end] = max(best[end], best[start] + score)
+    return best[-1]
+
+
+def test_long_words_gaps_and_unknown_characters_get_the_best_score():
+    pieces = Pieces(read_model())
+    for text in ["a" * 1200, "word " * 300, " " * 700 + "end", "x   y\n\tz", "日本語" * 250, "𝄞ŋ é\r\n", "one " + "abc" * 200 + " two", "▁ ▁▁"]:
+        ids, score = pieces.encode(written(text))
+        assert score == best_score(pieces, written(text))
+        assert pieces.decode(ids) == text.replace("▁", " ")
+
+
 def test_chunks_give_the_segmentation_of_the_whole_text(spark):
     rng = random.Random(1)
     pieces = Pieces(read_model())
@@ -20,8 +37,7 @@ def test_chunks_give_the_segmentation_of_the_whole_text(spark):
     for i, text, _ in rows:
         own = sorted((r for r in found if r.doc_id == i), key=lambda r: r.chunk)
         assert len(own) > 5
-        ids, score = pieces._best(written(text))
-        assert abs(sum(r.score for r in own) - score) < 1e-6
+        assert abs(sum(r.score for r in own) - best_score(pieces, written(text))) < 1e-6
         assert pieces.decode([x for r in own for x in r.ids]) == text
 
 
