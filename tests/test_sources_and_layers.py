@@ -99,6 +99,45 @@ def test_ingest_writes_again_what_a_stopped_run_left_unfinished(spark, tmp_folde
         ingest_bronze(spark, os.path.join(tmp_folder, "missing"), bronze)
 
 
+def test_folders_of_part_files_are_one_table(spark, tmp_folder):
+    src = os.path.join(tmp_folder, "src")
+    write(src, "plays.csv/part-0.csv", "id,v\n1,2\n")
+    write(src, "plays.csv/part-1.csv", "id,v\n")
+    write(src, "plays.csv/part-2.csv", "id,v\n2,2.5\n")
+    write(src, "plays.csv/_SUCCESS", "")
+    os.makedirs(os.path.join(src, "nothing.csv"))
+    bronze = os.path.join(tmp_folder, "bronze")
+    assert [tuple(r)[:4] for r in ingest_bronze(spark, src, bronze).collect()] == [("plays", "written", 2, 2)]
+    table = spark.read.parquet(os.path.join(bronze, "plays"))
+    assert table.dtypes == [("id", "int"), ("v", "double")]
+    assert sorted(map(tuple, table.collect())) == [(1, 2.0), (2, 2.5)]
+
+
+def test_settings_of_one_table_leave_the_others_alone(spark, tmp_folder):
+    src = os.path.join(tmp_folder, "src")
+    write(src, "users.csv", 'id;born\n1;31/12/2025\n2;n/a\n')
+    write(src, "notes.csv", 'id,txt\n1,"a;b\nc"\n2,n/a\n')
+    settings = {"users": {"dialect": "rfc4180_lines", "sep": ";", "nullValue": "n/a", "dateFormat": "dd/MM/yyyy"}}
+    run_layers(spark, src, tmp_folder, dialect="rfc4180", table_settings=settings)
+    users = spark.read.parquet(os.path.join(tmp_folder, "bronze/users"))
+    assert users.dtypes == [("id", "int"), ("born", "date")]
+    assert {r.id: r.born for r in users.collect()} == {1: dt.date(2025, 12, 31), 2: None}
+    notes = spark.read.parquet(os.path.join(tmp_folder, "bronze/notes"))
+    assert {r.id: r.txt for r in notes.collect()} == {1: "a;b\nc", 2: "n/a"}
+
+
+def test_large_files_without_line_breaks_in_fields_are_split(spark, tmp_folder):
+    path = write(tmp_folder, "t.csv", "id,txt\n" + "".join(f'{i},"say ""{i}"", ok"\n' for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = csv_scan(spark, path, dialect="rfc4180_lines")
+        assert df.select(F.spark_partition_id()).distinct().count() > 1
+        assert df.filter(F.col("txt") == F.format_string('say "%d", ok', "id")).count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_schema_ingest_quarantines_misfits(spark, tmp_folder):
     # Lines that break the declared schema, made up for the test.
     src = write(tmp_folder, "src/t.csv", 'id,ts,txt\n1,2026-01-01T00:00:00Z,"a\nb"\nx,2026-01-01T00:00:00Z,c\n2,never,d\n3\n4,,\n')

@@ -1,14 +1,14 @@
-"""Bronze layer: one typed Parquet table per raw CSV file.
+"""Bronze layer: one typed Parquet table per raw CSV file or folder of part files.
 
-For each visible file of the landing folder the job infers (or applies) a
+For each visible entry of the landing folder the job infers (or applies) a
 schema, admits the file only if it has at least ``min_rows`` data rows, and
 writes it to ``<bronze>/<table>`` without ever replacing a complete table
 unless asked to.  Every file gets one manifest row and a failure never stops
 the other files.
 
 Passes over a written file: the inference pass (none with a declared schema),
-a bounded gate that reads ``min_rows`` rows, and the write, whose row count is
-observed while writing.
+a bounded gate that reads ``min_rows`` rows, and the write, whose row count comes
+from the footers of the written files.
 """
 
 from __future__ import annotations
@@ -85,9 +85,14 @@ def ingest_bronze(
     if_exists: str = "keep",
     schemas: Mapping[str, StructType | str] | None = None,
     options: Mapping[str, str] | None = None,
+    table_settings: Mapping[str, Mapping[str, str]] | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
-    """Ingest every visible file of ``source_dir`` into ``<bronze_dir>/<table>``.
+    """Ingest every visible file or folder of part files of ``source_dir`` into ``<bronze_dir>/<table>``.
+
+    ``table_settings`` names reader options per table, such as ``sep``, and may
+    name its ``dialect``; they come on top of ``dialect`` and ``options``, which
+    hold for every table.
 
     Returns the manifest ``table_name, status, rows_read, rows_written, error``.
     A missing source folder raises; two files mapping to one table name raise
@@ -101,15 +106,16 @@ def ingest_bronze(
 
     def one(item: tuple[str, str]) -> tuple:
         table, path = item
+        settings = {"dialect": dialect, **(options or {}), **(table_settings or {}).get(table, {})}
         status, read, written, error = ingest_file(
             spark,
             path,
             f"{bronze_dir.rstrip('/')}/{table}",
             schema=schemas.get(table),
-            dialect=dialect,
+            dialect=settings.pop("dialect"),
             min_rows=min_rows,
             if_exists=if_exists,
-            options=options,
+            options=settings,
         )
         return (table, status, read, written, error)
 

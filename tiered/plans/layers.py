@@ -31,6 +31,8 @@ def run_layers(
     key_names: Sequence[str] = DEFAULT_KEYS,
     at: dt.datetime | str | None = None,
     specs: Mapping[str, Mapping] | None = None,
+    options: Mapping[str, str] | None = None,
+    table_settings: Mapping[str, Mapping[str, str]] | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
     """Ingest ``source_dir`` into ``<dest>/bronze`` and refine it into ``<dest>/silver``.
@@ -43,7 +45,8 @@ def run_layers(
     root = dest_dir.rstrip("/")
     bronze = ingest_bronze(
         spark, source_dir, f"{root}/bronze",
-        pattern=pattern, dialect=dialect, min_rows=min_rows, if_exists=if_exists, schemas=schemas, parallelism=parallelism,
+        pattern=pattern, dialect=dialect, min_rows=min_rows, if_exists=if_exists, schemas=schemas,
+        options=options, table_settings=table_settings, parallelism=parallelism,
     )
     silver = refine_silver(
         spark, f"{root}/bronze", f"{root}/silver", mode=mode, key_names=key_names, at=at, specs=specs, parallelism=parallelism

@@ -1,6 +1,6 @@
 """CSV sources.
 
-Two dialects are offered:
+Three dialects are offered:
 
 * ``"spark"`` – Spark's defaults with a header and type inference.  A quoted line
   break splits a record and doubled quotes are not unescaped; this is what a
@@ -9,6 +9,8 @@ Two dialects are offered:
   missing field is null while a quoted empty field is the empty string.  Files
   in this dialect cannot be split between tasks (``multiLine``), so use it only
   where records really contain line breaks.
+* ``"rfc4180_lines"`` – the same for files without line breaks inside fields;
+  large files are split between tasks.
 
 Passing ``schema`` skips the inference pass over the file.
 """
@@ -25,9 +27,12 @@ from tiered.session import is_hidden, list_entries
 # A null marker that never occurs in text; an unquoted empty field still reads as null.
 _NO_NULL_TOKEN = "\u0000"
 
+_QUOTING = {"escape": '"', "nullValue": _NO_NULL_TOKEN}
+
 DIALECTS = {
     "spark": {},
-    "rfc4180": {"multiLine": "true", "escape": '"', "nullValue": _NO_NULL_TOKEN},
+    "rfc4180": {"multiLine": "true", **_QUOTING},
+    "rfc4180_lines": _QUOTING,
 }
 
 
@@ -66,19 +71,26 @@ def table_name_of(file_name: str) -> str:
     return file_name.rsplit(".", 1)[0] if "." in file_name.lstrip(".") else file_name
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files directly in a folder."""
+    return [full for name, full, is_dir, _size in list_entries(spark, folder) if not is_dir and not is_hidden(name)]
+
+
 def list_csv_dataset(spark: SparkSession, root: str, pattern: str = "*") -> list[tuple[str, str]]:
-    """``(table_name, path)`` for each visible file directly under ``root``, sorted by name.
+    """``(table_name, path)`` for each visible file or folder directly under ``root``, sorted by name.
 
-    Hidden files (``.x``, ``_x``) are skipped.  Two files with the same table name
-    are an error, raised before anything is read or written.
+    A folder of part files, each with the header, is one table; a folder without
+    visible files is none.  Hidden entries (``.x``, ``_x``) are skipped.  Two
+    entries with the same table name are an error, raised before anything is read
+    or written.
     """
     found: dict[str, str] = {}
     for name, full, is_dir, _size in list_entries(spark, root):
-        if is_dir or is_hidden(name) or not fnmatch.fnmatch(name, pattern):
+        if is_hidden(name) or not fnmatch.fnmatch(name, pattern) or (is_dir and not part_files(spark, full)):
             continue
         table = table_name_of(name)
         if table in found:
-            raise ValueError(f"two files under {root} map to table {table!r}: {found[table]} and {full}")
+            raise ValueError(f"two entries under {root} map to table {table!r}: {found[table]} and {full}")
         found[table] = full
     return sorted(found.items())
 
@@ -91,7 +103,7 @@ def csv_dataset_scan(
     schemas: dict[str, StructType | str] | None = None,
     **options,
 ) -> dict[str, DataFrame]:
-    """Load every visible file under ``root`` as a named table with its own schema."""
+    """Load every visible file or folder of part files under ``root`` as a named table with its own schema."""
     schemas = schemas or {}
     return {
         table: csv_scan(spark, path, schemas.get(table), dialect, **options)
