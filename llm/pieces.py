@@ -235,7 +235,8 @@ def decode_pieces(encoded: DataFrame, model: bytes | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
         for some in (some for batch in batches for some in _slices(batch)):
-            texts = [pieces.decode(ids, chunk == 0) for ids, chunk in zip(some.column("ids").to_pylist(), some.column("chunk").to_pylist())]
+            ids = [own.values.to_numpy().tolist() for own in some.column("ids")]  # much faster than to_pylist()
+            texts = [pieces.decode(own, chunk == 0) for own, chunk in zip(ids, some.column("chunk").to_pylist())]
             yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*columns, "text"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
