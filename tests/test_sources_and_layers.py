@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tiered.operators.profiling import filled_value_report
 from tiered.plans.bronze import ingest_audit, ingest_bronze, ingest_with_schema
 from tiered.plans.events import events_per_date, write_events_by_date
 from tiered.plans.layers import layer_inventory, run_layers
@@ -107,7 +108,7 @@ def test_folders_of_part_files_are_one_table(spark, tmp_folder):
     write(src, "plays.csv/_SUCCESS", "")
     os.makedirs(os.path.join(src, "nothing.csv"))
     bronze = os.path.join(tmp_folder, "bronze")
-    assert [tuple(r)[:4] for r in ingest_bronze(spark, src, bronze).collect()] == [("plays", "written", 2, 2)]
+    assert [tuple(r) for r in ingest_bronze(spark, src, bronze).collect()] == [("plays", "written", 2, 2, None, 3)]
     table = spark.read.parquet(os.path.join(bronze, "plays"))
     assert table.dtypes == [("id", "int"), ("v", "double")]
     assert sorted(map(tuple, table.collect())) == [(1, 2.0), (2, 2.5)]
@@ -209,3 +210,10 @@ def test_partition_replacement_touches_only_dates_in_the_input(spark, tmp_folder
     write_events_by_date(late, target)
     assert {r.event_date.day: r.events for r in events_per_date(spark, target).collect()} == {1: 1, 2: 1}
     assert sorted(n for n in os.listdir(target) if not n.startswith((".", "_"))) == ["event_date=2026-03-01", "event_date=2026-03-02"]
+
+
+def test_filled_values_leave_out_nulls_and_empty_texts(spark):
+    df = spark.createDataFrame([(1, "", float("nan")), (2, None, None), (3, " ", 1.0)], "id int, txt string, x double")
+    assert sorted(map(tuple, filled_value_report({"t": df}).collect())) == [
+        ("t", "id", 1, "number", 3, 3), ("t", "txt", 2, "text", 3, 1), ("t", "x", 3, "number", 3, 2),
+    ]

@@ -224,3 +224,29 @@ def dataset_profile(tables: Mapping[str, DataFrame], n: int = 10, seed: int = 42
     )
     samples = {name: sample_rows(df, n, seed) for name, df in tables.items()}
     return DatasetProfile(summary, schema_report(tables), samples)
+
+
+KINDS = {"int": "number", "bigint": "number", "double": "number", "string": "text"}
+
+
+def filled_value_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, position, kind, table_rows, filled``; one pass per table.
+
+    ``kind`` is number, text, boolean, date or timestamp; ``filled`` counts the
+    values that are neither null nor empty text.  NaN is filled.
+    """
+    frames = []
+    for name, df in tables.items():
+        filled = [F.count_if(_ref(f.name).isNotNull() & (_ref(f.name).cast("string") != "")).alias(f"f{i}") for i, f in enumerate(df.schema)]
+        items = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(i + 1).alias("position"),
+                F.lit(KINDS.get(type_name(field.dataType), type_name(field.dataType))).alias("kind"),
+                F.col("__rows").alias("table_rows"),
+                F.col(f"f{i}").alias("filled"),
+            )
+            for i, field in enumerate(df.schema)
+        ]
+        frames.append(_unpivot_columns(name, df.agg(F.count(F.lit(1)).alias("__rows"), *filled), items))
+    return _union(frames)

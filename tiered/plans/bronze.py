@@ -23,9 +23,9 @@ from pyspark.storagelevel import StorageLevel
 
 from tiered.session import path_exists
 from tiered.sinks.parquet import parquet_create, parquet_overwrite, table_complete
-from tiered.sources.csv import csv_scan, list_csv_dataset
+from tiered.sources.csv import csv_scan, list_csv_dataset, part_files
 
-BRONZE_MANIFEST_SCHEMA = "table_name string, status string, rows_read bigint, rows_written bigint, error string"
+BRONZE_MANIFEST_SCHEMA = "table_name string, status string, rows_read bigint, rows_written bigint, error string, data_files bigint"
 
 
 def _short(exc: Exception) -> str:
@@ -94,7 +94,8 @@ def ingest_bronze(
     name its ``dialect``; they come on top of ``dialect`` and ``options``, which
     hold for every table.
 
-    Returns the manifest ``table_name, status, rows_read, rows_written, error``.
+    Returns the manifest ``table_name, status, rows_read, rows_written, error,
+    data_files``, the last being the number of CSV files read for the table.
     A missing source folder raises; two files mapping to one table name raise
     before anything is written.  Up to ``parallelism`` files are ingested at
     once as concurrent Spark jobs, which keeps the cluster busy when single
@@ -117,7 +118,7 @@ def ingest_bronze(
             if_exists=if_exists,
             options=settings,
         )
-        return (table, status, read, written, error)
+        return (table, status, read, written, error, len(part_files(spark, path)))
 
     rows = run_concurrently(one, list_csv_dataset(spark, source_dir, pattern), parallelism)
     return spark.createDataFrame(rows, BRONZE_MANIFEST_SCHEMA)

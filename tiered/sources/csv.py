@@ -72,7 +72,7 @@ def table_name_of(file_name: str) -> str:
 
 
 def part_files(spark: SparkSession, folder: str) -> list[str]:
-    """The visible files directly in a folder."""
+    """The visible files directly in a folder; of a file, itself."""
     return [full for name, full, is_dir, _size in list_entries(spark, folder) if not is_dir and not is_hidden(name)]
 
 
