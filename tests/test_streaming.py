@@ -120,3 +120,25 @@ def test_watermark_report_counts_what_it_drops(spark, tmp_folder):
     assert row.events_read == 4
     assert row.dropped_late == 1
     assert row.plays_counted + row.dropped_late <= 4
+
+
+def test_watermark_report_covers_all_batches_and_runs(spark, tmp_folder):
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+
+    def report():
+        found = events.late_events_report(
+            spark, os.path.join(tmp_folder, "landing"), schema, f"{tmp_folder}/hourly", f"{tmp_folder}/ck", max_files_per_trigger=1
+        ).first()
+        return found.events_read, found.plays_counted, found.windows_emitted, found.dropped_late
+
+    try:
+        for i in range(8):
+            land(spark, tmp_folder, f"f{i}", [_event(i, 1, 100, 120 * i, 1.0, 120 * i)], EVENT_SCHEMA, i)
+        assert report() == (8, 7, 7, 0)
+        # After a restart: a play of the first hour, too late, and one that closes the last window.
+        land(spark, tmp_folder, "late", [_event(20, 1, 100, 5, 1.0, 900)], EVENT_SCHEMA, 8)
+        land(spark, tmp_folder, "next", [_event(21, 1, 100, 1200, 1.0, 1200)], EVENT_SCHEMA, 9)
+        assert report() == (10, 8, 8, 1)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")

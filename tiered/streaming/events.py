@@ -146,24 +146,28 @@ def late_events_report(
 ) -> DataFrame:
     """Hourly title plays under a watermark on event time, with the rows it discarded as too late.
 
-    Windows are emitted once the watermark passes their end; events older than
-    the watermark are dropped by Spark and counted in the query's progress
-    metrics.  Returns ``events_read, plays_counted, windows_emitted, dropped_late``.
+    Windows are emitted once the watermark passes their end.  The counts compare
+    what has landed with the windows emitted so far, so they cover every run of
+    the stream: ``events_read`` rows landed, ``plays_counted`` plays in
+    ``windows_emitted`` windows, and ``dropped_late`` distinct plays of titles that
+    came too late for their window.
     """
     events = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger).filter(F.col("movie_id").isNotNull())
     unique = events.withWatermark("started_at", delay).dropDuplicates(["watch_id", "started_at"])
     counts = unique.groupBy("movie_id", F.window("started_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("plays"))
     rows = counts.select("movie_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays")
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", target)
-    query = run_available_now(writer, checkpoint)
-    read = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", [])
-    )
-    emitted = spark.read.parquet(target)
-    return emitted.agg(
-        F.lit(read).cast("bigint").alias("events_read"),
-        F.coalesce(F.sum("plays"), F.lit(0)).cast("bigint").alias("plays_counted"),
+    run_available_now(writer, checkpoint)
+
+    landed = spark.read.schema(schema).parquet(landing)
+    plays = landed.filter(F.col("movie_id").isNotNull() & F.col("started_at").isNotNull())
+    watermark = plays.agg(F.unix_micros(F.max("started_at") - F.expr(f"interval {delay}"))).first()[0]
+    closed = plays.filter(F.unix_micros(F.window("started_at", "1 hour").end) <= F.lit(watermark))
+    closed_plays = closed.select("watch_id", "started_at").distinct().count()
+    counted = F.coalesce(F.sum("plays"), F.lit(0))
+    return spark.read.schema(rows.schema).parquet(target).agg(
+        F.lit(landed.count()).alias("events_read"),
+        counted.alias("plays_counted"),
         F.count(F.lit(1)).alias("windows_emitted"),
-        F.lit(dropped).cast("bigint").alias("dropped_late"),
+        (F.lit(closed_plays) - counted).alias("dropped_late"),
     )
