@@ -1,20 +1,16 @@
 """Approximate reports from mergeable sketches: cheap enough to run over all history.
 
 HyperLogLog sketches estimate distinct counts with a fixed memory per group and
-merge across partitions and days; a Misra-Gries summary finds heavy-hitter
+merge across partitions and days; a frequent-items sketch finds heavy-hitter
 search terms in one pass with a bounded number of counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered.functions.time import utc_date
-from tiered.session import checkpoint_dir, materialize
 from tiered.plans.search import distinct_searches, with_terms
 from tiered.sources.parquet import read_table
 
@@ -57,55 +53,25 @@ def merged_viewers(sketches: DataFrame, group: str) -> DataFrame:
     return sketches.groupBy(group).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("viewers_estimate"))
 
 
-# Counters per Misra-Gries summary: an estimate undercounts by at most total / (k + 1).
-HEAVY_HITTER_COUNTERS = 2000
+# Terms that a summary tracks: estimates are off by at most 3.5 / HEAVY_HITTER_COUNTERS of all searches.
+HEAVY_HITTER_COUNTERS = 10_000
 # Report terms whose estimate reaches this share of all searches.
 HEAVY_HITTER_REPORT_SHARE = 0.0075
 
 
-def _reduce(counts: dict[str, int], k: int) -> dict[str, int]:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest from all, drop the non-positive."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for term, c in batch["term"].value_counts().items():
-                counts[term] = counts.get(term, 0) + int(c)
-            counts = _reduce(counts, k)
-        # The partition's row count travels as a row with a null term.
-        terms = [None, *counts]
-        yield pd.DataFrame({"term": terms, "c": [rows, *counts.values()]}, columns=["term", "c"])
-
-    return summarise
-
-
 def heavy_hitters(terms: DataFrame, k: int = HEAVY_HITTER_COUNTERS, share: float = HEAVY_HITTER_REPORT_SHARE) -> DataFrame:
     """``term, searches_estimate`` for terms whose estimated share of all rows reaches ``share``.
 
-    One pass: each partition keeps a Misra-Gries summary of ``k`` counters and
-    its row count; the summaries (at most ``k`` rows per partition) are added up
-    per term and cut back to ``k`` counters, which keeps the guarantee that an
-    estimate undercounts by at most ``total / (k + 1)``.
+    One pass with a mergeable frequent-items sketch of ``k`` counters.  Little more
+    than ``1 / share`` terms can reach the share, so the sketch is asked for twice
+    as many.  Missing terms count as rows but are not reported.
     """
-    summaries = terms.select("term").mapInPandas(_summaries(k), "term string, c bigint")
-    merged = materialize(summaries.groupBy("term").agg(F.sum("c").alias("c")), "heavy-hitter-summaries")
-    total = merged.filter(F.col("term").isNull()).agg(F.sum("c")).first()[0] or 0
-    counters = merged.filter(F.col("term").isNotNull())
-    kth = counters.orderBy(F.col("c").desc()).limit(k + 1).agg(F.min("c"), F.count(F.lit(1))).first()
-    cut = kth[0] if kth[1] > k else 0
-    estimates = counters.select("term", (F.col("c") - F.lit(cut)).alias("searches_estimate"))
-    return estimates.filter(F.col("searches_estimate") >= F.lit(share * total))
+    most = min(k, int(2 / share))
+    top = terms.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(term, {most}, {k})").alias("top"))
+    found = top.select("total", F.inline("top").alias("term", "searches_estimate"))
+    return found.filter(F.col("term").isNotNull() & (F.col("searches_estimate") >= F.lit(share) * F.col("total"))).drop("total")
 
 
 def approx_top_search_terms(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter search terms with estimated search counts."""
-    checkpoint_dir(spark)
     return heavy_hitters(with_terms(distinct_searches(spark, root)))
