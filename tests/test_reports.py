@@ -74,6 +74,21 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert bag(job(spark, odd_dir).collect()) == bag(duck(odd_dir, sql))
 
 
+TOP_TITLES_BY_COUNTRY_SQL = f"""
+WITH u AS ({accounts.USERS_LATEST_PROFILE_SQL}),
+p AS (SELECT DISTINCT watch_id, user_id, movie_id FROM watch_history WHERE user_id IS NOT NULL AND movie_id IS NOT NULL),
+c AS (SELECT country, movie_id, count(*) AS plays FROM p JOIN u USING (user_id) WHERE country IS NOT NULL GROUP BY ALL)
+SELECT country, row_number() OVER (PARTITION BY country ORDER BY plays DESC, movie_id) AS rank, movie_id, plays
+FROM c QUALIFY rank <= 10
+"""
+
+
+def test_top_titles_match_a_direct_count(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        got = catalog.top_titles_by_country(spark, root).collect()
+        assert got and bag(got) == bag(duck(root, TOP_TITLES_BY_COUNTRY_SQL))
+
+
 def test_distinct_estimates_are_within_five_percent(spark, sf001):
     exact = dict(duck(sf001, "SELECT movie_id, count(DISTINCT user_id) FROM watch_history WHERE movie_id IS NOT NULL GROUP BY 1"))
     got = {r.movie_id: r.viewers_estimate for r in sketches.approx_distinct_viewers(spark, sf001).collect()}
