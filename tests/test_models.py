@@ -1,5 +1,7 @@
 """Held-out quality of the models on the sample tables (June is never seen in training)."""
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -37,9 +39,33 @@ def test_rating_model_separates_good_from_bad(spark, sf001):
     assert auc >= 0.8
 
 
-def test_rating_prediction_ignores_case_and_padding(spark, sf001):
-    predicted = {r.review_id: r.predicted_rating for r in models.review_rating_model(spark, sf001).collect()}
+def test_rating_prediction_ignores_case_and_padding(spark, sf001, tmp_folder):
+    reviews = read_table(spark, sf001, "reviews").dropDuplicates(["review_id"])
+    again = reviews.filter(F.col("created_at") >= june()).select(
+        *[F.concat(F.lit(" \n"), F.upper("review_text"), F.lit("  ")).alias(c) if c == "review_text"
+          else (-F.col(c)).alias(c) if c == "review_id" else F.col(c) for c in reviews.columns]
+    )
+    reviews.unionByName(again).write.parquet(f"{tmp_folder}/reviews.parquet")
+    predicted = {r.review_id: r.predicted_rating for r in models.review_rating_model(spark, tmp_folder).collect()}
     assert predicted and all(1.0 <= v <= 5.0 for v in predicted.values())
+    assert all(abs(v - predicted[-i]) < 1e-9 for i, v in predicted.items())
+
+
+def test_recommendations_fill_up_with_unplayed_titles(spark, tmp_folder):
+    start = dt.datetime(2026, 1, 1)
+    # Viewer 1 has nine played titles left; the tenth is one that nobody played.
+    plays = [(1, m) for m in range(1, 7)] + [(2, m) for m in range(1, 16)] + [(3, m) for m in range(1, 5)]
+    rows = [(i, user, title, start) for i, (user, title) in enumerate(plays)]
+    spark.createDataFrame(rows, "watch_id long, user_id long, movie_id long, started_at timestamp").write.parquet(
+        f"{tmp_folder}/watch_history.parquet"
+    )
+    spark.range(1, 31).withColumnRenamed("id", "movie_id").write.parquet(f"{tmp_folder}/movies.parquet")
+    found = {}
+    for r in models.watch_recommendations_als(spark, tmp_folder).collect():
+        found.setdefault(r.user_id, {})[r.rank] = r.movie_id
+    assert set(found) == {1, 2}
+    assert {found[1][rank] for rank in range(1, 10)} == set(range(7, 16)) and found[1][10] > 15
+    assert len(set(found[2].values())) == 10 and min(found[2].values()) > 15
 
 
 def test_recommendations_beat_most_of_the_popularity_baseline(spark, sf001):

@@ -72,6 +72,14 @@ def test_next_event_lookup_matches_brute_force(spark):
     for i, k, t in probes:
         later = [s for kk, s in events if kk == k and s >= t]
         assert got[i] == (min(later) if later else None)
+    hour = 3600 * 1_000_000
+    near = {r.id: r.next_event_at for r in next_event_after(p, e, ["k"], "t", "s", within_micros=hour).collect()}
+    assert len(near) == len(probes)
+    for i, _, t in probes:
+        if got[i] is not None and got[i] - t <= dt.timedelta(hours=1):
+            assert near[i] == got[i]
+        else:
+            assert near[i] is None or near[i] == got[i]
 
 
 def test_co_occurrence_splits_heavy_entities_without_changing_counts(spark):

@@ -3,11 +3,11 @@
 The percentile ``p`` of ``n`` values is the value at rank ``ceil(p * n)`` in
 ascending order.  Two passes find it:
 
-1. count values per (group, coarse bucket) with a partial aggregate and take
+1. count each distinct value, add the counts up per (group, coarse bucket) and take
    running counts over each group's buckets (a group has few buckets), which
    locates the bucket holding each wanted rank and the rank inside it;
-2. count the distinct values of just those buckets and take running counts
-   inside each bucket to read off the value.
+2. take running counts over the distinct values of just those buckets to read
+   off the value.
 
 Only the few target buckets are ever ordered, and only as (value, count) pairs.
 """
@@ -33,9 +33,10 @@ def exact_percentiles(
     """``group, n, <names...>``: nearest-rank percentiles of non-null ``value`` per ``group``."""
     checkpoint_dir(df.sparkSession)
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    # Both passes read the (group, value) pairs; write them once.
-    vals = materialize(vals.withColumn("b", F.floor(F.col("v") / F.lit(bucket_width))), "percentile-values")
-    per_bucket = vals.groupBy("g", "b").agg(F.count(F.lit(1)).alias("c"))
+    # Both passes read how often each value occurs; count once.
+    counted = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    counted = materialize(counted.withColumn("b", F.floor(F.col("v") / F.lit(bucket_width))), "percentile-values")
+    per_bucket = counted.groupBy("g", "b").agg(F.sum("c").alias("c"))
     wb = Window.partitionBy("g").orderBy("b")
     cum = (
         per_bucket.withColumn("upto", F.sum("c").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -49,9 +50,7 @@ def exact_percentiles(
     targets = wanted.filter((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("c") < F.col("rank"))).select(
         "g", "b", "k", "n", (F.col("rank") - (F.col("upto") - F.col("c"))).alias("rank_in_bucket")
     )
-    per_value = vals.join(targets.select("g", "b").distinct(), ["g", "b"]).groupBy("g", "b", "v").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    per_value = counted.join(targets.select("g", "b").distinct(), ["g", "b"])
     wv = Window.partitionBy("g", "b").orderBy("v")
     per_value = per_value.withColumn("upto", F.sum("c").over(wv.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     picked = (

@@ -1,4 +1,4 @@
-"""The gold layer: aggregated tables for analysts, rebuilt whole from the raw exports.
+"""The gold layer: aggregated tables for analysts, built on event-keyed silver tables.
 
 Gold facts are counted on event identity (one row per ``watch_id``, review,
 search or served slot), not on the silver layer's per-key cleaning, which
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiered.plans import accounts, catalog, engagement, recommendations, search
 from tiered.plans.bronze import run_concurrently
+from tiered.plans.events import write_event_silver
 from tiered.sinks.parquet import parquet_overwrite
 
 # Gold tables and the reports that build them.
@@ -28,15 +29,17 @@ GOLD_TABLES = {
 }
 
 
-def build_gold(spark: SparkSession, root: str, gold_dir: str, parallelism: int = 4) -> DataFrame:
-    """Write every gold table to ``<gold_dir>/<table>``; returns ``table_name, rows``.
+def build_gold(spark: SparkSession, root: str, silver_dir: str, gold_dir: str, parallelism: int = 4) -> DataFrame:
+    """Write the exports of ``root`` to silver, one row per event, and every gold table from there.
 
-    Up to ``parallelism`` tables are built at once as concurrent Spark jobs.
+    Gold tables go to ``<gold_dir>/<table>``; returns ``table_name, rows``.  Up to
+    ``parallelism`` tables are built at once as concurrent Spark jobs.
     """
+    write_event_silver(spark, root, silver_dir, parallelism)
 
     def one(item) -> tuple:
         name, report = item
-        return (name, parquet_overwrite(report(spark, root), f"{gold_dir.rstrip('/')}/{name}").rows)
+        return (name, parquet_overwrite(report(spark, silver_dir), f"{gold_dir.rstrip('/')}/{name}").rows)
 
     rows = run_concurrently(one, list(GOLD_TABLES.items()), parallelism)
     return spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -13,13 +13,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tiered.functions.measures import strip_ws, valid_minutes
-from tiered.plans.shared import distinct_impressions, distinct_plays, genre_bridge
+from tiered.operators.joins import salted_join
+from tiered.plans.shared import distinct_impressions, distinct_plays, distinct_reviews, genre_bridge
 from tiered.session import checkpoint_dir, materialize
 from tiered.sources.parquet import read_table
 
@@ -45,8 +46,8 @@ def dense_index(ids: DataFrame, column: str, index: str) -> DataFrame:
 
 RECOMMENDATIONS_PER_USER = 10
 MIN_TRAINING_TITLES = 5
-# ALS scores of this many titles per user are read first; see the exactness check below.
-FIRST_PASS_CANDIDATES = 100
+# Candidates of the first pass: a viewer's best titles by ALS score, and the most played ones.
+ALS_CANDIDATES, POPULAR_CANDIDATES = 100, 200
 # Weight of a title's popularity (log play count, scaled to at most 1) added to its scaled ALS score.
 POPULARITY_WEIGHT = 2.0
 
@@ -58,13 +59,13 @@ def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
     catalog.  A title's score for a viewer is its ALS score divided by the
     largest first-pass score, plus ``POPULARITY_WEIGHT`` times its scaled
     popularity.  Viewers with at least five training titles get exactly ten
-    unseen titles, ranked 1 to 10.
+    unseen titles, ranked 1 to 10, as long as the catalog has them; titles that
+    nobody played come last.
 
-    Candidates: each viewer's top ``FIRST_PASS_CANDIDATES`` ALS scores.  A
-    title outside them scores at most the viewer's last candidate ALS score
-    plus the full popularity weight; a viewer whose tenth-best blended score
-    does not beat that bound is scored again over the whole catalog, so the
-    result is the exact top ten.
+    The result is the exact top ten.  A title that is neither among a viewer's
+    best ALS scores nor among the most played scores at most the last of those
+    ALS scores plus the next title's popularity; viewers whose tenth-best title
+    does not reach that are scored again over all played titles.
     """
     checkpoint_dir(spark)
     catalog = read_table(spark, root, "movies").filter(F.col("movie_id").isNotNull()).select("movie_id").distinct()
@@ -86,33 +87,44 @@ def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
     model = als.fit(training)
     seen = training.select("u", "i")
     eligible = training.groupBy("u").agg(F.count(F.lit(1)).alias("n_seen")).filter(F.col("n_seen") >= MIN_TRAINING_TITLES)
-    popularity = training.groupBy("i").agg(F.sum("plays").alias("c"))
+    popularity = materialize(training.groupBy("i").agg(F.sum("plays").alias("c")), "title-plays")
     top_count = popularity.agg(F.max("c")).first()[0] or 1
     popularity = popularity.select("i", (F.log1p("c") / F.lit(math.log1p(top_count))).alias("pop"))
+    most_played = popularity.orderBy(F.col("pop").desc(), "i").limit(POPULAR_CANDIDATES + 1).collect()
+    popular = [r.i for r in most_played[:POPULAR_CANDIDATES]]
+    next_popularity = most_played[POPULAR_CANDIDATES].pop if len(most_played) > POPULAR_CANDIDATES else 0.0
 
-    def scored(subset: DataFrame, k: int) -> DataFrame:
+    def best_by_als(subset: DataFrame, k: int) -> DataFrame:
         recs = model.recommendForUserSubset(subset.select("u"), k).select("u", F.explode("recommendations").alias("r"))
         return recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("als"))
 
-    first = materialize(scored(eligible, FIRST_PASS_CANDIDATES), "als-first-pass")
-    scale = first.agg(F.max("als")).first()[0] or 1.0
-    floor = first.groupBy("u").agg(F.min("als").alias("last_als"), F.count(F.lit(1)).alias("k"))
-
     def blended(recs: DataFrame) -> DataFrame:
         unseen = recs.join(seen, ["u", "i"], "left_anti").join(popularity, "i", "left")
-        return unseen.withColumn("score", F.col("als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT) * F.coalesce("pop", F.lit(0.0)))
+        return unseen.select("u", "i", (F.col("als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT) * F.coalesce("pop", F.lit(0.0))).alias("score"))
+
+    def top(scored: DataFrame) -> DataFrame:
+        w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
+        return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= RECOMMENDATIONS_PER_USER)
+
+    first = materialize(best_by_als(eligible, ALS_CANDIDATES), "als-first-pass")
+    scale = first.agg(F.max("als")).first()[0] or 1.0
+    last = first.groupBy("u").agg(F.min("als").alias("last_als"), F.count(F.lit(1)).alias("k"))
+    pairs = eligible.select("u", F.explode(F.lit(popular).cast("array<int>")).alias("i"))
+    played_most = model.transform(pairs).select("u", "i", F.col("prediction").alias("als"))
+    candidates = first.filter(~F.col("i").isin(popular)).unionByName(played_most)
+    top_first = materialize(top(blended(candidates)), "first-recommendations")
 
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-    top_first = blended(first).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= RECOMMENDATIONS_PER_USER)
     tenth = top_first.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("tenth"))
-    bound = F.col("last_als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT)
-    settled = tenth.join(floor, "u").filter(
-        (F.col("n") >= RECOMMENDATIONS_PER_USER) & ((F.col("tenth") >= bound) | (F.col("k") < FIRST_PASS_CANDIDATES))
-    ).select("u")
-    n_items = items.count()
-    rest = blended(scored(eligible.join(settled, "u", "left_anti"), n_items))
-    top_rest = rest.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= RECOMMENDATIONS_PER_USER)
-    ranked = top_first.join(settled, "u", "left_semi").unionByName(top_rest)
+    bound = F.col("last_als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT * next_popularity)
+    settled = tenth.join(last, "u").filter(
+        (F.col("n") >= RECOMMENDATIONS_PER_USER) & ((F.col("tenth") >= bound) | (F.col("k") < ALS_CANDIDATES))
+    )
+    unsettled = materialize(eligible.join(settled, "u", "left_anti").select("u"), "unsettled-viewers")
+    rest = blended(best_by_als(unsettled, max(1, popularity.count())))
+    unplayed = items.join(popularity, "i", "left_anti").orderBy("i").limit(RECOMMENDATIONS_PER_USER).collect()
+    last_resort = unsettled.select("u", F.explode(F.lit([r.i for r in unplayed]).cast("array<int>")).alias("i"))
+    rest = rest.unionByName(last_resort.withColumn("score", F.lit(float("-inf"))))
+    ranked = top_first.join(unsettled, "u", "left_anti").unionByName(top(rest))
     return ranked.join(users, "u").join(items, "i").select("user_id", "rank", "movie_id")
 
 
@@ -149,7 +161,7 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
     a multinomial naive Bayes model over the five ratings gives class
     probabilities whose expectation is the prediction, in [1, 5].
     """
-    reviews = read_table(spark, root, "reviews").dropDuplicates(["review_id"])
+    reviews = distinct_reviews(read_table(spark, root, "reviews"))
     written = reviews.withColumn("text", F.lower(strip_ws("review_text"))).filter(
         F.col("text").isNotNull() & (F.col("text") != "")
     )
@@ -172,6 +184,8 @@ def review_rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 TASTE_CLUSTERS = 8
+# Genres are hashed into this many features, so stray genre names do not widen the model.
+GENRE_FEATURES = 512
 
 
 def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -184,12 +198,22 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     plays = distinct_plays(read_table(spark, root, "watch_history").filter(both_ids))
     per_pair = plays.groupBy("user_id", "movie_id").agg(F.sum(valid_minutes()).alias("m"))
     bridge = genre_bridge(read_table(spark, root, "movies"))
-    totals = per_pair.join(bridge, "movie_id").groupBy("user_id", "genre").agg(F.sum("m").alias("m")).filter(F.col("m") > 0)
-    genres = sorted(r.genre for r in bridge.select("genre").distinct().collect())
-    wide = totals.groupBy("user_id").pivot("genre", genres).agg(F.first("m")).na.fill(0.0)
-    total = sum((F.col(f"`{g}`") for g in genres), F.lit(0.0))
-    shares = wide.select("user_id", *[(F.col(f"`{g}`") / total).alias(f"share_{i}") for i, g in enumerate(genres)])
-    features = VectorAssembler(inputCols=[f"share_{i}" for i in range(len(genres))], outputCol="features").transform(shares)
+    totals = salted_join(per_pair, bridge, ["movie_id"], ["user_id"]).groupBy("user_id", "genre").agg(F.sum("m").alias("m"))
+    feature = F.pmod(F.xxhash64("genre"), F.lit(GENRE_FEATURES)).cast("int")
+    per_feature = totals.filter(F.col("m") > 0).groupBy("user_id", feature.alias("feature")).agg(
+        F.sum("m").alias("m"), F.max("m").alias("top")
+    )
+    viewers = per_feature.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("feature", "m"))).alias("minutes"),
+        F.sum("m").alias("total"),
+        F.max("top").alias("top"),
+    )
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(GENRE_FEATURES - 1)), lambda i: F.coalesce(F.col("minutes")[i], F.lit(0.0)) / F.col("total")
+    )
+    features = materialize(
+        viewers.select("user_id", (F.col("top") / F.col("total")).alias("top_genre_share"), array_to_vector(shares).alias("features")),
+        "viewer-genre-shares",
+    )
     model = KMeans(k=TASTE_CLUSTERS, seed=42, featuresCol="features", predictionCol="cluster").fit(features)
-    top_share = F.greatest(*[F.col(f"share_{i}") for i in range(len(genres))]) if len(genres) > 1 else F.col("share_0")
-    return model.transform(features).select("user_id", F.col("cluster").cast("int"), top_share.alias("top_genre_share"))
+    return model.transform(features).select("user_id", F.col("cluster").cast("int"), "top_genre_share")

@@ -40,7 +40,7 @@ def recommendation_watch_attribution(spark: SparkSession, root: str) -> DataFram
     clicked = distinct_impressions(read_table(spark, root, "recommendation_logs").filter(clicked_by_user))
     probes = clicked.select("request_id", "position", "algorithm", "user_id", "movie_id", "served_at")
     plays = read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "served_at", "started_at", "next_play")
+    looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "served_at", "started_at", "next_play", ATTRIBUTION_WINDOW_MICROS)
     attributed = F.col("next_play").isNotNull() & (
         F.unix_micros("next_play") - F.unix_micros("served_at") <= ATTRIBUTION_WINDOW_MICROS
     )

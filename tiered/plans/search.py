@@ -15,13 +15,14 @@ from tiered.functions.text import normal_form
 from tiered.functions.time import utc_date
 from tiered.operators.joins import next_event_after
 from tiered.plans.engagement import _DEVICE_SQL
+from tiered.plans.shared import one_row_per
 from tiered.sources.parquet import read_table
 
 
 def distinct_searches(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
     """Distinct searches, optionally filtered first (copies are identical, so the order does not matter)."""
     logs = read_table(spark, root, "search_logs")
-    return (logs if where is None else logs.filter(where)).dropDuplicates(["search_id"])
+    return one_row_per(logs if where is None else logs.filter(where), ["search_id"])
 
 
 def with_terms(searches: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def search_to_watch_conversion(spark: SparkSession, root: str) -> DataFrame:
     searches = distinct_searches(spark, root, F.col("user_id").isNotNull() & F.col("clicked_movie_id").isNotNull())
     probes = searches.select("search_id", "user_id", F.col("clicked_movie_id").alias("movie_id"), "searched_at")
     plays = read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
-    looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "searched_at", "started_at", "next_play")
+    looked_up = next_event_after(probes, plays, ["user_id", "movie_id"], "searched_at", "started_at", "next_play", CONVERSION_WINDOW_MICROS)
     converted = F.col("next_play").isNotNull() & (
         F.unix_micros("next_play") - F.unix_micros("searched_at") <= CONVERSION_WINDOW_MICROS
     )

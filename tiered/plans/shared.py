@@ -13,14 +13,31 @@ from tiered.functions.text import tidy_code
 PROFILE_TIE_BREAK = ["email", "display_name", "country", "subscription_plan", "age", "signup_date", "is_active"]
 
 
+def one_row_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with one row per ``keys``; a stored table that declares them as its identity is taken as it is."""
+    if df.schema[keys[0]].metadata.get("identity") == keys:
+        return df
+    return df.dropDuplicates(keys)
+
+
+def with_identity(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys``, declared in the column metadata, which Parquet keeps."""
+    return one_row_per(df, keys).withMetadata(keys[0], {"identity": keys})
+
+
 def distinct_plays(watch_history: DataFrame) -> DataFrame:
     """One row per ``watch_id``: redelivered copies are identical, so any copy will do."""
-    return watch_history.dropDuplicates(["watch_id"])
+    return one_row_per(watch_history, ["watch_id"])
 
 
 def distinct_impressions(recommendation_logs: DataFrame) -> DataFrame:
     """One row per served slot ``(request_id, position)``; copies are identical."""
-    return recommendation_logs.dropDuplicates(["request_id", "position"])
+    return one_row_per(recommendation_logs, ["request_id", "position"])
+
+
+def distinct_reviews(reviews: DataFrame) -> DataFrame:
+    """One row per ``review_id``; copies are identical."""
+    return one_row_per(reviews, ["review_id"])
 
 
 def tidy_profile(users: DataFrame) -> DataFrame:
