@@ -1,13 +1,20 @@
 """Each report compared with its SQL statement (run in DuckDB) on the sample tables and the odd-rows copy."""
 
+import datetime as dt
 import math
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from tests.helpers import bag
 from tiered.plans import accounts, catalog, engagement, graphs, quality, recommendations, search, sketches
+from tiered.functions.text import normalize_text
 from tiered.plans.gold import GOLD_TABLES, build_gold
+from tiered.plans.shared import distinct_plays
+from tiered.plans.tables import load
 
 REPORTS = {
     "row_count": (quality.row_counts, quality.ROW_COUNT_SQL),
@@ -159,7 +166,74 @@ def test_column_profile_estimates_are_close(spark, sf001):
 
 
 def test_gold_build_writes_every_table(spark, sf001, tmp_folder):
-    built = {r.table_name: r.rows for r in build_gold(spark, sf001, tmp_folder).collect()}
+    silver, gold = f"{tmp_folder}/silver", f"{tmp_folder}/gold"
+    built = {r.table_name: r.rows for r in build_gold(spark, sf001, silver, gold).collect()}
     assert set(built) == set(GOLD_TABLES)
     for name, report in GOLD_TABLES.items():
-        assert built[name] == report(spark, sf001).count() == spark.read.parquet(f"{tmp_folder}/{name}").count()
+        assert built[name] == report(spark, sf001).count() == spark.read.parquet(f"{gold}/{name}").count()
+
+
+def test_gold_counts_redelivered_plays_once(spark, sf001, tmp_folder):
+    at = dt.datetime(2026, 3, 1, 12)
+    schemas = {name: df.schema for name, df in load(spark, sf001).items()}
+    rows = {
+        "watch_history": [(1, 7, 70, at, 10.0, 50.0, False, "tv", at)] * 3 + [(2, 7, 70, at, 5.0, 50.0, False, "tv", at)],
+        "reviews": [(1, 70, 7, 4, "good", at, 0)] * 2 + [(2, 70, 8, 2, "bad", at, 0)],
+    }
+    for name, schema in schemas.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{tmp_folder}/raw/{name}.parquet")
+    silver, gold = f"{tmp_folder}/silver", f"{tmp_folder}/gold"
+    build_gold(spark, f"{tmp_folder}/raw", silver, gold)
+    (title,) = spark.read.parquet(f"{gold}/user_title_watch_summary").collect()
+    assert (title.user_id, title.movie_id, title.plays) == (7, 70, 2)
+    (rating,) = spark.read.parquet(f"{gold}/title_rating_summary").collect()
+    assert rating.avg_rating == 3.0
+    plays = spark.read.parquet(f"{silver}/watch_history.parquet")
+    assert plays.count() == 2 and distinct_plays(plays) is plays  # reports do not look for repeats again
+
+
+def test_validation_stores_valid_and_quarantined_rows(spark, sf001, tmp_folder):
+    counts = {r.outcome: r.rows for r in quality.split_watch_history(spark, sf001, f"{tmp_folder}/s", f"{tmp_folder}/q").collect()}
+    raw = load(spark, sf001, ["watch_history"])["watch_history"]
+    valid, broken = spark.read.parquet(f"{tmp_folder}/s/watch_history"), spark.read.parquet(f"{tmp_folder}/q/watch_history")
+    assert counts == {"valid": valid.count(), "quarantined": broken.count()} and min(counts.values()) > 0
+    assert valid.columns == raw.columns and broken.columns == [*raw.columns, "reasons"]
+    assert raw.exceptAll(valid.unionByName(broken.drop("reasons"))).count() == 0 and sum(counts.values()) == raw.count()
+
+
+def test_profile_stores_types_and_samples(spark, sf001, tmp_folder):
+    quality.write_profile(spark, sf001, tmp_folder)
+    types = spark.read.parquet(f"{tmp_folder}/columns")
+    for name, df in load(spark, sf001).items():
+        assert types.filter(F.col("table_name") == name).count() == len(df.columns)
+        sample = spark.read.parquet(f"{tmp_folder}/samples/{name}")
+        assert sample.count() == 10 and sample.columns == df.columns
+
+
+def test_profile_merge_costs_what_its_batch_costs(spark, sf001, tmp_folder):
+    users = load(spark, sf001, ["users"])["users"]
+    few = users.filter(F.col("user_id").isNotNull()).select("user_id").distinct().orderBy("user_id").limit(100)
+    accounts.upsert_profiles(spark, tmp_folder, users)
+    written = accounts.upsert_profiles(spark, tmp_folder, users.join(few, "user_id"))
+    assert spark.read.parquet(written).count() == 100
+    want = bag(accounts.users_latest_profile(spark, sf001).collect())
+    assert bag(accounts.read_current_profiles(spark, tmp_folder).collect()) == want
+    assert len(accounts.compact_profiles(spark, tmp_folder)) == 2 and accounts.pending_merges(spark, tmp_folder) == 1
+    assert bag(accounts.read_current_profiles(spark, tmp_folder).collect()) == want
+
+
+def test_zero_result_terms_match_a_direct_count(spark, sf001):
+    rows = duck(sf001, "SELECT DISTINCT search_id, query_text FROM search_logs WHERE results_count = 0 AND query_text IS NOT NULL")
+    terms = Counter(term for _, text in rows if (term := normalize_text(text)))
+    want = sorted(terms.items(), key=lambda item: (-item[1], item[0]))[:50]
+    got = sorted(search.zero_result_searches(spark, sf001).collect())
+    assert [(r.term, r.searches) for r in got] == want
+
+
+def test_title_duplicates_match_a_direct_grouping(spark, sf001):
+    ids = defaultdict(set)
+    for movie, title in duck(sf001, "SELECT movie_id, title FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL"):
+        if form := normalize_text(title):
+            ids[form].add(movie)
+    want = {(a, b) for group in ids.values() for a, b in combinations(sorted(group), 2)}
+    assert {(r.movie_id_a, r.movie_id_b) for r in catalog.title_duplicate_candidates(spark, sf001).collect()} == want

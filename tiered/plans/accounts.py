@@ -71,84 +71,63 @@ FROM v
 """
 
 
-def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge profile changes into a current-profile table.
-
-    For each account in ``batch`` its latest version replaces the target row
-    when newer, or is inserted when the account is new; target rows not in the
-    batch stay.  A batch row older than the target never wins, so merging the
-    same batch twice changes nothing.
-    """
-    candidates = target.select(*PROFILE_COLUMNS).withColumn("__src", F.lit(0)).unionByName(
-        latest_profiles(batch).select(*PROFILE_COLUMNS).withColumn("__src", F.lit(1))
-    )
-    # Newest version wins; on a tie the stored row stays.
-    w = Window.partitionBy("user_id").orderBy(F.col("updated_at").desc(), F.col("__src").asc())
-    return candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1).select(*PROFILE_COLUMNS)
+def _profile_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders that hold the table now, oldest first: the newest complete base and the complete deltas after it."""
+    markers = glob_paths(spark, f"{table_dir.rstrip('/')}/merge-*/_SUCCESS")
+    complete = [marker.rsplit("/", 1)[0] for marker in markers]
+    bases = [i for i, folder in enumerate(complete) if folder.endswith("-base")]
+    return complete[bases[-1] :] if bases else complete
 
 
-# Accounts are spread over this many buckets; a merge rewrites only the buckets its batch touches.
-PROFILE_BUCKETS = 16
+def _write_merge(spark: SparkSession, table_dir: str, rows: DataFrame, kind: str) -> str:
+    """Store ``rows`` as the next merge; folders that a stopped merge left behind keep their number and are never read."""
+    root = table_dir.rstrip("/")
+    taken = [int(path.rsplit("/merge-", 1)[1].split("-")[0]) for path in glob_paths(spark, f"{root}/merge-*")]
+    number = max(taken, default=0) + 1
+    target = f"{root}/merge-{number:09d}-{kind}"
+    rows.select(*PROFILE_COLUMNS, F.lit(number).cast("bigint").alias("merge")).write.parquet(target)
+    return target
 
 
-def _bucket(user_id: str = "user_id", buckets: int = PROFILE_BUCKETS):
-    return F.pmod(F.xxhash64(user_id), F.lit(buckets)).cast("int")
-
+def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored current-profile table: each account's newest version, the first one stored if several are equally new."""
+    folders = _profile_folders(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], PROFILE_SCHEMA)
+    stored = spark.read.schema(f"{PROFILE_SCHEMA}, merge bigint").parquet(*folders)
+    if len(folders) > 1:
+        newest = Window.partitionBy("user_id").orderBy(F.col("updated_at").desc(), "merge")
+        stored = stored.withColumn("__r", F.row_number().over(newest)).filter(F.col("__r") == 1)
+    return stored.select(*PROFILE_COLUMNS)
 
-def _generations(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """Complete generations of a stored profile table, oldest first."""
-    markers = glob_paths(spark, f"{table_dir.rstrip('/')}/generation=*/_SUCCESS")
-    found = [(int(m.rsplit("/", 2)[-2].split("=", 1)[1]), m.rsplit("/", 1)[0]) for m in markers]
-    return sorted(found)
 
+def upsert_profiles(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge ``batch`` into the stored current-profile table at ``table_dir``; returns the folder written.
 
-def _bucket_paths(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """For each bucket, the folder of the newest complete generation that wrote it."""
-    complete = {path for _number, path in _generations(spark, table_dir)}
-    latest: dict[int, str] = {}
-    # Generation folders are zero-padded, so sorted paths run oldest to newest.
-    for folder in glob_paths(spark, f"{table_dir.rstrip('/')}/generation=*/bucket=*"):
-        generation, bucket = folder.rsplit("/", 1)
-        if generation in complete:
-            latest[int(bucket.split("=", 1)[1])] = folder
-    return latest
+    A merge stores only the latest version of each account in the batch, so it
+    costs what the batch costs; readers resolve the versions.  An older version
+    arriving late never wins, and merging a batch again changes nothing.  A merge
+    counts once its ``_SUCCESS`` marker is written.  One writer at a time.
+    """
+    return _write_merge(spark, table_dir, latest_profiles(batch), "delta")
 
 
-def read_current_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored current-profile table: every bucket from its newest complete generation."""
-    paths = list(_bucket_paths(spark, table_dir).values())
-    if not paths:
-        return spark.createDataFrame([], PROFILE_SCHEMA)
-    return spark.read.schema(PROFILE_SCHEMA).parquet(*paths).select(*PROFILE_COLUMNS)
+def compact_profiles(spark: SparkSession, table_dir: str) -> list[str]:
+    """Store the resolved table as a new base, so that readers need no earlier merge.
 
+    Returns the folders that new readers no longer open.  They are left in place
+    for readers that started before; delete them once those are done.
+    """
+    replaced = _profile_folders(spark, table_dir)
+    if len(replaced) < 2:
+        return []
+    _write_merge(spark, table_dir, read_current_profiles(spark, table_dir), "base")
+    return replaced
 
-def upsert_profiles(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = PROFILE_BUCKETS) -> int:
-    """Merge ``batch`` into the stored current-profile table at ``table_dir``; returns the new generation number.
 
-    Plain Parquet cannot rewrite files it is reading, so the table is kept as
-    generations of bucket folders (``generation=N/bucket=B``).  A merge reads
-    only the buckets its batch touches, merges them with :func:`merge_latest`
-    and writes them as the next generation; other buckets stay where they are.
-    A generation is visible once its ``_SUCCESS`` marker is written, so a merge
-    that stops part way changes nothing, and merging the same batch again
-    rewrites the same rows.
-    """
-    changes = latest_profiles(batch).select(*PROFILE_COLUMNS).withColumn("bucket", _bucket(buckets=buckets))
-    touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
-    current_paths = _bucket_paths(spark, table_dir)
-    existing = [current_paths[b] for b in touched if b in current_paths]
-    if existing:
-        stored = spark.read.schema(PROFILE_SCHEMA).parquet(*existing)
-        merged = merge_latest(stored, changes.drop("bucket"))
-    else:
-        merged = changes.drop("bucket")
-    generations = _generations(spark, table_dir)
-    number = (generations[-1][0] + 1) if generations else 1
-    target = f"{table_dir.rstrip('/')}/generation={number:06d}"
-    merged.withColumn("bucket", _bucket(buckets=buckets)).repartition("bucket").write.mode("overwrite").partitionBy(
-        "bucket"
-    ).parquet(target)
-    return number
+def pending_merges(spark: SparkSession, table_dir: str) -> int:
+    """How many stored merges a reader has to resolve."""
+    return len(_profile_folders(spark, table_dir))
 
 
 def plan_mix_by_country(spark: SparkSession, root: str) -> DataFrame:

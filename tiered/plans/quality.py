@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tiered.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
 from tiered.operators import cleaning, profiling
-from tiered.operators.joins import membership_flag
+from tiered.plans.bronze import run_concurrently
 from tiered.plans.tables import DOMAIN_TABLES, load
+from tiered.session import materialize, scratch_path
+from tiered.sinks.parquet import parquet_overwrite
 from tiered.sources.parquet import read_table
 
 # Columns of the six exports, used to state the profile reports in SQL.
@@ -60,13 +62,19 @@ DUPLICATE_KEY_COUNT_SQL = "\nUNION ALL\n".join(
 )
 
 
-def profile_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The data-set profile's summary: shape and first-column repeats per export.
+def write_profile(spark: SparkSession, root: str, target: str) -> None:
+    """Store the data set's profile: tables ``summary``, ``columns`` (every column's type) and ``samples/<table>`` (ten rows)."""
+    profile = profiling.dataset_profile(load(spark, root))
+    parts = {"summary": profile.summary, "columns": profile.columns}
+    parts |= {f"samples/{name}": sample for name, sample in profile.samples.items()}
+    run_concurrently(lambda part: parquet_overwrite(part[1], f"{target.rstrip('/')}/{part[0]}"), list(parts.items()), 4)
 
-    :func:`tiered.operators.profiling.dataset_profile` also returns every
-    column's type and a ten-row sample per table.
-    """
-    return profiling.dataset_profile(load(spark, root)).summary
+
+def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Shape and first-column repeats per export, from a stored profile of the whole data set."""
+    target = scratch_path(spark, "profile")
+    write_profile(spark, root, target)
+    return spark.read.parquet(f"{target}/summary")
 
 
 DATASET_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -265,30 +273,52 @@ GROUP BY k.bucket
 MAX_PLAY_MINUTES = 1440
 
 
+def _unknown_keys(fact: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct non-null ``key`` values of ``fact`` that no row of ``known`` holds, with a true ``flag``.
+
+    They are stored, so Spark knows their size when it joins them: a few are
+    broadcast, many are shuffled.
+    """
+    keys = fact.select(key).filter(F.col(key).isNotNull()).distinct()
+    return materialize(keys.join(known.select(key), key, "left_anti").withColumn(flag, F.lit(True)), flag)
+
+
 def validate_watch_history(spark: SparkSession, root: str) -> DataFrame:
     """Every playback row with its broken rules (``reasons``, sorted); valid rows have none."""
-    tables = load(spark, root, ["watch_history", "users", "movies"])
-    wh = tables["watch_history"]
-    salt = ["watch_id", "started_at"]
-    flagged = membership_flag(wh, "user_id", tables["users"], "user_id", "__known_user", salt)
-    flagged = membership_flag(flagged, "movie_id", tables["movies"], "movie_id", "__known_movie", salt)
+    plays = read_table(spark, root, "watch_history")
+    flagged = plays
+    for key, table, flag in [("user_id", "users", "unknown_user"), ("movie_id", "movies", "unknown_movie")]:
+        flagged = flagged.join(_unknown_keys(plays, read_table(spark, root, table), key, flag), key, "left")
     minutes = F.col("watch_minutes")
     rules = [
         ("arrived_before_start", F.col("ingested_at") < F.col("started_at")),
         ("bad_minutes", minutes.isNull() | F.isnan(minutes) | (minutes < 0) | (minutes > MAX_PLAY_MINUTES)),
         ("null_movie", F.col("movie_id").isNull()),
         ("null_user", F.col("user_id").isNull()),
-        ("unknown_movie", F.col("__known_movie") == F.lit(False)),
-        ("unknown_user", F.col("__known_user") == F.lit(False)),
+        ("unknown_movie", F.col("unknown_movie")),
+        ("unknown_user", F.col("unknown_user")),
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return flagged.withColumn("reasons", reasons).drop("__known_user", "__known_movie")
+    return flagged.select(*plays.columns, reasons.alias("reasons"))
 
 
-def quarantined_watch_rows(spark: SparkSession, root: str) -> DataFrame:
-    """``watch_id, reasons`` for each playback row breaking at least one rule, repeats kept."""
+def split_watch_history(spark: SparkSession, root: str, silver_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write valid playback rows to silver and the others, with their ``reasons``, to quarantine.
+
+    The tables are ``<silver_dir>/watch_history`` and ``<quarantine_dir>/watch_history``.
+    Returns ``outcome, rows``: how many rows are valid and how many quarantined.
+    """
     checked = validate_watch_history(spark, root)
-    return checked.filter(F.size("reasons") > 0).select("watch_id", "reasons")
+    valid = parquet_overwrite(checked.filter(F.size("reasons") == 0).drop("reasons"), f"{silver_dir.rstrip('/')}/watch_history")
+    broken = parquet_overwrite(checked.filter(F.size("reasons") > 0), f"{quarantine_dir.rstrip('/')}/watch_history")
+    return spark.createDataFrame([("valid", valid.rows), ("quarantined", broken.rows)], "outcome string, rows bigint")
+
+
+def quarantined_watch_rows(spark: SparkSession, root: str) -> DataFrame:
+    """``watch_id, reasons`` of the quarantine table after validating the playback events; repeats are kept."""
+    target = scratch_path(spark, "validated-plays")
+    split_watch_history(spark, root, f"{target}/silver", f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine/watch_history").select("watch_id", "reasons")
 
 
 WATCH_HISTORY_VALIDATE_QUARANTINE_SQL = """

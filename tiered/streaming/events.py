@@ -17,7 +17,7 @@ from tiered.functions.measures import valid_minutes
 from tiered.functions.time import utc_date
 from tiered.operators.sessions import sessionize
 from tiered.session import glob_paths, materialize
-from tiered.streaming.common import file_stream, latest_by_key, run_available_now, update_log
+from tiered.streaming.common import file_stream, run_available_now, update_log
 
 
 def ingest_events(
@@ -66,21 +66,25 @@ def dedup_events(
 def title_minutes_hourly(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str):
     """Hourly plays and valid minutes per title from the deduplicated event stream.
 
-    No watermark: a late event updates its hour however late it arrives, so the
-    final state equals the batch report.  Each micro-batch writes the windows it
-    changed to the update log at ``target``; :func:`title_minutes_current` reads it.
+    Plays and minutes add up, so a micro-batch writes only its own sums to the
+    update log at ``target`` and the stream keeps no state; a late event counts in
+    its hour however late it arrives.  :func:`title_minutes_current` adds the sums.
     """
     events = file_stream(spark, silver, schema).filter(F.col("movie_id").isNotNull())
-    counts = events.groupBy("movie_id", F.window("started_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum(valid_minutes()), F.lit(0.0)).alias("minutes")
-    )
-    rows = counts.select("movie_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays", "minutes")
-    writer = rows.writeStream.outputMode("update").foreachBatch(update_log(target))
-    return run_available_now(writer, checkpoint)
+    write = update_log(target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("movie_id", F.window("started_at", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum(valid_minutes()), F.lit(0.0)).alias("minutes")
+        )
+        write(sums.select("movie_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays", "minutes"), batch_id)
+
+    return run_available_now(events.writeStream.foreachBatch(add), checkpoint)
 
 
 def title_minutes_current(spark: SparkSession, target: str) -> DataFrame:
-    return latest_by_key(spark, target, ["movie_id", "window_start"])
+    sums = spark.read.parquet(target).groupBy("movie_id", "window_start", "window_end")
+    return sums.agg(F.sum("plays").alias("plays"), F.sum("minutes").alias("minutes"))
 
 
 def user_sessions(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str, gap_minutes: int = 30):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiered.functions.text import normal_form
-from tiered.plans.accounts import upsert_profiles
+from tiered.plans.accounts import compact_profiles, pending_merges, upsert_profiles
 from tiered.streaming.common import file_stream, latest_by_key, run_available_now, update_log
 
 
@@ -66,16 +66,20 @@ def recommendation_ctr_current(spark: SparkSession, target: str) -> DataFrame:
 
 
 def users_upsert(
-    spark: SparkSession, landing: str, schema: StructType, table_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, schema: StructType, table_dir: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, compact_after: int = 50,
 ):
     """Merge each micro-batch of profile changes into the stored current-profile table.
 
     The merge keeps the newest version per account, so a batch replayed after a
-    restart changes nothing.
+    restart changes nothing.  Once ``compact_after`` merges have gathered, they
+    are compacted into one.
     """
     changes = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_profiles(spark, table_dir, batch)
+        if pending_merges(spark, table_dir) >= compact_after:
+            compact_profiles(spark, table_dir)
 
     return run_available_now(changes.writeStream.foreachBatch(merge), checkpoint)
