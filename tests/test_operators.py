@@ -12,6 +12,7 @@ from tiered.operators.joins import membership_flag, next_event_after, salted_joi
 from tiered.operators.quantiles import exact_percentiles
 from tiered.operators.sessions import sessionize
 from tiered.plans.sketches import heavy_hitters
+from tiered.session import materialize, path_exists, remove_scratch
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -171,3 +172,11 @@ def test_text_normal_form():
     assert normalize_text("Straße") == "strasse"
     assert normalize_text("café") != normalize_text("cafe")
     assert normalize_text(None) is None
+
+
+def test_scratch_tables_are_removed_on_request(spark):
+    stored = materialize(spark.range(3), "numbers")
+    (path,) = {file.rsplit("/", 1)[0] for file in stored.inputFiles()}
+    assert path_exists(spark, path)
+    assert remove_scratch(spark) >= 1 and not path_exists(spark, path)
+    assert remove_scratch(spark) == 0

@@ -33,9 +33,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+#: Intermediate tables that this process has named, see :func:`remove_scratch`.
+_scratch: list[str] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _scratch.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written; returns how many there were.
+
+    Results are read from these tables when they are computed, so call this once
+    the results of all jobs so far are stored.
+    """
+    removed = 0
+    while _scratch:
+        fs, jpath = _fs(spark, _scratch.pop())
+        removed += bool(fs.delete(jpath, True))
+    return removed
 
 
 def _jpath(spark: SparkSession, path: str):

@@ -97,14 +97,19 @@ def user_sessions(spark: SparkSession, silver: str, schema: StructType, target:
     The rebuild reads the stored events from that point on (a time filter that
     reaches the Parquet scan) and writes the sessions to the update log with
     the point it rebuilt from; :func:`user_sessions_current` resolves the log.
+    The log is partitioned by the day a session ends, and a micro-batch reads it
+    only from the day its earliest event can reach back to.
     """
     events = file_stream(spark, silver, schema).filter(F.col("user_id").isNotNull())
     gap_micros = gap_minutes * 60 * 1_000_000
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.groupBy("user_id").agg(F.min("started_at").alias("t_min"))
+        touched = materialize(batch.groupBy("user_id").agg(F.min("started_at").alias("t_min")), "touched-viewers")
+        earliest = touched.agg(F.date_format(utc_date(F.min("t_min") - F.expr(f"interval {gap_minutes} minutes")), "yyyy-MM-dd")).first()[0]
+        if earliest is None:
+            return
         if glob_paths(spark, f"{target.rstrip('/')}/batch_id=*/_SUCCESS"):
-            stored = user_sessions_current(spark, target).join(touched, "user_id")
+            stored = user_sessions_current(spark, target, since=earliest).join(touched, "user_id")
             reach = stored.filter(F.unix_micros("session_end") >= F.unix_micros("t_min") - F.lit(gap_micros))
             first_hit = reach.groupBy("user_id").agg(F.min("session_start").alias("s0"))
             start = F.least("t_min", F.coalesce("s0", "t_min"))
@@ -113,8 +118,6 @@ def user_sessions(spark: SparkSession, silver: str, schema: StructType, target:
             ranges = touched.select("user_id", F.col("t_min").alias("range_start"))
         ranges = materialize(ranges, "session-ranges")
         lowest = ranges.agg(F.min("range_start")).first()[0]
-        if lowest is None:
-            return
         history = (
             spark.read.schema(schema).parquet(silver)
             .filter(F.col("started_at") >= F.lit(lowest))
@@ -122,19 +125,24 @@ def user_sessions(spark: SparkSession, silver: str, schema: StructType, target:
             .filter(F.col("started_at") >= F.col("range_start"))
         )
         sessions = sessionize(history, ["user_id"], "started_at", gap_minutes, [("minutes", valid_minutes())])
-        sessions.join(ranges, "user_id").write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        rows = sessions.join(ranges, "user_id").withColumn("end_date", utc_date("session_end")).hint("rebalance", "end_date")
+        rows.write.mode("overwrite").partitionBy("end_date").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     writer = events.select("user_id", "started_at").writeStream.foreachBatch(rebuild)
     return run_available_now(writer, checkpoint)
 
 
-def user_sessions_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current sessions in an update log written by :func:`user_sessions`.
+def user_sessions_current(spark: SparkSession, target: str, since: str | None = None) -> DataFrame:
+    """The current sessions in an update log written by :func:`user_sessions`, or those ending on the day ``since`` or later.
 
     A session row of batch ``b`` stands unless a later batch rebuilt its
-    viewer from a point at or before the session's start.
+    viewer from a point at or before the session's start.  A rebuild goes on to
+    the viewer's last event, so whatever replaces a session ends no earlier and
+    is read with it.
     """
     log = spark.read.parquet(target)
+    if since is not None:
+        log = log.filter(F.col("end_date") >= F.lit(since).cast("date"))
     ranges = log.select("user_id", "batch_id", "range_start").distinct()
     later = Window.partitionBy("user_id").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
     cut = ranges.withColumn("later_start", F.min("range_start").over(later)).drop("range_start")
