@@ -64,7 +64,7 @@ def test_dataset_listing_hides_files_and_rejects_collisions(spark, tmp_folder):
 def test_ingest_statuses_and_rerun(spark, tmp_folder):
     src = os.path.join(tmp_folder, "src")
     write(src, "good.csv", "a,b\n1,x\n2,y\n3,z\n")
-    write(src, "test.csv", "test1,test2,test3,test4")
+    write(src, "test.csv", "device,minutes")
     write(src, "one_row.csv", "a,b\n1,x\n")
     write(src, "notes.txt", "note\nline one\nline two\nline three\n")
     write(src, ".keep", "")
@@ -173,7 +173,7 @@ def test_silver_rebuilds_every_table(spark, tmp_folder):
 def test_run_layers_end_to_end(spark, tmp_folder):
     src = os.path.join(tmp_folder, "src")
     write(src, "watch.csv", "seq,user_id,movie_id\n1,1,5\n2,1,6\n3,2,5\n4,,7\n")
-    write(src, "test.csv", "test1,test2")
+    write(src, "test.csv", "device,minutes")
     manifest = run_layers(spark, src, os.path.join(tmp_folder, "out"))
     got = {(r.layer, r.table_name): (r.status, r.rows_in, r.rows_out) for r in manifest.collect()}
     assert got[("bronze", "watch")] == ("written", 4, 4)
@@ -217,3 +217,9 @@ def test_filled_values_leave_out_nulls_and_empty_texts(spark):
     assert sorted(map(tuple, filled_value_report({"t": df}).collect())) == [
         ("t", "id", 1, "number", 3, 3), ("t", "txt", 2, "text", 3, 1), ("t", "x", 3, "number", 3, 2),
     ]
+
+
+def test_silver_inside_bronze_is_refused(spark, tmp_folder):
+    for bronze, silver in [("lake", "lake/"), ("lake", "lake/silver"), ("lake/bronze", "lake")]:
+        with pytest.raises(ValueError):
+            refine_silver(spark, f"{tmp_folder}/{bronze}", f"{tmp_folder}/{silver}")

@@ -54,8 +54,9 @@ def refine_silver(
     ``table_name, status, rows_in, rows_out, error``; a missing bronze layer
     gives an empty manifest.  Up to ``parallelism`` tables are rebuilt at once.
     """
-    if bronze_dir.rstrip("/") == silver_dir.rstrip("/"):
-        raise ValueError("silver must not overwrite its own bronze input")
+    bronze, silver = f"{bronze_dir.rstrip('/')}/", f"{silver_dir.rstrip('/')}/"
+    if bronze.startswith(silver) or silver.startswith(bronze):
+        raise ValueError("the silver and bronze folders must not overlap")
     specs = specs or {}
 
     def one(item) -> tuple:
