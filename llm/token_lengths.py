@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from llm.tokens import Encoder, read_ranks
 from llm.words import chunks
+from tiered.session import materialize
 
 BLOCK = 1024
 CHUNK_BYTES = 8 << 20
@@ -78,4 +79,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def token_count_report(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of the documents of ``root`` under every context limit."""
-    return context_limits(length_histogram(spark.read.parquet(f"{root}/documents.parquet")))
+    histogram = length_histogram(spark.read.parquet(f"{root}/documents.parquet"))
+    return context_limits(materialize(histogram, "length-histogram"))  # read twice, so stored
