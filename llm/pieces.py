@@ -1,27 +1,24 @@
-"""Encode texts into the pieces of a SentencePiece model, and decode them, however long a text is.
-
-The best segmentation maximises the sum of its pieces' scores; runs of gaps,
-which a BPE model leaves without a rank, count as its lowest one.  White space is
-written as ``▁``, one is put in front of the text, and characters without a
-piece become bytes, as in the model.
-
-A giant text is cut into chunks.  Where a chunk ends inside a piece, the state
-at the border is how far that piece reaches into the next chunk.  Each chunk
-yields a matrix with the best score from every state to every state; multiplying
-these matrices in max-plus algebra is associative, and gives every chunk its
-first and last state.  The chunks are then segmented independently.
+"""Encode texts into the pieces of a SentencePiece BPE model, and decode them, however long a text is.
+
+The ids are those that the model itself gives.  White space is written as ``▁``,
+one is put in front of the text, and characters without a piece become bytes.
+
+A merge joins neighbouring characters only if some piece has them side by side.
+Between any other two, as at the end of a word, a text can be cut without a
+change to its ids.  A giant text is cut at such borders and its chunks are
+encoded independently.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,18 +28,13 @@ from tiered.session import materialize
 
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK_CHARACTERS = 32_768
-UNKNOWN_PENALTY = 10.0
 # Scores at or below this say that the model gives a piece no rank: runs of gaps.
 UNRANKED = -1e8
-# The library adds up scores in single precision, which is exact for the ranks of so many pieces.
-EXACT_CHARACTERS = 500
+UNKNOWN_PENALTY = 10.0
 ROWS_AT_ONCE = 64
 GAP = "▁"
-# As many whole words as fit in EXACT_CHARACTERS, or one longer word.
-PARTS = re.compile(f"(?s:.{{1,{EXACT_CHARACTERS}}})(?:(?<=[^{GAP}])(?={GAP})|\\Z)|{GAP}*[^{GAP}]+|{GAP}+")
-WORD_BORDER = re.compile(f"(?<=[^{GAP}]){GAP}")
 
-ENCODED = "doc_id long, chunk long, ids array<int>, score double, text_crc32 long"
+ENCODED = "doc_id long, row long, chunk long, ids array<int>, score double, text_crc32 long"
 
 
 def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
@@ -52,90 +44,38 @@ def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
 
 
 class Pieces:
-    """The pieces of a model with their scores.  No piece has a gap after another character, so words are independent."""
+    """The pieces of a model, which encodes texts already written with gaps."""
 
     def __init__(self, model: bytes) -> None:
         form = sentencepiece_model_pb2.ModelProto.FromString(model)
         kind = form.SentencePiece
-        lowest = min(p.score for p in form.pieces if p.type == kind.NORMAL and p.score > UNRANKED)
-        for piece in form.pieces:
-            piece.score = max(piece.score, lowest)
-        form.trainer_spec.model_type = form.trainer_spec.UNIGRAM
         form.normalizer_spec.add_dummy_prefix = False
-        self.segment = sentencepiece.SentencePieceProcessor(model_proto=form.SerializeToString()).encode
+        self.merge = sentencepiece.SentencePieceProcessor(model_proto=form.SerializeToString()).encode
 
-        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(form.pieces) if p.type == kind.BYTE}
+        names = [p.piece for p in form.pieces if p.type in (kind.NORMAL, kind.USER_DEFINED)]
+        self.joined = {name[i : i + 2] for name in names for i in range(len(name) - 1)}
         self.raw = [p.piece.encode("utf-8") for p in form.pieces]
-        self.scores = {p.piece: (i, p.score) for i, p in enumerate(form.pieces) if p.type in (kind.NORMAL, kind.USER_DEFINED)}
-        self.longest = max(map(len, self.scores))
-        self.prefixes = {name[:n]: None for name in self.scores for n in range(1, len(name))} | self.scores
-        self.unknown = lowest - UNKNOWN_PENALTY
-        self.worth = np.array([p.score for p in form.pieces])
-        for byte, i in self.bytes.items():  # a character's first byte stands for all of it
-            self.raw[i] = bytes([byte])
-            self.worth[i] = 0.0 if 0x80 <= byte < 0xC0 else self.unknown
-
-    def steps(self, text: str, start: int) -> list[tuple[int, int | None, float]]:
-        """The pieces that may begin at ``start``: where they end, their id (none for a character without a piece), their score."""
-        found, known = [], self.prefixes
-        for end in range(start + 1, len(text) + 1):
-            piece = known.get(text[start:end], False)
-            if piece is False:
-                break
-            if piece:
-                found.append((end, *piece))
-        return found if found and found[0][0] == start + 1 else [(start + 1, None, self.unknown), *found]
-
-    def _best(self, part: str) -> list[int]:
-        """The best segmentation in double precision, for a word too long for the library's single precision."""
-        size, known, lowest = len(part), self.prefixes, -np.inf
-        scores, came = [0.0] + [lowest] * size, [(0, None)] * (size + 1)
-        for start in range(size):  # as in steps(), written out because most of the time is spent here
-            so_far, end = scores[start], start + 1
-            piece = known.get(part[start], False)
-            if not piece and so_far + self.unknown > scores[end]:
-                scores[end], came[end] = so_far + self.unknown, (start, None)
-            while piece is not False:
-                if piece and so_far + piece[1] > scores[end]:
-                    scores[end], came[end] = so_far + piece[1], (start, piece[0])
+        lowest = min(p.score for p in form.pieces if p.type == kind.NORMAL and p.score > UNRANKED)
+        self.worth = np.array([max(p.score, lowest) for p in form.pieces])
+        for i, piece in enumerate(form.pieces):
+            if piece.type == kind.BYTE:  # a character's first byte stands for all of it
+                byte = int(piece.piece[3:5], 16)
+                self.raw[i] = bytes([byte])
+                self.worth[i] = 0.0 if 0x80 <= byte < 0xC0 else lowest - UNKNOWN_PENALTY
+
+    def encode(self, texts: list[str]) -> list[tuple[list[int], float]]:
+        """The ids of each text and the sum of their scores."""
+        return [(ids, float(self.worth[ids].sum())) for ids in self.merge(texts, num_threads=1)]
+
+    def cut(self, text: str, characters: int) -> Iterator[str]:
+        """The text in chunks of at least ``characters``, each up to the next border that no piece crosses."""
+        start = 0
+        while start < len(text):
+            end = start + characters
+            while end < len(text) and text[end - 1 : end + 1] in self.joined:
                 end += 1
-                if end > size:
-                    break
-                piece = known.get(part[start:end], False)
-        ids, end = [], size
-        while end:
-            start, piece = came[end]
-            ids += [piece] if piece is not None else [self.bytes[b] for b in reversed(part[start:end].encode("utf-8"))]
-            end = start
-        return ids[::-1]
-
-    def encode(self, text: str) -> tuple[list[int], float]:
-        """The ids and the score of the best segmentation of a text already written with gaps."""
-        parts = PARTS.findall(text)
-        found = self.segment([part if len(part) <= EXACT_CHARACTERS else "" for part in parts], num_threads=1)
-        ids = [i for part, own in zip(parts, found) for i in (own if len(part) <= EXACT_CHARACTERS else self._best(part))]
-        return ids, float(self.worth[ids].sum())
-
-    def transfer(self, text: str, ahead: str) -> np.ndarray:
-        """The best score from each state at the start of ``text`` to each state at its end; ``ahead`` is what follows.
-
-        What lies between the first and the last border of words scores the same
-        on every way, so it is left out.
-        """
-        borders = [match.start() for match in WORD_BORDER.finditer(text)]
-        if not borders:
-            return self._transfer(text, ahead)
-        into, out = self._transfer(text[: borders[0]], ""), self._transfer(text[borders[-1] :], ahead)
-        return into[:, :1] + out[:1, :]
-
-    def _transfer(self, text: str, ahead: str) -> np.ndarray:
-        size, whole = self.longest, text + ahead
-        best = np.full((len(text) + size, size), -np.inf)
-        best[np.arange(size), np.arange(size)] = 0
-        for start in range(len(text)):
-            for end, _, score in self.steps(whole, start):
-                np.maximum(best[end], best[start] + score, out=best[end])
-        return best[len(text) :].T
+            yield text[start:end]
+            start = end
 
     def decode(self, ids: list[int], first: bool = True) -> str:
         """The text of some ids; with ``first``, without the gap that was put in front."""
@@ -158,73 +98,49 @@ def _slices(batch: pa.RecordBatch, rows: int = ROWS_AT_ONCE) -> Iterator[pa.Reco
 
 
 def encode_pieces(docs: DataFrame, model: bytes | None = None, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
-    """The pieces of every text: doc_id, chunk, ids, score, and the CRC-32 of the text the ids stand for.
-
-    A text longer than ``chunk_characters`` has several rows, whose ids follow
-    each other by ``chunk``; others have one, chunk 0.  A missing or empty text
-    has no ids.  Only doc_id and text are read; long texts of rows that repeat
-    an id must be equal.  An empty table gives no rows.
+    """The pieces of every text: doc_id, row, chunk, ids, score, and the CRC-32 of the text the ids stand for.
+
+    A text of ``chunk_characters`` or more may have several rows, whose ids
+    follow each other by ``chunk``; ``row`` tells such texts apart when they share
+    an id or have none.  Others have one row, with chunk 0 and no ``row``.  The
+    score is the sum of the pieces' scores, where runs of gaps, which have no
+    rank, count as the lowest one.  A missing or empty text has no ids.  Only
+    doc_id and text are read.  An empty table gives no rows.
     """
     model = model or read_model()
-    names, kinds = ["doc_id", "chunk", "ids", "score", "text_crc32"], [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.float64(), pa.int64()]
+    names = ["doc_id", "row", "chunk", "ids", "score", "text_crc32"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.float64(), pa.int64()]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        for batch in batches:
-            for some in _slices(batch):
-                found = [pieces.encode(written(text)) for text in some.column("text").to_pylist()]
-                columns = [some.column("doc_id"), [0] * len(found), [f[0] for f in found], [f[1] for f in found], some.column("crc")]
-                yield _rows(columns, names, kinds)
+        for some in (some for batch in batches for some in _slices(batch)):
+            found = pieces.encode([written(text) for text in some.column("text").to_pylist()])
+            columns = [some.column("doc_id"), [None] * len(found), [0] * len(found), [f[0] for f in found], [f[1] for f in found], some.column("crc")]
+            yield _rows(columns, names, kinds)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reach = Pieces(model).longest
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                text = written(text)
-                starts = range(0, len(text), chunk_characters)
-                parts = [text[i : i + chunk_characters] for i in starts], [text[i + chunk_characters :][:reach] for i in starts]
-                yield _rows([[doc_id] * len(starts), list(range(len(starts))), *parts], ["doc_id", "chunk", "text", "ahead"], [pa.int64()] * 2 + [pa.string()] * 2)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                found = pieces.transfer(batch.column("text")[i].as_py(), batch.column("ahead")[i].as_py())
-                columns = [batch.column("doc_id").slice(i, 1), batch.column("chunk").slice(i, 1), [found.ravel().tolist()]]
-                yield _rows(columns, ["doc_id", "chunk", "scores"], [pa.int64(), pa.int64(), pa.list_(pa.float64())])
-
-    def join_up(group: pa.Table) -> pa.Table:
-        group = group.sort_by("chunk")
-        steps = np.array(group.column("scores").to_pylist())
-        size = int(np.sqrt(steps.shape[1]))
-        at, came = np.where(np.arange(size) == 0, 0.0, -np.inf), []
-        for step in steps.reshape(-1, size, size):
-            total = at[:, None] + step
-            came.append(total.argmax(axis=0))
-            at = total.max(axis=0)
-        states = [0]
-        for best in reversed(came):
-            states.append(int(best[states[-1]]))
-        states = states[::-1]
-        return pa.table({"doc_id": group.column("doc_id"), "chunk": group.column("chunk"), "first": states[:-1], "last": states[1:]})
+        pieces, row = Pieces(model), TaskContext.get().partitionId() << 40
+        for some in (some for batch in batches for some in _slices(batch, 1)):
+            parts = list(pieces.cut(written(some.column("text")[0].as_py()), chunk_characters))
+            columns = [some.column("doc_id").to_pylist() * len(parts), [row] * len(parts), list(range(len(parts))), parts]
+            yield _rows(columns, [*names[:3], "text"], [*kinds[:3], pa.string()])
+            row += 1
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model)
-        for batch in batches:
-            for row in (row for some in _slices(batch, 1) for row in some.to_pylist()):
-                text = (row["text"] + row["ahead"][: row["last"]])[row["first"] :]
-                ids, score = pieces.encode(text)
-                plain = text.replace(GAP, " ")[row["chunk"] == 0 :].encode("utf-8")
-                yield _rows([[row["doc_id"]], [row["chunk"]], [ids], [score], [zlib.crc32(plain)]], names, kinds)
+        for some in (some for batch in batches for some in _slices(batch, 1)):
+            text, first = some.column("text")[0].as_py(), some.column("chunk")[0].as_py() == 0
+            [(ids, score)] = pieces.encode([text])
+            plain = text.replace(GAP, " ")[first:].encode("utf-8")
+            yield _rows([*some.columns[:3], [ids], [score], [zlib.crc32(plain)]], names, kinds)
 
     texts = docs.select("doc_id", "text")
-    giant = F.coalesce(F.length("text") >= chunk_characters, F.lit(False)) & F.col("doc_id").isNotNull()
+    giant = F.coalesce(F.length("text") >= chunk_characters, F.lit(False))
     short = texts.filter(~giant).withColumn("crc", F.crc32(F.coalesce("text", F.lit("")))).mapInArrow(whole, ENCODED)
-    parts = texts.filter(giant).dropDuplicates(["doc_id"]).mapInArrow(cut, "doc_id long, chunk long, text string, ahead string")
-    parts = materialize(parts.repartition("doc_id", "chunk"), "text-chunks")
-    states = parts.mapInArrow(weigh, "doc_id long, chunk long, scores array<double>").groupBy("doc_id")
-    states = states.applyInArrow(join_up, "doc_id long, chunk long, first long, last long")
-    return short.unionByName(parts.join(states, ["doc_id", "chunk"]).mapInArrow(finish, ENCODED))
+    parts = texts.filter(giant).mapInArrow(cut, "doc_id long, row long, chunk long, text string")
+    # Stored, so that a repeated task cannot number the rows anew.
+    parts = materialize(parts.repartition("row", "chunk"), "text-chunks")
+    return short.unionByName(parts.mapInArrow(finish, ENCODED))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes | None = None) -> DataFrame:
@@ -245,4 +161,4 @@ def decode_pieces(encoded: DataFrame, model: bytes | None = None) -> DataFrame:
 def piece_report(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of every document of ``root``, and whether decoding them restores the text."""
     decoded = decode_pieces(encode_pieces(spark.read.parquet(f"{root}/documents.parquet")))
-    return decoded.select("doc_id", "chunk", "ids", "score", (F.crc32("text") == F.col("text_crc32")).alias("restored"))
+    return decoded.select("doc_id", "row", "chunk", "ids", "score", (F.crc32("text") == F.col("text_crc32")).alias("restored"))
