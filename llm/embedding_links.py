@@ -91,14 +91,18 @@ def _clustered(classes: DataFrame, least: float) -> DataFrame:
     clusterings = F.explode(F.sequence(F.lit(1), F.lit(CLUSTERINGS)))
     placed = classes.select("leader", "copies", "unit", "space", clusterings.alias("n"))
     placed = materialize(placed.select("leader", "copies", "unit", F.concat_ws("#", "n", "space").alias("shard")), "vector-shards")
+    attempt = 0
     while True:
         large = placed.groupBy("shard").agg(F.count("*").alias("rows")).filter(f"rows > {SHARD_ROWS} and not endswith(shard, '!')")
         large = materialize(large, "large-shards")
         if not large.limit(1).count():
             return placed
-        drawn = placed.join(large, "shard").filter(f"pmod(xxhash64(leader, shard), rows) < {CENTRES}")
-        centres = drawn.groupBy("shard").agg(F.sort_array(F.collect_list(F.col("unit").cast("array<float>"))).alias("centres"))
-        placed = placed.join(centres, "shard", "left").mapInArrow(assign, placed.schema)
+        # More are drawn than needed; a shard that still gets too few has another draw in the next round.
+        attempt += 1
+        drawn = placed.join(large, "shard").withColumn("draw", F.xxhash64("leader", "shard", F.lit(attempt)))
+        drawn = drawn.filter(f"pmod(draw, rows) < {4 * CENTRES}").select("shard", F.struct("draw", F.col("unit").cast("array<float>").alias("unit")).alias("c"))
+        centres = drawn.groupBy("shard").agg(F.slice(F.sort_array(F.collect_list("c")), 1, CENTRES).getField("unit").alias("centres"))
+        placed = placed.join(centres.filter(F.size("centres") == CENTRES), "shard", "left").mapInArrow(assign, placed.schema)
         placed = materialize(placed, "vector-shards")
 
 

@@ -1,6 +1,9 @@
 import numpy as np
 
-from llm.embedding_links import audited_recall, embedding_links
+from pyspark.sql import functions as F
+
+from llm import embedding_links as links_module
+from llm.embedding_links import audited_recall, distinct_vectors, embedding_links
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -51,3 +54,12 @@ def test_odd_rows(spark):
     linked = {(1, 2, 1, True), (9, 2, 1, False), (10, 2, 1, False)}
     assert found == linked | {(i, 0, i, True) for i in (2, 3, 4, 5, 6, 7, 8)}
     assert embedding_links(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_shards_that_draw_too_few_centres_draw_again(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(links_module, "SHARD_ROWS", 20)
+    rows = [(i, rng.normal(size=8).tolist(), 0, "x") for i in range(1500)]
+    monkeypatch.setattr(links_module, "CENTRES", 2)
+    placed = links_module._clustered(distinct_vectors(spark.createDataFrame(rows, SCHEMA)).cache(), 0.93)
+    assert placed.filter("not endswith(shard, '!')").groupBy("shard").count().agg(F.max("count")).first()[0] <= 20
