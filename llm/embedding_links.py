@@ -1,8 +1,10 @@
 """Near-duplicate embeddings within a label, found with a pruned neighbour graph.
 
 * Shards: each label's vectors are clustered around sampled centres, again and
-  again until a shard is small, in three independent ways, so that neighbours
-  parted by one clustering meet in another.
+  again until a shard is small, in independent ways, so that neighbours parted
+  by one clustering meet in another.  The more often a label must be split, the
+  more neighbours are parted, so clusterings are added until enough made-up
+  neighbours at the least cosine share a shard.
 * Graph: every shard links its vectors to their nearest ones and prunes links
   that a nearer neighbour already covers.  A vector's lists from its shards are
   united.
@@ -17,6 +19,7 @@ parts is dealt out in blocks, each pair of blocks to a task of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +31,9 @@ from tiered.operators.graph import connected_components
 from tiered.session import materialize
 
 MIN_COSINE = 0.93
-CLUSTERINGS = 3
+#: Clusterings to begin with, and the share of pairs at the least cosine that must meet in one of them.
+CLUSTERINGS, MEETING = 3, 0.95
+PROBES = 1024
 SHARD_ROWS = 1024
 CENTRES = 8
 NEAREST, DEGREE, ALPHA = 64, 24, 1.2
@@ -69,37 +74,75 @@ def _apart(centres: np.ndarray, least: float) -> np.ndarray:
     return centres[kept]
 
 
+def _probes(classes: DataFrame, least: float) -> DataFrame:
+    """Some rows of ``classes``, without copies and turned in a random direction until their cosine with the original is ``least``."""
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = []
+            for leader, unit in zip(batch.column("leader").to_pylist(), batch.column("unit").to_pylist()):
+                unit = np.array(unit)
+                aside = np.random.default_rng(leader & 0xFFFFFFFF).normal(size=len(unit))
+                aside -= (aside @ unit) * unit
+                turned.append(least * unit + math.sqrt(1 - least**2) * aside / np.linalg.norm(aside) if len(unit) > 1 else unit)
+            columns = [batch.column("leader"), pa.array([0] * len(turned), pa.int64()), batch.column("space"), pa.array(turned, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["leader", "copies", "space", "unit"])
+
+    drawn = classes.orderBy(F.xxhash64("leader"), "leader").limit(PROBES)
+    return drawn.select("leader", "copies", "space", "unit").mapInArrow(turn, "leader long, copies long, space string, unit array<double>")
+
+
 def _clustered(classes: DataFrame, least: float) -> DataFrame:
-    """``leader, copies, unit`` once for each clustering, with the ``shard`` it is in there."""
+    """``leader, copies, unit`` once for each clustering, with the ``shard`` it is in there; small spaces are one shard."""
+    sizes = classes.groupBy("space").agg(F.count("*").alias("rows"))
+    large = materialize(sizes.filter(f"rows > {SHARD_ROWS}").select("space"), "large-spaces")
+    placed = classes.join(large, "space", "left_anti").select("leader", "copies", "unit", F.concat_ws("#", F.lit(1), "space").alias("shard"))
+    split = classes.join(large, "space")
+    probes = materialize(_probes(split, least), "probes")
+    wanted = probes.count()
+    if not wanted:
+        return placed
+    split, met, done, clusterings = split.unionByName(probes), None, 0, CLUSTERINGS
+    while True:
+        found = _split(split, least, range(done + 1, clusterings + 1))
+        placed = placed.unionByName(found.filter("copies > 0"))
+        own = found.filter("copies = 0").select("leader", "shard").join(found.filter("copies > 0"), ["leader", "shard"]).select("leader")
+        met = materialize((own if met is None else own.union(met)).distinct(), "met-probes")
+        share, done = met.count() / wanted, clusterings
+        if share >= MEETING:
+            return placed
+        parted = (1 - share) ** (1 / done)  # by one clustering
+        clusterings = min(2 * done, max(done + 1, math.ceil(math.log(1 - MEETING) / math.log(parted)) if parted < 1 else 2 * done))
+
+
+def _split(rows: DataFrame, least: float, numbers: range) -> DataFrame:
+    """``rows`` in the shards of the clusterings ``numbers``.  Rows without copies are no centres."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards, names, units = batch.column("shard").to_pylist(), [], batch.column("unit")
-            centres = batch.column("centres")
-            known: dict[str, np.ndarray] = {}
-            for i, shard in enumerate(shards):
-                if centres[i].is_valid:
-                    if shard not in known:
-                        known[shard] = _apart(np.array(centres[i].as_py()), least)
-                    near = int((known[shard] @ np.array(units[i].as_py())).argmax())
-                    shard = f"{shard}/{near}" if len(known[shard]) > 1 else f"{shard}!"
-                names.append(shard)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("leader"), batch.column("copies"), units, pa.array(names, pa.string())], ["leader", "copies", "unit", "shard"]
-            )
-
-    clusterings = F.explode(F.sequence(F.lit(1), F.lit(CLUSTERINGS)))
-    placed = classes.select("leader", "copies", "unit", "space", clusterings.alias("n"))
+            names, centres = np.array(batch.column("shard").to_pylist(), dtype=object), batch.column("centres")
+            open_rows = np.flatnonzero(centres.is_valid().to_numpy(zero_copy_only=False))
+            by_shard: dict[str, list[int]] = {}
+            for i in open_rows.tolist():
+                by_shard.setdefault(names[i], []).append(i)
+            for shard, own in by_shard.items():
+                known = _apart(np.array(centres[own[0]].as_py()), least)
+                near = (_matrix(batch.column("unit").take(pa.array(own))) @ known.T).argmax(axis=1)
+                names[own] = [f"{shard}/{n}" for n in near.tolist()] if len(known) > 1 else f"{shard}!"
+            columns = [batch.column("leader"), batch.column("copies"), batch.column("unit"), pa.array(names.tolist(), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["leader", "copies", "unit", "shard"])
+
+    placed = rows.select("leader", "copies", "unit", "space", F.explode(F.array(*map(F.lit, numbers))).alias("n"))
     placed = materialize(placed.select("leader", "copies", "unit", F.concat_ws("#", "n", "space").alias("shard")), "vector-shards")
     attempt = 0
     while True:
-        large = placed.groupBy("shard").agg(F.count("*").alias("rows")).filter(f"rows > {SHARD_ROWS} and not endswith(shard, '!')")
-        large = materialize(large, "large-shards")
+        large = placed.filter("copies > 0 and not endswith(shard, '!')").groupBy("shard").agg(F.count("*").alias("rows"))
+        large = materialize(large.filter(f"rows > {SHARD_ROWS}"), "large-shards")
         if not large.limit(1).count():
             return placed
         # More are drawn than needed; a shard that still gets too few has another draw in the next round.
         attempt += 1
-        drawn = placed.join(large, "shard").withColumn("draw", F.xxhash64("leader", "shard", F.lit(attempt)))
+        drawn = placed.filter("copies > 0").join(large, "shard").withColumn("draw", F.xxhash64("leader", "shard", F.lit(attempt)))
         drawn = drawn.filter(f"pmod(draw, rows) < {4 * CENTRES}").select("shard", F.struct("draw", F.col("unit").cast("array<float>").alias("unit")).alias("c"))
         centres = drawn.groupBy("shard").agg(F.slice(F.sort_array(F.collect_list("c")), 1, CENTRES).getField("unit").alias("centres"))
         placed = placed.join(centres.filter(F.size("centres") == CENTRES), "shard", "left").mapInArrow(assign, placed.schema)

@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
 from llm import embedding_links as links_module
-from llm.embedding_links import audited_recall, distinct_vectors, embedding_links
+from llm.embedding_links import MEETING, audited_recall, distinct_vectors, embedding_links
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -56,6 +57,21 @@ def test_odd_rows(spark):
     assert embedding_links(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_neighbours_meet_in_a_label_of_many_vectors(spark):
+    rng = np.random.default_rng(3)
+    pairs, size = 50_000, 64
+    first = rng.normal(size=(pairs, size))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    aside = rng.normal(size=(pairs, size))
+    aside -= (aside * first).sum(axis=1)[:, None] * first
+    second = 0.935 * first + (1 - 0.935**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    table = pa.table({"vec_id": np.arange(2 * pairs), "embedding": pa.array(list(np.concatenate([first, second]).astype(np.float32)))})
+    classes = distinct_vectors(spark.createDataFrame(table).withColumn("label", F.lit(0)).repartition(8)).cache()
+    placed = links_module._clustered(classes, 0.93).select((F.col("leader") % pairs).alias("pair"), "shard")
+    met = placed.groupBy("pair", "shard").count().filter("count = 2").select("pair").distinct().count()
+    assert met >= (MEETING - 0.02) * pairs
+
+
 def test_shards_that_draw_too_few_centres_draw_again(spark, monkeypatch):
     rng = np.random.default_rng(4)
     monkeypatch.setattr(links_module, "SHARD_ROWS", 20)
