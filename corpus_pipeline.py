@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from llm.exact_copies import drop_exact_copies
 from llm.language import drop_unknown_languages
 from llm.near_copies import drop_near_copies
+from llm.own_ids import with_own_ids
 from llm.packing import pack_documents
 from llm.repeated_passages import STAGE_WINDOW_WORDS, cut_repeats
 from tiered.session import materialize
@@ -35,10 +36,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; a document of which nothing is left goes."""
-    cut = cut_repeats(docs, STAGE_WINDOW_WORDS).filter("n_removed = 0 or n_removed < n_words")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return cut.select(docs.columns)
+
+    def cut(docs: DataFrame) -> DataFrame:
+        left = cut_repeats(docs, STAGE_WINDOW_WORDS).filter("n_removed = 0 or n_removed < n_words")
+        if "n_chars" in docs.columns:
+            left = left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
+        return left.select(docs.columns)
+
+    return with_own_ids(docs, cut)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.own_ids import with_own_ids
 from tiered.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -70,9 +71,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text equals that of a row with a smaller id; rows without an id stay."""
-    dropped = exact_copies(docs).filter("not kept and keep_id is not null").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, one with the smallest id; rows without an id stay."""
+
+    def drop(docs: DataFrame) -> DataFrame:
+        dropped = exact_copies(docs).filter("not kept and keep_id is not null").select("doc_id")
+        return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+    return with_own_ids(docs, drop)
 
 
 def exact_copy_report(spark: SparkSession, root: str) -> DataFrame:

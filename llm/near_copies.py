@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.own_ids import with_own_ids
 from llm.words import Words, chunks, grams, mixed
 from tiered.operators.graph import connected_components
 from tiered.session import materialize
@@ -195,8 +196,12 @@ def near_copies(docs: DataFrame, size: int = QUERY_WORDS, percent: int = QUERY_P
 
 def drop_near_copies(docs: DataFrame, size: int = STAGE_WORDS, percent: int = STAGE_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id; rows without an id stay."""
-    dropped = near_copies(docs, size, percent).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+    def drop(docs: DataFrame) -> DataFrame:
+        dropped = near_copies(docs, size, percent).filter("doc_id <> component_id").select("doc_id")
+        return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+
+    return with_own_ids(docs, drop)
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:
