@@ -36,9 +36,9 @@ class Encoder:
     def __init__(self, ranks: bytes) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        self._width = np.zeros(max(table.values()) + 1, dtype=np.int64)
+        self.widths = np.zeros(max(table.values()) + 1, dtype=np.int64)
         for token, rank in table.items():
-            self._width[rank] = len(token)
+            self.widths[rank] = len(token)
 
     def _parts(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         rows, data = text_buffers(texts)
@@ -54,7 +54,7 @@ class Encoder:
         )
         return np.searchsorted(cuts, rows), parts.dictionary_encode()
 
-    def _distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all distinct parts in a row, and where each part's ids begin and how many they are."""
         if not len(parts):
             return np.zeros(0, dtype=np.int32), np.zeros((2, 0), dtype=np.int64)
@@ -64,7 +64,7 @@ class Encoder:
         regular = SPACE[data[offsets[:-1]]] & VISIBLE[data[offsets[1:] - 1]]  # these may be encoded side by side
         together = data[: offsets[-1]][np.repeat(regular, np.diff(offsets))].tobytes().decode("utf-8")
         ids = np.array(self._bpe.encode_ordinary(together), dtype=np.int32)
-        ends = np.searchsorted(np.cumsum(self._width[ids]), np.cumsum(np.diff(offsets)[regular]), side="left") + 1
+        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(np.diff(offsets)[regular]), side="left") + 1
         alone = [self._bpe.encode_ordinary(v.decode("utf-8")) for v in parts.filter(pa.array(~regular)).to_pylist()]
         begins, counts = np.zeros((2, len(parts)), dtype=np.int64)
         counts[regular] = np.diff(ends, prepend=0)
@@ -76,7 +76,7 @@ class Encoder:
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """How many tokens each text has."""
         rows, parts = self._parts(texts)
-        _, (_, counts) = self._distinct(parts.dictionary)
+        _, (_, counts) = self.distinct(parts.dictionary)
         codes = parts.indices.to_numpy(zero_copy_only=False)
         total = np.concatenate([[0], np.cumsum(counts[codes])]) if len(codes) else np.zeros(1, dtype=np.int64)
         return np.diff(total[rows])
@@ -84,7 +84,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the bounds of each text's ids: text i has ``ids[bounds[i]:bounds[i + 1]]``."""
         rows, parts = self._parts(texts)
-        ids, (begins, counts) = self._distinct(parts.dictionary)
+        ids, (begins, counts) = self.distinct(parts.dictionary)
         codes = parts.indices.to_numpy(zero_copy_only=False)
         if not len(codes):
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
