@@ -57,7 +57,7 @@ class Sparse:
         firsts = np.flatnonzero(new)
         cells, values = cells[firsts], np.add.reduceat(values, firsts) if len(firsts) else values
         rows = cells // width
-        return cls(np.searchsorted(rows, np.arange(n_rows + 1)), cells - rows * width, values)
+        return cls(np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=n_rows))]), cells - rows * width, values)
 
     def rows(self) -> np.ndarray:
         """The row of each entry."""
