@@ -14,8 +14,10 @@ from tiered.functions.measures import device_label
 from tiered.functions.text import normal_form
 from tiered.functions.time import utc_date
 from tiered.operators.joins import next_event_after
+from tiered.operators.spelling import close_pairs
 from tiered.plans.engagement import _DEVICE_SQL
 from tiered.plans.shared import one_row_per
+from tiered.session import materialize
 from tiered.sources.parquet import read_table
 
 
@@ -48,6 +50,22 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def search_term_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """For each term that never found anything, the closest term that did, at most two edits away.
+
+    Ties go to the term with more searches, then to the first by code point.
+    Each distinct query text is normalised once.
+    """
+    counted = distinct_searches(spark, root, F.col("results_count").isNotNull())
+    typed = counted.groupBy("query_text").agg(F.count(F.lit(1)).alias("searches"), F.bool_or(F.col("results_count") > 0).alias("known"))
+    terms = with_terms(typed).groupBy("term").agg(F.sum("searches").alias("searches"), F.bool_or("known").alias("known"))
+    terms = materialize(terms, "search-terms")
+    known = terms.filter("known").select(F.col("term").alias("suggestion"), F.col("searches").alias("found"))
+    pairs = close_pairs(terms.filter("not known").drop("known"), known, "term", "suggestion")
+    best = F.min(F.struct("distance", -F.col("found"), "suggestion")).alias("best")
+    return pairs.groupBy("term", "searches").agg(best).select("term", "searches", "best.suggestion", "best.distance")
+
+
 def search_click_through(spark: SparkSession, root: str) -> DataFrame:
     """Per device label: searches, searches with an opened result, click rate and zero-result rate."""
     per_device = distinct_searches(spark, root).groupBy(device_label().alias("device")).agg(
