@@ -43,6 +43,7 @@ REPORTS = {
     "title_rating_summary": (catalog.title_rating_summary, catalog.TITLE_RATING_SUMMARY_SQL),
     "helpful_reviews_top": (catalog.helpful_reviews_top, catalog.HELPFUL_REVIEWS_TOP_SQL),
     "daily_active_users": (engagement.daily_active_users, engagement.DAILY_ACTIVE_USERS_SQL),
+    "peak_concurrent_plays": (engagement.peak_concurrent_plays, engagement.PEAK_CONCURRENT_PLAYS_SQL),
     "user_engagement_daily": (engagement.user_engagement_daily, engagement.USER_ENGAGEMENT_DAILY_SQL),
     "title_watch_stats": (engagement.title_watch_stats, engagement.TITLE_WATCH_STATS_SQL),
     "device_watch_share": (engagement.device_watch_share, engagement.DEVICE_WATCH_SHARE_SQL),
@@ -61,6 +62,11 @@ REPORTS = {
         recommendations.recommendation_watch_attribution,
         recommendations.RECOMMENDATION_WATCH_ATTRIBUTION_SQL,
     ),
+    "recommendation_holdout_lift": (
+        recommendations.recommendation_holdout_lift,
+        recommendations.RECOMMENDATION_HOLDOUT_LIFT_SQL,
+    ),
+    "feed_volume_alerts": (quality.feed_volume_alerts, quality.FEED_VOLUME_ALERTS_SQL),
     "recommendation_coverage": (recommendations.recommendation_coverage, recommendations.RECOMMENDATION_COVERAGE_SQL),
     "co_watched_title_pairs": (graphs.co_watched_title_pairs, graphs.CO_WATCHED_TITLE_PAIRS_SQL),
     "co_watch_components": (graphs.co_watch_components, graphs.CO_WATCH_COMPONENTS_SQL),
@@ -75,7 +81,8 @@ def test_report_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["user_sessions", "users_latest_profile", "title_watch_stats", "validate_quarantine",
                                   "orphan_key_report", "watch_minutes_percentiles", "search_to_watch_conversion",
-                                  "helpful_reviews_top", "user_activity_summary", "null_rate_profile"])
+                                  "helpful_reviews_top", "user_activity_summary", "null_rate_profile",
+                                  "peak_concurrent_plays", "user_favorite_genre", "recommendation_holdout_lift", "feed_volume_alerts"])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = REPORTS[name]
     assert bag(job(spark, odd_dir).collect()) == bag(duck(odd_dir, sql))

@@ -25,6 +25,11 @@ def valid_minutes(c="watch_minutes") -> Column:
     return F.when(is_valid_minutes(c), _col(c))
 
 
+def exact_minutes(c="watch_minutes") -> Column:
+    """The valid minutes as a decimal, whose sums don't depend on the order of the rows."""
+    return valid_minutes(c).cast("decimal(18,6)")
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

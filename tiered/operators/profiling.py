@@ -139,7 +139,7 @@ def null_rate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("__rows").alias("rows"),
                 F.col(f"n{i}").alias("nulls"),
                 F.col(f"x{i}").alias("nans"),
-                (F.col(f"n{i}") / F.col("__rows")).alias("null_share"),
+                F.try_divide(F.col(f"n{i}"), F.col("__rows")).alias("null_share"),
             )
             for i, field in enumerate(df.schema.fields)
         ]

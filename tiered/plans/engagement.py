@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiered.functions.measures import device_label, is_valid_minutes, valid_minutes
-from tiered.functions.time import utc_date, utc_hour
+from tiered.functions.time import MICROS_PER_DAY, utc_date, utc_hour
 from tiered.operators.quantiles import exact_percentiles
 from tiered.operators.sessions import sessionize
 from tiered.plans.shared import distinct_plays
@@ -49,7 +49,11 @@ FROM watch_history WHERE user_id IS NOT NULL GROUP BY 1
 
 def user_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per viewer and day: plays, valid minutes and distinct titles."""
-    plays = _plays(spark, root, F.col("user_id").isNotNull())
+    return engagement_per_day(_plays(spark, root, F.col("user_id").isNotNull()))
+
+
+def engagement_per_day(plays: DataFrame) -> DataFrame:
+    """Plays, valid minutes and distinct titles per viewer and day, for distinct plays of known viewers."""
     return plays.groupBy("user_id", utc_date("started_at").alias("event_date")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.coalesce(F.sum(valid_minutes()), F.lit(0.0)).alias("minutes"),
@@ -120,6 +124,48 @@ FROM e GROUP BY 1
 """
 
 
+def peak_concurrent_plays(spark: SparkSession, root: str, slot_minutes: int = 10) -> DataFrame:
+    """The most plays running at one moment of each UTC day, and the first moment at which that many run.
+
+    Plays with more than 0 and at most 1,440 minutes count, from their start up
+    to, but not at, their end.  Each start adds one and each end takes one away.
+    Running sums are built within time slots, to which the sum of all earlier
+    slots is added, so no task orders a whole day.
+    """
+    minutes = F.col("watch_minutes")
+    usable = _plays(spark, root, minutes.isNotNull() & ~F.isnan(minutes) & (minutes > 0) & (minutes <= 1440))
+    start = F.unix_micros("started_at")
+    ends = usable.select(start.alias("start"), (start + F.round(minutes * 60_000_000).cast("bigint")).alias("end"))
+    # Each day that a play touches also gets a change of nothing at midnight, where its count begins.
+    midnights = "start - pmod(start, {0}) AS at, 0 AS change", "end - pmod(end, {0}) AS at, 0 AS change"
+    parts = ["start AS at, 1 AS change", "end AS at, -1 AS change", *(m.format(MICROS_PER_DAY) for m in midnights)]
+    changes = ends.select(F.expr("inline(array(" + ", ".join(f"struct({part})" for part in parts) + "))"))
+    slot = F.floor(F.col("at") / F.lit(slot_minutes * 60_000_000)).alias("slot")
+    changes = changes.groupBy(slot, "at").agg(F.sum("change").alias("change"))
+
+    # One row per slot: their running sum is small enough for one task.
+    totals = changes.groupBy("slot").agg(F.sum("change").alias("total"))
+    earlier = F.sum("total").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select("slot", F.coalesce(earlier, F.lit(0)).alias("carried"))
+    within = F.sum("change").over(Window.partitionBy("slot").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = changes.withColumn("within", within).join(totals, "slot").withColumn("plays", F.col("within") + F.col("carried"))
+    peak = F.max(F.struct("plays", -F.col("at"))).alias("peak")
+    days = running.groupBy(utc_date(F.timestamp_micros("at")).alias("play_date")).agg(peak).filter("peak.plays > 0")
+    return days.select("play_date", F.col("peak.plays").alias("peak_plays"), F.timestamp_micros(-F.col("peak.col2")).alias("peak_at"))
+
+
+PEAK_CONCURRENT_PLAYS_SQL = f"""
+WITH e AS ({_EVENTS_SQL}),
+p AS (SELECT epoch_us(started_at) AS a, epoch_us(started_at) + CAST(round(watch_minutes * 60000000) AS BIGINT) AS b
+      FROM e WHERE watch_minutes > 0 AND watch_minutes <= 1440 AND NOT isnan(watch_minutes)),
+c AS (SELECT a AS t, 1 AS d FROM p UNION ALL SELECT b, -1 FROM p
+      UNION ALL SELECT a // 86400000000 * 86400000000, 0 FROM p UNION ALL SELECT b // 86400000000 * 86400000000, 0 FROM p),
+r AS (SELECT t, sum(sum(d)) OVER (ORDER BY t) AS n FROM c GROUP BY t)
+SELECT CAST(make_timestamp(t) AS DATE) AS play_date, CAST(n AS BIGINT) AS peak_plays, make_timestamp(t) AS peak_at
+FROM r WHERE n > 0 QUALIFY row_number() OVER (PARTITION BY t // 86400000000 ORDER BY n DESC, t) = 1
+"""
+
+
 def first_watch_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Each viewer's first play by ``started_at``, ties to the smallest ``watch_id``.
 

@@ -7,10 +7,12 @@ named after the tables, and the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiered.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
+from tiered.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from tiered.operators import cleaning, profiling
 from tiered.plans.bronze import run_concurrently
 from tiered.plans.tables import DOMAIN_TABLES, load
@@ -340,3 +342,42 @@ r AS (
   LEFT JOIN m ON w.movie_id = m.movie_id)
 SELECT watch_id, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+#: The time by which each activity feed's rows are dated.
+FEED_TIMES = {"watch_history": "ingested_at", "reviews": "created_at", "recommendation_logs": "served_at", "search_logs": "searched_at"}
+
+
+def feed_volume_alerts(
+    spark: SparkSession, root: str, first: str = "2026-01-29", last: str = "2026-06-30", trailing_days: int = 28
+) -> DataFrame:
+    """Each feed's rows per UTC day against the mean of the ``trailing_days`` days before.
+
+    Fewer than half as many are 'low', more than twice as many 'high', else 'none'.
+    Days without rows count as 0, and repeated rows all count.
+    """
+    begin = F.date_sub(F.lit(first).cast("date"), trailing_days)
+    days = F.explode(F.sequence(begin, F.lit(last).cast("date"))).alias("feed_date")
+    feeds = []
+    for name, time in FEED_TIMES.items():
+        landed = read_table(spark, root, name).groupBy(utc_date(time).alias("feed_date")).agg(F.count(F.lit(1)).alias("landed"))
+        calendar = spark.range(1).select(F.lit(name).alias("table_name"), days)
+        feeds.append(calendar.join(landed, "feed_date", "left"))
+    # A row for each feed and day: a feed's days fit into one task.
+    before = Window.partitionBy("table_name").orderBy("feed_date").rowsBetween(-trailing_days, -1)
+    volumes = reduce(DataFrame.unionByName, feeds).withColumn("landed_rows", F.coalesce("landed", F.lit(0)))
+    volumes = volumes.withColumn("expected_rows", F.avg("landed_rows").over(before)).filter(F.col("feed_date") >= F.lit(first).cast("date"))
+    alert = F.when(2 * F.col("landed_rows") < F.col("expected_rows"), "low").when(F.col("landed_rows") > 2 * F.col("expected_rows"), "high")
+    return volumes.select("table_name", "feed_date", "landed_rows", "expected_rows", alert.otherwise("none").alias("alert"))
+
+
+_FEED_ROWS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS t, CAST(timezone('UTC', {time}) AS DATE) AS d, count(*) AS n FROM {name} GROUP BY 2" for name, time in FEED_TIMES.items()
+)
+FEED_VOLUME_ALERTS_SQL = f"""
+WITH f AS ({_FEED_ROWS_SQL}),
+c AS (SELECT t, CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS d FROM (SELECT DISTINCT t FROM f)),
+v AS (SELECT c.t, c.d, coalesce(n, 0) AS n FROM c LEFT JOIN f ON f.t = c.t AND f.d = c.d),
+e AS (SELECT *, avg(n) OVER (PARTITION BY t ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS x FROM v)
+SELECT t, d, n, x, CASE WHEN 2 * n < x THEN 'low' WHEN n > 2 * x THEN 'high' ELSE 'none' END FROM e WHERE d >= DATE '2026-01-29'
+"""

@@ -72,7 +72,7 @@ def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("__in").isNull()).alias("unknown_titles"),
     )
     return per_algorithm.select(
-        "algorithm", "titles_shown", (F.col("titles_shown") / F.lit(catalog_size)).alias("catalog_share"), "unknown_titles"
+        "algorithm", "titles_shown", F.try_divide("titles_shown", F.lit(catalog_size)).alias("catalog_share"), "unknown_titles"
     )
 
 
@@ -84,3 +84,42 @@ SELECT s.algorithm, count(cat.movie_id) AS titles_shown,
        count(*) FILTER (WHERE cat.movie_id IS NULL) AS unknown_titles
 FROM s LEFT JOIN cat ON s.movie_id = cat.movie_id GROUP BY 1
 """
+
+
+CONTROL = "holdout_random"
+
+
+def recommendation_holdout_lift(spark: SparkSession, root: str, control: str = CONTROL) -> DataFrame:
+    """Clicks per slate of each algorithm against those of the random control, with a 95 % interval.
+
+    A slate is one request's impressions of one algorithm.  The standard error is
+    that of a difference of two means with unequal variances; it needs two slates
+    on either side.
+    """
+    shown = distinct_impressions(read_table(spark, root, "recommendation_logs").filter(F.col("clicked").isNotNull()))
+    slates = shown.groupBy("request_id", "algorithm").agg(F.count_if("clicked").alias("clicks"))
+    stats = slates.groupBy("algorithm").agg(
+        F.count(F.lit(1)).alias("slates"), F.avg("clicks").alias("clicks_per_slate"), F.var_samp("clicks").alias("variance")
+    )
+    is_control = F.coalesce(F.col("algorithm") == control, F.lit(False))
+    base = stats.filter(is_control).agg(  # one row, also without a control
+        F.max("clicks_per_slate").alias("base"), F.max(F.col("variance") / F.col("slates")).alias("base_error")
+    )
+    compared = stats.filter(~is_control).crossJoin(base)
+    lift, error = F.col("clicks_per_slate") - F.col("base"), F.sqrt(F.col("variance") / F.col("slates") + F.col("base_error"))
+    compared = compared.withColumn("lift", lift).withColumn("std_error", error)
+    margin = 1.96 * F.col("std_error")
+    return compared.select(
+        "algorithm", "slates", "clicks_per_slate", "lift", "std_error",
+        (F.col("lift") - margin).alias("lift_low"), (F.col("lift") + margin).alias("lift_high"),
+    )
+
+
+RECOMMENDATION_HOLDOUT_LIFT_SQL = """
+WITH i AS (SELECT DISTINCT request_id, position, algorithm, clicked FROM recommendation_logs WHERE clicked IS NOT NULL),
+s AS (SELECT request_id, algorithm, count(*) FILTER (WHERE clicked) AS clicks FROM i GROUP BY 1, 2),
+a AS (SELECT algorithm, count(*) AS n, avg(clicks) AS m, var_samp(clicks) AS v FROM s GROUP BY 1),
+c AS (SELECT max(m) AS m0, max(v / n) AS e0 FROM a WHERE algorithm = 'holdout_random')
+SELECT algorithm, n, m, m - m0, sqrt(v / n + e0), m - m0 - 1.96 * sqrt(v / n + e0), m - m0 + 1.96 * sqrt(v / n + e0)
+FROM a, c WHERE algorithm IS DISTINCT FROM 'holdout_random'
+"""
