@@ -63,6 +63,26 @@ def test_dedup_and_hourly_counts_survive_a_restart(spark, tmp_folder):
     ]
 
 
+def test_a_file_landing_days_late_adds_its_new_events_once(spark, tmp_folder):
+    schema, landing, day = spark.createDataFrame([], EVENT_SCHEMA).schema, os.path.join(tmp_folder, "landing"), 24 * 60
+
+    def run():
+        events.dedup_events(spark, landing, schema, f"{tmp_folder}/silver", f"{tmp_folder}/ck", max_files_per_trigger=1)
+        events.title_minutes_hourly(spark, f"{tmp_folder}/silver", schema, f"{tmp_folder}/hourly", f"{tmp_folder}/ck-hourly")
+        ids = sorted(r.watch_id for r in spark.read.parquet(f"{tmp_folder}/silver").collect())
+        return ids, sum(r.plays for r in events.title_minutes_current(spark, f"{tmp_folder}/hourly").collect())
+
+    land(spark, tmp_folder, "a", [_event(1, 7, 100, 0, 1.0, 5), _event(2, 7, 100, 9, 1.0, 9)], EVENT_SCHEMA, 1)
+    land(spark, tmp_folder, "b", [_event(3, 7, 100, 9 * day, 1.0, 9 * day)], EVENT_SCHEMA, 2)
+    assert run() == ([1, 2, 3], 3)
+    # Nine days behind the newest arrival: a copy, two new events, one of them twice, and a current event.
+    late = [_event(2, 7, 100, 9, 1.0, 9), _event(4, 8, 100, 3, 1.0, 7), _event(5, 8, 100, 4, 1.0, 9), _event(5, 8, 100, 4, 1.0, 9)]
+    land(spark, tmp_folder, "c", [*late, _event(6, 7, 100, 9 * day, 1.0, 9 * day + 1)], EVENT_SCHEMA, 3)
+    land(spark, tmp_folder, "d", late, EVENT_SCHEMA, 4)
+    assert run() == ([1, 2, 3, 4, 5, 6], 6)
+    assert run() == ([1, 2, 3, 4, 5, 6], 6)
+
+
 def test_stream_ingest_appends_each_file_once(spark, tmp_folder):
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
     rows = [_event(i, 1, 2, i, 1.0, i + 1) for i in range(6)]

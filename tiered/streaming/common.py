@@ -9,13 +9,18 @@ the log and keeps, per key, the row of the newest batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tiered.functions.time import utc_date
+from tiered.session import glob_paths, path_exists, rename
+
 
 def file_stream(
     spark: SparkSession,
@@ -56,6 +61,36 @@ def update_log(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def append_unseen(target: str, keys: Sequence[str], arrival: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends the rows of a micro-batch whose ``keys`` are not stored in ``target`` yet.
+
+    Copies of a row are identical and so share their ``arrival`` time.  A row is
+    therefore compared only with the stored rows of the same days and times,
+    however late its file lands, and nothing is dropped for lateness.  Rows go to
+    ``<target>/batch_id=<n>/arrival_date=<day>``.  A batch appears there as a
+    whole, and one that is replayed after a restart is not written again.
+    """
+    target = target.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, final = batch.sparkSession, f"{target}/batch_id={batch_id}"
+        if path_exists(spark, final):
+            return
+        rows = batch.dropDuplicates([*keys, arrival]).withColumn("arrival_date", utc_date(arrival))
+        if glob_paths(spark, f"{target}/batch_id=*"):
+            stored = spark.read.schema(rows.schema).parquet(target)
+            spans = rows.groupBy("arrival_date").agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).collect()  # one per day
+            same_time = [(F.col("arrival_date") == s.arrival_date) & F.col(arrival).between(s.first, s.last) for s in spans]
+            stored = stored.filter(reduce(Column.__or__, same_time, F.lit(False)))
+            rows = rows.join(stored.select(*keys, arrival), [*keys, arrival], "left_anti").select(rows.columns)
+        staged = f"{target}/_staged-{uuid.uuid4().hex}"
+        rows.write.partitionBy("arrival_date").parquet(staged)
+        if not rename(spark, staged, final):
+            raise RuntimeError(f"could not move {staged} to {final}")
+
+    return write
+
+
 def latest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
     """The current rows of an update log: per key, the row written by the newest batch."""
     log = spark.read.parquet(target)

@@ -17,7 +17,7 @@ from tiered.functions.measures import valid_minutes
 from tiered.functions.time import utc_date
 from tiered.operators.sessions import sessionize
 from tiered.session import glob_paths, materialize
-from tiered.streaming.common import file_stream, run_available_now, update_log
+from tiered.streaming.common import append_unseen, file_stream, run_available_now, update_log
 
 
 def ingest_events(
@@ -47,20 +47,12 @@ def dedup_events(
     checkpoint: str,
     key: str = "watch_id",
     arrival: str = "ingested_at",
-    delay: str = "1 hour",
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ):
-    """Keep the first delivery of each event id.
-
-    Copies of an event are identical, so they share their arrival time; keying
-    the deduplication on (id, arrival) under a watermark on the arrival time
-    lets Spark drop an id's state once arrivals have moved ``delay`` past it.
-    """
+    """Keep the first delivery of each event id, also of events whose file lands days late (see :func:`append_unseen`)."""
     stream = file_stream(spark, landing, schema, fmt, max_files_per_trigger)
-    unique = stream.withWatermark(arrival, delay).dropDuplicates([key, arrival])
-    writer = unique.writeStream.format("parquet").outputMode("append").option("path", silver)
-    return run_available_now(writer, checkpoint)
+    return run_available_now(stream.writeStream.foreachBatch(append_unseen(silver, [key], arrival)), checkpoint)
 
 
 def title_minutes_hourly(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str):

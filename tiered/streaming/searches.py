@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tiered.functions.text import normal_form
 from tiered.plans.accounts import compact_profiles, pending_merges, upsert_profiles
-from tiered.streaming.common import file_stream, latest_by_key, run_available_now, update_log
+from tiered.streaming.common import append_unseen, file_stream, latest_by_key, run_available_now, update_log
 
 
 def dedup_stream(
@@ -19,38 +19,32 @@ def dedup_stream(
     checkpoint: str,
     keys: list[str],
     time_col: str,
-    delay: str = "1 hour",
     max_files_per_trigger: int | None = None,
 ):
-    """Drop copies (identical rows sharing ``keys`` and ``time_col``) as they arrive, with bounded state."""
+    """Drop copies (identical rows sharing ``keys`` and ``time_col``) as they arrive, however late (see :func:`append_unseen`)."""
     stream = file_stream(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    unique = stream.withWatermark(time_col, delay).dropDuplicates([*keys, time_col])
-    writer = unique.writeStream.format("parquet").outputMode("append").option("path", silver)
-    return run_available_now(writer, checkpoint)
+    return run_available_now(stream.writeStream.foreachBatch(append_unseen(silver, keys, time_col)), checkpoint)
 
 
-def search_trending(
-    spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str, delay: str = "2 hours"
-):
+def search_trending(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str):
     """Searches per normalised term over one-hour windows sliding every fifteen minutes.
 
-    The stream arrives in search-time order, so a watermark of ``delay`` closes
-    old windows and bounds the state; each micro-batch writes the windows it
-    changed to the update log at ``target``.
+    Counts add up, so a micro-batch writes only its own to the update log at
+    ``target`` and the stream keeps no state; a late search counts in its windows
+    however late it arrives.  :func:`search_trending_current` adds the counts.
     """
-    searches = file_stream(spark, silver, schema)
-    terms = searches.withColumn("term", normal_form("query_text")).filter(F.col("term").isNotNull() & (F.col("term") != ""))
-    counts = (
-        terms.withWatermark("searched_at", delay)
-        .groupBy(F.window("searched_at", "1 hour", "15 minutes").alias("w"), "term")
-        .agg(F.count(F.lit(1)).alias("searches"))
-    )
-    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "searches")
-    return run_available_now(rows.writeStream.outputMode("update").foreachBatch(update_log(target)), checkpoint)
+    write = update_log(target)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        terms = batch.withColumn("term", normal_form("query_text")).filter(F.col("term").isNotNull() & (F.col("term") != ""))
+        counts = terms.groupBy(F.window("searched_at", "1 hour", "15 minutes").alias("w"), "term").agg(F.count(F.lit(1)).alias("searches"))
+        write(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "searches"), batch_id)
+
+    return run_available_now(file_stream(spark, silver, schema).writeStream.foreachBatch(add), checkpoint)
 
 
 def search_trending_current(spark: SparkSession, target: str) -> DataFrame:
-    return latest_by_key(spark, target, ["window_start", "term"])
+    return spark.read.parquet(target).groupBy("window_start", "window_end", "term").agg(F.sum("searches").alias("searches"))
 
 
 def recommendation_ctr(spark: SparkSession, silver: str, schema: StructType, target: str, checkpoint: str):
