@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiered.session import materialize
@@ -117,11 +117,27 @@ def _segments(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(cut, SEGMENTS)
 
 
+def _realigned(segments: DataFrame) -> DataFrame:
+    """The same turns in segments that begin at every ``SEGMENT_TURNS`` turns of a conversation, numbered from 0."""
+    size = F.size("roles")
+    before = F.sum(size).over(Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    placed = segments.withColumn("begin", F.coalesce(before, F.lit(0))).withColumn("end", F.col("begin") + size)
+    numbers = F.sequence(F.expr(f"begin div {SEGMENT_TURNS}"), F.expr(f"(end - 1) div {SEGMENT_TURNS}"))
+    pieces = placed.withColumn("number", F.explode(numbers))
+    first = F.greatest(F.col("number") * SEGMENT_TURNS - F.col("begin"), F.lit(0)).cast("int")
+    last = F.least((F.col("number") + 1) * SEGMENT_TURNS - F.col("begin"), size).cast("int")
+    own = [F.slice(c, first + 1, last - first).alias(c) for c in ("roles", "texts")]
+    gathered = pieces.select("conv_id", "number", F.struct("part", *own).alias("piece")).groupBy("conv_id", "number")
+    gathered = gathered.agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return gathered.select("conv_id", F.col("number").alias("part"), F.flatten("pieces.roles").alias("roles"), F.flatten("pieces.texts").alias("texts"))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """Render every conversation of ``turns`` (conv_id, turn, role, text) with its roles repaired.
 
     Returns conv_id, part, text, merged, relabelled, inserted and cost.  A
-    conversation's parts, in order, make up its text; most have one.  Rows equal
+    conversation has one row, with part 0, or one for every ``SEGMENT_TURNS`` turns,
+    whose texts in order make up its own.  Rows equal
     in all four columns are one turn; turns with equal numbers go by role and
     text, those without a number come last.  Case and padding of roles are
     ignored; a missing or unknown role may become any at a small cost.  A missing
@@ -130,8 +146,16 @@ def format_chats(turns: DataFrame) -> DataFrame:
     gives no rows.
     """
     segments = materialize(_segments(turns), "chat-segments")
-    long_ones = segments.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("parts")).filter("parts > 1")
-    several = segments.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi").select("conv_id", "part", "roles")
+
+    def repeated(table: DataFrame, name: str) -> tuple[DataFrame, Column]:
+        found = table.groupBy(F.col("conv_id").alias(name)).agg(F.count("*").alias("n")).filter("n > 1").select(name)
+        return found, F.col("conv_id").eqNullSafe(F.col(name))
+
+    # Tasks and batches may have cut short conversations too.
+    cut = repeated(segments, "cut_id")
+    whole = segments.join(*cut, "left_anti").withColumn("part", F.lit(0).cast("long"))
+    realigned = materialize(_realigned(segments.join(*cut, "left_semi")), "chat-parts")
+    several = realigned.join(*repeated(realigned, "long_id"), "left_semi").select("conv_id", "part", "roles")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,10 +178,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
             last.append(int(best[last[-1]]))
         last = last[::-1]
         closing = [False] * (len(steps) - 1) + [True]
-        return pa.table({"part": group.column("part"), "first": last[:-1], "last": last[1:], "closing": closing})
+        ids = {"id": group.column("conv_id"), "number": group.column("part")}
+        return pa.table({**ids, "first": last[:-1], "last": last[1:], "closing": closing})
 
     states = several.mapInArrow(weigh, "conv_id long, part long, costs array<double>").groupBy("conv_id")
-    states = states.applyInArrow(join_up, "part long, first long, last long, closing boolean")
+    states = states.applyInArrow(join_up, "id long, number long, first long, last long, closing boolean")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["text", "merged", "relabelled", "inserted", "cost"]
@@ -167,7 +192,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
             columns = [pa.array(c) for c in zip(*found)] if found else [pa.array([], k) for k in [pa.string()] + [pa.int64()] * 3 + [pa.float64()]]
             yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("part"), *columns], ["conv_id", "part", *names])
 
-    return segments.join(states, "part", "left").mapInArrow(write, RENDERED)
+    same = F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("part") == F.col("number"))
+    joined = realigned.join(states, same, "left").drop("id", "number")
+    return whole.unionByName(joined, allowMissingColumns=True).mapInArrow(write, RENDERED)
 
 
 def chat_report(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,27 @@ def test_a_long_conversation_is_joined_from_its_parts(spark):
     assert text.count("made-up") == n
 
 
+def test_rows_do_not_depend_on_partitions_or_batches(spark):
+    lengths = [1 + i % 9 for i in range(300)] + [SEGMENT_TURNS, SEGMENT_TURNS + 1, 2 * SEGMENT_TURNS + 7]
+    rows = [(i, k, ROLES[(i + k * k) % 3], f"made-up {k}", "x") for i, n in enumerate(lengths) for k in range(n)]
+    rows += [(None, k, "user", f"made-up {k}", "x") for k in range(20)]
+    chats = spark.createDataFrame(rows, SCHEMA)
+    found, settings = [], {"spark.sql.shuffle.partitions": ["2", "40"], "spark.sql.execution.arrow.maxRecordsPerBatch": ["10000", "7"]}
+    before = {key: spark.conf.get(key) for key in settings}
+    settings["spark.sql.adaptive.coalescePartitions.enabled"] = ["true", "false"]
+    before["spark.sql.adaptive.coalescePartitions.enabled"] = "true"
+    try:
+        for i in range(2):
+            for key, values in settings.items():
+                spark.conf.set(key, values[i])
+            found.append(sorted(map(tuple, format_chats(chats).collect()), key=repr))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found[0] == found[1]
+    assert len(found[0]) == 300 + 1 + 2 + 3 + 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None, "x"), (1, None, None, None, "x"), (2, 1, "user", "<|assistant|>\nmade up", "x"), (None, 0, "user", "a", "x")]
     found = {r.conv_id: r for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
