@@ -12,7 +12,7 @@ cut at the windows' bounds, so a task pads one sequence at most.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ from llm.words import chunks
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+
+#: What the tokenizer makes of its special token's name in a text.
+SPECIAL = {"<|endoftext|>": 50256}
+
 CHUNK_BYTES = 8 << 20
 
 PIECES = pa.schema(
@@ -113,21 +117,25 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    docs: DataFrame,
+    ranks: bytes | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
+    special: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Cut and pack every document's tokens, each followed by ``end_id``, into sequences of ``capacity``.
 
     Returns one row per piece: doc_id, start (the document's tokens before it),
     length, doc_tokens (with the end token), sequence_id, offset (its place in
     the sequence, gapless from 0) and ids (little-endian unsigned 32-bit
-    values).  A missing or empty text is its end token alone; a row without an
+    values).  Names of ``special`` tokens in a text become their ids, others are ordinary text.  A missing or empty text is its end token alone; a row without an
     id is packed like any other; rows that repeat an id are packed each.  Only
     doc_id and text are read; an empty table gives no pieces.
     """
     ranks = ranks or read_ranks()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks)
+        encoder = Encoder(ranks, special)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for part in chunks(batch, limit=CHUNK_BYTES):
@@ -148,5 +156,5 @@ def pack_documents(
 
 def packing_report(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of the documents of ``root`` lies, with a checksum of its ids."""
-    pieces = pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    pieces = pack_documents(spark.read.parquet(f"{root}/documents.parquet"), special=SPECIAL)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

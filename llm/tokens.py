@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from llm.words import SPACE, text_buffers
@@ -31,11 +34,12 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 
 class Encoder:
-    """Encodes Arrow string arrays; special tokens' strings in a text are ordinary text."""
+    """Encodes Arrow string arrays; only the names of ``special`` tokens in a text become their ids."""
 
-    def __init__(self, ranks: bytes) -> None:
+    def __init__(self, ranks: bytes, special: Mapping[str, int] | None = None) -> None:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self._bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=dict(special or {}))
+        self._special = "|".join(map(re.escape, special or ()))
         self.widths = np.zeros(max(table.values()) + 1, dtype=np.int64)
         for token, rank in table.items():
             self.widths[rank] = len(token)
@@ -62,10 +66,12 @@ class Encoder:
         offsets = np.frombuffer(offsets, dtype=np.int64)[: len(parts) + 1]
         data = np.frombuffer(data, dtype=np.uint8)
         regular = SPACE[data[offsets[:-1]]] & VISIBLE[data[offsets[1:] - 1]]  # these may be encoded side by side
+        if self._special:
+            regular &= ~pc.match_substring_regex(parts, self._special).to_numpy(zero_copy_only=False)
         together = data[: offsets[-1]][np.repeat(regular, np.diff(offsets))].tobytes().decode("utf-8")
         ids = np.array(self._bpe.encode_ordinary(together), dtype=np.int32)
         ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum(np.diff(offsets)[regular]), side="left") + 1
-        alone = [self._bpe.encode_ordinary(v.decode("utf-8")) for v in parts.filter(pa.array(~regular)).to_pylist()]
+        alone = [self._bpe.encode(v.decode("utf-8"), allowed_special="all", disallowed_special=()) for v in parts.filter(pa.array(~regular)).to_pylist()]
         begins, counts = np.zeros((2, len(parts)), dtype=np.int64)
         counts[regular] = np.diff(ends, prepend=0)
         begins[regular] = ends - counts[regular]

@@ -1,4 +1,5 @@
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from llm.packing import closest_fill, pack_documents
+from llm.packing import SPECIAL, closest_fill, pack_documents, packing_report
 from llm.token_lengths import context_limits, length_histogram
 from llm.tokens import Encoder, read_ranks
 from tests.llm.odd_rows import TEXTS, documents
@@ -30,6 +31,27 @@ def test_ids_match_the_tokenizer(texts):
     assert ENCODER.lengths(pa.array(texts, pa.string())).tolist() == np.diff(bounds).tolist()
 
 
+AS_IS = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+WITH_SPECIAL = Encoder(read_ranks(), SPECIAL)
+NAMES = st.sampled_from(["<|endoftext|>", " ", "  ", "a", "é", "\n", "<|", "word"])
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(NAMES, max_size=8).map("".join), max_size=4))
+def test_names_of_special_tokens_become_their_ids(texts):
+    ids, bounds = WITH_SPECIAL.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [AS_IS.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_packing_report_has_the_tokenizers_ids(spark, tmp_folder):
+    rows = [*TEXTS, (50, "made up <|endoftext|> text<|endoftext|>", "en")]
+    documents(spark, rows).write.parquet(f"{tmp_folder}/documents.parquet")
+    found = sorted((r.doc_id or 0, r.start, r.length, r.ids_crc32) for r in packing_report(spark, tmp_folder).collect())
+    ids = {i or 0: np.array([*AS_IS.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4") for i, t, _ in rows}
+    assert [crc for *_, crc in found] == [zlib.crc32(ids[i][start : start + n].tobytes()) for i, start, n, _ in found]
+    assert sum(n for _, _, n, _ in found) == sum(map(len, ids.values()))
+
+
 @given(st.dictionaries(st.integers(1, 12), st.integers(0, 3), max_size=6), st.integers(0, 20))
 def test_fill_comes_closest(counts, room):
     sums = {0}
