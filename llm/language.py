@@ -25,6 +25,8 @@ UNKNOWN = "und"
 CHUNK_BYTES = 2 << 20
 ROWS_AT_ONCE = 64
 DENSE_CODES = 1 << 24
+#: N-grams whose vectors are held at once.
+GRAMS_AT_ONCE = 1 << 14
 
 
 class LetterVectors:
@@ -47,7 +49,7 @@ class LetterVectors:
         return self._symbol[codes].astype(np.int64)
 
     def grams(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and the n-gram of every letter, and the vectors of the distinct n-grams.  A text has a row for each letter."""
+        """The text and the n-gram of every letter, and the codes of the distinct n-grams.  A text has a row for each letter."""
         texts = [(t or "").lower() + "\0" for t in texts]
         symbols = self._symbols("\0" * (GRAM - 1) + "".join(texts))
         rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -68,27 +70,40 @@ class LetterVectors:
             distinct, codes = np.flatnonzero(present), (np.cumsum(present) - 1)[codes]
         else:
             distinct, codes = np.unique(codes, return_inverse=True)
-        letters, vectors, rest = np.stack(self._letters), np.ones((len(distinct), self.dimensions), dtype=np.float32), distinct
+        return rows, codes, distinct
+
+    def vectors(self, grams: np.ndarray) -> np.ndarray:
+        """The bound vector of each n-gram."""
+        letters, vectors, size = np.stack(self._letters), np.ones((len(grams), self.dimensions), dtype=np.float32), len(self._letters)
         for place in reversed(range(GRAM)):
-            vectors *= np.roll(letters, place, axis=1)[rest % size]
-            rest = rest // size
-        return rows, codes, vectors
+            vectors *= np.roll(letters, place, axis=1)[grams % size]
+            grams = grams // size
+        return vectors
 
     def bundles(self, texts: list[str | None], groups: np.ndarray | None = None, n_groups: int = 0) -> np.ndarray:
         """The bundled vector of each text, or of each group of texts when ``groups`` names one for each text."""
-        rows, codes, vectors = self.grams(texts)
-        if groups is not None:
-            counts = np.bincount(groups[rows] * len(vectors) + codes, minlength=n_groups * len(vectors))
-            return counts.reshape(n_groups, -1).astype(np.float32) @ vectors
-        out = np.zeros((len(texts), self.dimensions), dtype=np.float32)
-        for first in range(0, len(texts), ROWS_AT_ONCE):
+        all_rows, all_codes, distinct = self.grams(texts)
+        out = np.zeros((len(texts) if groups is None else n_groups, self.dimensions), dtype=np.float32)
+        for start in range(0, len(distinct), GRAMS_AT_ONCE):
+            vectors, rows, codes = self.vectors(distinct[start : start + GRAMS_AT_ONCE]), all_rows, all_codes
+            if len(distinct) > GRAMS_AT_ONCE:
+                own = (codes >= start) & (codes < start + GRAMS_AT_ONCE)
+                rows, codes = rows[own], codes[own] - start
+            if groups is None:
+                self._add_texts(out, rows, codes, vectors)
+            else:
+                counts = np.bincount(groups[rows] * len(vectors) + codes, minlength=n_groups * len(vectors))
+                out += counts.reshape(n_groups, -1).astype(np.float32) @ vectors
+        return out
+
+    def _add_texts(self, out: np.ndarray, rows: np.ndarray, codes: np.ndarray, vectors: np.ndarray) -> None:
+        for first in range(0, len(out), ROWS_AT_ONCE):
             begin, end = np.searchsorted(rows, [first, first + ROWS_AT_ONCE])
-            size = min(ROWS_AT_ONCE, len(texts) - first)
+            size = min(ROWS_AT_ONCE, len(out) - first)
             used, local = np.unique(codes[begin:end], return_inverse=True) if end - begin < len(vectors) else (slice(None), codes[begin:end])
             some = vectors[used]
             counts = np.bincount((rows[begin:end] - first) * len(some) + local, minlength=size * len(some))
-            out[first : first + size] = counts.reshape(size, -1).astype(np.float32) @ some
-        return out
+            out[first : first + size] += counts.reshape(size, -1).astype(np.float32) @ some
 
 
 def language_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> dict[str, np.ndarray]:
@@ -153,11 +168,13 @@ def held_out(share: int, remainder: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % share == remainder
 
 
-def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text has no language: missing texts and texts without a letter."""
+def with_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts in no language (missing ones and those without a letter); a missing ``lang`` is predicted."""
     prototypes = language_prototypes(docs)
     rows = docs.select("text", F.struct("*").alias("row"))
-    return predict_language(rows, prototypes).filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    known = predict_language(rows, prototypes).filter(F.col("lang_pred") != UNKNOWN)
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"lang": F.coalesce(F.col("row.lang"), F.col("lang_pred"))}
+    return known.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def language_report(spark: SparkSession, root: str) -> DataFrame:
