@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.exact_copies import drop_exact_copies
-from llm.language import drop_unknown_languages
+from llm.language import with_known_languages
 from llm.near_copies import drop_near_copies
 from llm.own_ids import with_own_ids
 from llm.packing import pack_documents
@@ -20,8 +20,8 @@ from tiered.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Reject texts in no language: missing ones and those without a letter."""
-    return drop_unknown_languages(docs)
+    """Reject texts in no language, and predict the language of those that name none."""
+    return with_known_languages(docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
