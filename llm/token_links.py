@@ -29,7 +29,7 @@ from llm.tokens import VISIBLE, Encoder, read_ranks
 from llm.words import chunks, text_buffers
 from tiered.session import materialize
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 
 #: Joined by broadcast only up to this many links, which take some 100 MB in memory.
 BROADCAST_LINKS = 2_000_000
@@ -253,8 +253,9 @@ def link_support(aligned: DataFrame) -> DataFrame:
 
 def token_link_report(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of each document of ``root`` align under two tokenizers, and how common its links are."""
-    aligned = materialize(align_tokens(spark.read.parquet(f"{root}/documents.parquet")), "aligned-tokens")
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(spark.read.parquet(f"{root}/documents.parquet")).withColumn("groups_sha256", digest).drop("groups")
+    aligned = materialize(aligned, "aligned-tokens")
     support = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_links", "n_best", "count_sum")]
-    found = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest).join(link_support(aligned), "row", "left")
+    found = aligned.drop("links", "times").join(link_support(aligned), "row", "left")
     return found.select("doc_id", "n_a", "n_b", "n_groups", *support, "groups_sha256")
