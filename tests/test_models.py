@@ -94,3 +94,18 @@ def test_taste_clusters_cover_viewers(spark, sf001):
     clusters = models.user_taste_clusters(spark, sf001)
     assert clusters.select("cluster").distinct().count() == models.TASTE_CLUSTERS
     assert clusters.groupBy("user_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_lapse_model_ranks_viewers_and_ignores_what_comes_later(spark, sf001, tmp_folder):
+    found = models.viewer_lapse_model(spark, sf001).collect()
+    lapsed, stayed = ([r.lapse_probability for r in found if r.lapsed is flag] for flag in (True, False))
+    pairs = [(a > b) + (a == b) / 2 for a in lapsed for b in stayed]
+    assert len(found) > 1000 and sum(pairs) / len(pairs) >= 0.6
+
+    plays = spark.read.parquet(f"{sf001}/watch_history.parquet")
+    later = F.col("started_at") >= F.lit("2026-06-01T00:00:00Z").cast("timestamp")
+    plays.filter(~later | (F.col("watch_id") % 3 == 0)).withColumn("user_id", F.when(later, F.col("user_id") + 1).otherwise(F.col("user_id"))).write.parquet(
+        f"{tmp_folder}/watch_history.parquet"
+    )
+    changed = {r.user_id: r.lapse_probability for r in models.viewer_lapse_model(spark, tmp_folder).collect()}
+    assert changed == {r.user_id: r.lapse_probability for r in found}

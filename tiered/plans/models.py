@@ -217,3 +217,47 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     )
     model = KMeans(k=TASTE_CLUSTERS, seed=42, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("user_id", F.col("cluster").cast("int"), "top_genre_share")
+
+
+def viewing_before(plays: DataFrame, moment: str) -> DataFrame:
+    """What was known of each viewer's habits at ``moment``, for those with a play in the three months before.
+
+    Only plays started earlier are read, so later ones can't leak into it.
+    """
+    at = F.lit(moment).cast("timestamp")
+    age = (F.unix_seconds(at) - F.unix_seconds("started_at")) / 86400
+    earlier = plays.filter(F.col("started_at") < at).withColumn("age", age)
+    recent = [F.count_if(F.col("age") <= days).alias(f"plays_{days}") for days in (7, 14, 30, 60)]
+    habits = earlier.groupBy("user_id").agg(
+        F.min("age").alias("idle_days"), F.max("age").alias("known_days"), F.count(F.lit(1)).alias("plays"), *recent,
+        F.max("started_at").alias("last_play"),
+    )
+    logs = [F.log1p(c).alias(c) for c in habits.columns if c not in ("user_id", "last_play")]
+    return habits.filter(F.col("last_play") >= F.add_months(F.lit(moment[:10]).cast("date"), -3)).select("user_id", F.array(*logs).alias("habits"))
+
+
+def _lapsed(viewers: DataFrame, plays: DataFrame, begin: str, end: str) -> DataFrame:
+    """``viewers`` with whether they have no play from ``begin`` up to ``end``."""
+    during = plays.filter((F.col("started_at") >= F.lit(begin).cast("timestamp")) & (F.col("started_at") < F.lit(end).cast("timestamp")))
+    active = during.select("user_id").distinct().withColumn("active", F.lit(True))
+    return viewers.join(active, "user_id", "left").withColumn("lapsed", F.col("active").isNull()).drop("active")
+
+
+LAPSE_MONTHS = ("2026-05-01T00:00:00Z", "2026-06-01T00:00:00Z", "2026-07-01T00:00:00Z")
+
+
+def viewer_lapse_model(spark: SparkSession, root: str, months: tuple[str, str, str] = LAPSE_MONTHS) -> DataFrame:
+    """How likely each recent viewer is to watch nothing in the last of two months, and whether that came true.
+
+    A logistic regression learns from the habits before the first month and who
+    lapsed in it, and is applied to the habits before the second one.
+    """
+    learn, score, end = months
+    plays = distinct_plays(read_table(spark, root, "watch_history").filter(F.col("user_id").isNotNull())).select("user_id", "started_at")
+    known = _lapsed(viewing_before(plays, learn), plays, learn, score)
+    train = materialize(known.select(F.col("lapsed").cast("double").alias("label"), array_to_vector("habits").alias("features")), "lapse-training")
+    viewers = viewing_before(plays, score).withColumn("features", array_to_vector("habits"))
+    model = LogisticRegression(regParam=0.001, maxIter=100).fit(train)
+    chance = F.round(vector_to_array("probability")[1], 6)  # beyond that, the order of the rows counts
+    scored = model.transform(viewers).select("user_id", chance.alias("lapse_probability"))
+    return _lapsed(scored, plays, score, end)
