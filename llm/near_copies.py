@@ -35,7 +35,9 @@ from tiered.session import materialize
 
 BANDS, BAND_ROWS = 40, 6
 SLOT_BITS = 20
+#: What one side of a comparison holds at most, but one document at least.
 BLOCK_DOCUMENTS = 256
+BLOCK_BYTES = 32 << 20
 ROWS_AT_ONCE = 4096
 COLUMNS_AT_ONCE = 1 << 13
 
@@ -110,17 +112,19 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """
     step = math.log(100 / percent) * (1 + 1e-9)
     sized = sets.withColumn("class", F.floor(F.log(F.length("shingles") / 8) / step))
-    blocks = sized.groupBy("cluster", "class").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("n"), F.count("*").alias("documents"))
+    parts = F.count("*") / BLOCK_DOCUMENTS, F.sum(F.length("shingles")) / BLOCK_BYTES
+    blocks = sized.groupBy("cluster", "class").agg(F.ceil(F.greatest(*parts)).alias("n"), *(part.alias(c) for part, c in zip(parts, "ab")))
     blocks = blocks.groupBy("cluster").agg(
-        F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("blocks"), F.sum("documents").alias("documents")
+        F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("blocks"),
+        (F.greatest(F.sum("a"), F.sum("b")) <= 1).alias("together"),
     )
     sized = sized.join(blocks, "cluster").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks[class])"))
     partners = F.expr("""
-        CASE WHEN documents <= %d THEN array('all') ELSE flatten(transform(array(class - 1, class, class + 1), c ->
+        CASE WHEN together THEN array('all') ELSE flatten(transform(array(class - 1, class, class + 1), c ->
             transform(filter(sequence(0, coalesce(blocks[c], 0)), b -> b < coalesce(blocks[c], 0)), b ->
                 CASE WHEN c < class OR (c = class AND b < block)
                      THEN concat_ws(' ', c, b, class, block) ELSE concat_ws(' ', class, block, c, b) END))) END
-    """ % BLOCK_DOCUMENTS)
+    """)
     return sized.select("cluster", F.explode(partners).alias("task"), "doc_id", "shingles")
 
 

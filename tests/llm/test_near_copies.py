@@ -2,6 +2,9 @@ import itertools
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from llm import near_copies as near_copies_module
 from llm.near_copies import drop_near_copies, near_copies
 from tests.llm.odd_rows import TEXTS, documents
 
@@ -67,3 +70,21 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == documents(spark).columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 8, 10, 11, 13]
     assert near_copies(documents(spark, [])).count() == 0
+
+
+def test_blocks_of_long_copies_are_bounded_by_bytes(spark, monkeypatch):
+    rng, limit = random.Random(5), 8 * 140 * 12
+    base = [f"w{rng.randrange(3000)}" for _ in range(140)]
+    rows = [(i, edited(rng, base, i % 7)) for i in range(120)]
+    monkeypatch.setattr(near_copies_module, "BLOCK_BYTES", limit)
+    compared, blocks = [], near_copies_module._blocks
+
+    def recorded(sets, percent):
+        compared.append(blocks(sets, percent))
+        return compared[0]
+
+    monkeypatch.setattr(near_copies_module, "_blocks", recorded)
+    found = near_copies(documents(spark, [(i, t, "en") for i, t in rows])).collect()
+    assert {tuple(r) for r in found} == brute_force(rows)
+    sizes = [r.bytes for r in compared[0].groupBy("cluster", "task").agg(F.sum(F.length("shingles")).alias("bytes")).collect()]
+    assert len(sizes) > 20 and max(sizes) < 5 * limit  # two blocks, which a hash fills unevenly
