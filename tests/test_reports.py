@@ -244,3 +244,16 @@ def test_title_duplicates_match_a_direct_grouping(spark, sf001):
             ids[form].add(movie)
     want = {(a, b) for group in ids.values() for a, b in combinations(sorted(group), 2)}
     assert {(r.movie_id_a, r.movie_id_b) for r in catalog.title_duplicate_candidates(spark, sf001).collect()} == want
+
+
+def test_reports_stand_empty_tables(spark, sf001, tmp_folder):
+    for name, table in load(spark, sf001).items():
+        if name != "recommendation_logs":
+            table.limit(0).write.parquet(f"{tmp_folder}/{name}.parquet")
+    load(spark, sf001, ["recommendation_logs"])["recommendation_logs"].limit(5).write.parquet(f"{tmp_folder}/recommendation_logs.parquet")
+    shares = {r.catalog_share for r in recommendations.recommendation_coverage(spark, tmp_folder).collect()}
+    assert shares == {None}
+    rates = quality.null_rates(spark, tmp_folder).collect()
+    assert {r.null_share for r in rates if r.table_name == "users"} == {None}
+    for report in (engagement.peak_concurrent_plays, search.search_term_corrections):
+        assert report(spark, tmp_folder).count() == 0
