@@ -1,24 +1,29 @@
 """Score texts with a hierarchical Pitman-Yor model of words.
 
-Every word is drawn in the restaurant of its context, the last character byte
-of the word before it (at most 257 contexts).  All context restaurants share one
-parent, which holds the words' overall counts; a word that no training text has
-is one further outcome, drawn from the parent's mass for new words.
+Every word is drawn in the restaurant of its context, the word before it.  Words
+that make up less than one in ``LEAST_SHARE`` of all words share a restaurant with
+those that end in the same byte, so there are at most ``LEAST_SHARE`` + 257
+restaurants, however large the corpus is.  All of them share one parent, which
+holds the words' overall counts.  The parent draws its own words from a continuous
+distribution: no two of its tables serve the same word, so its seating is known.  A
+word that no training text has is one further outcome, a new table of the parent.
 
 Customers are counted over all training texts.  Seatings are sampled by Gibbs
 sweeps: given the restaurants' totals, the tables of different words are
-independent, so each task reseats its own words.  Predictive probabilities are
-averaged over the sampled seatings.
-
-The probabilities of the ``FREQUENT_WORDS`` most frequent words are sent to all
-tasks, a table of bounded size.  All other words, however many, are looked up by
-a join, so scores do not depend on that bound.
+independent, so each task reseats its own words; the totals are summed anew after
+every sweep.  Random numbers are hashes of word, context and sweep, so a repeated
+task seats its customers as before.  Predictive probabilities are averaged over the
+sampled seatings, and those of a context add up to 1.
+
+The probabilities of the most frequent words, up to ``SENT_PAIRS`` of them, are sent
+to all tasks.  All other words, however many, are looked up by a join, so scores do
+not depend on that bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +31,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.language import held_out
-from llm.words import Words, chunks
+from llm.words import Words, chunks, mixed
 from tiered.session import materialize
 
-CONTEXTS = 257
 START = 256
+SHARED_CONTEXTS = 257
 END_WORD = np.int64(7046029254386353131)
 
-FREQUENT_WORDS = 32_768
-SWEEPS = 5
+LEAST_SHARE = 50_000
+SENT_PAIRS = 1 << 23
+SWEEPS = 3
 CONCENTRATION = 1.0
 STEPS_PER_DOUBLING = 16
 HELD_PAIRS = 1 << 21
@@ -42,19 +48,30 @@ HELD_PAIRS = 1 << 21
 BASE_ADDED = 0.1
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word hash and context of every token: a text's words, lower-cased in A-Z, and one end."""
+def tokens(texts: pa.Array, leading: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word hash and context of every token: a text's words, lower-cased in A-Z, and one end.
+
+    ``leading`` holds the sorted hashes of the words that are contexts of their own.
+    """
     words = Words(texts, lower=True)
     n, ends = len(words), words.bounds[1:] + np.arange(len(texts))
     rows = np.repeat(np.arange(len(texts)), words.counts + 1)
-    hashes, last = np.full(n + len(texts), END_WORD), np.full(n + len(texts), START, dtype=np.int64)
+    hashes, after = np.full(n + len(texts), END_WORD), np.full(n + len(texts), START, dtype=np.int32)
     inner = np.ones(n + len(texts), dtype=bool)
     inner[ends] = False
     hashes[inner] = words.hashes().view(np.int64)
-    last[inner] = words.data[words.ends - 1] if n else 0
-    contexts = np.concatenate([[START], last[:-1]])
-    contexts[np.concatenate([[0], ends[:-1] + 1])[: len(texts)]] = START
-    return rows, hashes, contexts
+    if n:
+        place, found = _places(leading, hashes[inner])
+        after[inner] = np.where(found, place + SHARED_CONTEXTS, words.data[words.ends - 1])
+    return rows, hashes, np.concatenate([[np.int32(START)], after[:-1]])
+
+
+def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in the sorted ``known``, and whether it does."""
+    if not len(known):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    place = np.searchsorted(known, wanted).clip(max=len(known) - 1)
+    return place, known[place] == wanted
 
 
 def _summed(hashes: np.ndarray, contexts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +81,8 @@ def _summed(hashes: np.ndarray, contexts: np.ndarray, times: np.ndarray) -> tupl
     return hashes[first], contexts[first], np.add.reduceat(times, first)
 
 
-def count_customers(training: DataFrame) -> DataFrame:
-    """``word``, its ``total`` and its ``customers``, a list of contexts and counts, over all training texts."""
+def _counted(training: DataFrame, leading: np.ndarray, by_context: bool) -> DataFrame:
+    """``word, context, n``: tokens summed within each task; every context is 0 unless ``by_context``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -77,15 +94,28 @@ def count_customers(training: DataFrame) -> DataFrame:
 
         for batch in batches:
             for part in chunks(batch):
-                _, hashes, contexts = tokens(part.column("text"))
-                held.append(_summed(hashes, contexts, np.ones(len(hashes), dtype=np.int64)))
+                _, hashes, contexts = tokens(part.column("text"), leading)
+                held.append(_summed(hashes, contexts if by_context else np.zeros_like(contexts), np.ones(len(hashes), dtype=np.int64)))
                 if sum(len(h[0]) for h in held) > HELD_PAIRS:
                     yield packed()
         if held:
             yield packed()
 
-    pairs = training.select("text").mapInArrow(count, "word long, context long, n long")
-    pairs = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
+    return training.select("text").mapInArrow(count, "word long, context int, n long")
+
+
+def leading_words(training: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that make up at least one in ``LEAST_SHARE`` of all tokens."""
+    counts = _counted(training, np.zeros(0, dtype=np.int64), by_context=False).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts, "word-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = counts.filter((F.col("n") * LEAST_SHARE >= total) & (F.col("word") != int(END_WORD))).select("word").toArrow()
+    return np.sort(found.column("word").to_numpy())
+
+
+def count_customers(training: DataFrame, leading: np.ndarray) -> DataFrame:
+    """``word``, its ``total`` and its ``customers``, a list of contexts and counts, over all training texts."""
+    pairs = _counted(training, leading, by_context=True).groupBy("word", "context").agg(F.sum("n").alias("n"))
     return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("customers"))
 
 
@@ -112,12 +142,13 @@ class Totals:
         return (CONCENTRATION + self.parent_discount * self.words) / (CONCENTRATION + self.tables.sum())
 
 
-def seat(rng: np.random.Generator, customers: np.ndarray, draw: np.ndarray, totals: Totals, contexts: np.ndarray) -> np.ndarray:
+def seat(keys: np.ndarray, customers: np.ndarray, draw: np.ndarray, totals: Totals, contexts: np.ndarray) -> np.ndarray:
     """Seat each dish's customers anew and return its tables; ``draw`` is the parent's probability of the dish.
 
-    The first customer opens a table.  Later ones come in groups that grow with
-    the restaurant, as a customer's chance of a new table hardly changes within
-    a group.
+    The first customer opens a table.  Later ones come one by one at first, then in
+    groups that grow with the restaurant, as a customer's chance of a new table hardly
+    changes within a group; a group opens its expected number of tables, rounded up
+    or down by chance.  ``keys`` are 64-bit values from which the chances are drawn.
     """
     tables, seated = np.ones(len(customers), dtype=np.int64), np.ones(len(customers), dtype=np.int64)
     left = np.flatnonzero(customers > 1)
@@ -125,7 +156,8 @@ def seat(rng: np.random.Generator, customers: np.ndarray, draw: np.ndarray, tota
         group = np.minimum(customers[left] - seated[left], np.maximum(1, seated[left] // STEPS_PER_DOUBLING))
         new = (CONCENTRATION + totals.discount * totals.tables[contexts[left]]) * draw[left]
         old = np.maximum(seated[left] - totals.discount * tables[left], 1e-9)
-        tables[left] += rng.binomial(group, new / (new + old))
+        chance = mixed(keys[left] + seated[left].astype(np.uint64)) / 2.0**64
+        tables[left] += np.minimum(group, np.floor(group * (new / (new + old)) + chance).astype(np.int64))
         seated[left] += group
         left = left[seated[left] < customers[left]]
     return tables
@@ -138,65 +170,89 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, flat.field("context").to_numpy(), flat.field("n").to_numpy()
 
 
-def _sampled(batch: pa.RecordBatch, totals: Totals, sweeps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tables of each entry and of each word, after every Gibbs sweep."""
+def _sampled(batch: pa.RecordBatch, states: list[Totals]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tables of each entry and of each word after one Gibbs sweep from each of ``states``."""
     owner, contexts, customers = _flat(batch.column("customers"))
-    rng = np.random.default_rng(int(batch.column("word")[0].as_py()) & 0xFFFFFFFF)
+    words = batch.column("word").to_numpy().view(np.uint64)[owner]
     of_word = np.bincount(owner, minlength=batch.num_rows)
-    for _ in range(sweeps):
-        tables = seat(rng, customers, totals.parent(of_word)[owner], totals, contexts)
+    for sweep, totals in enumerate(states):
+        keys = mixed(words ^ mixed(contexts.astype(np.uint64) * np.uint64(SWEEPS) + np.uint64(sweep + 1)))
+        tables = seat(keys, customers, totals.parent(of_word)[owner], totals, contexts)
         of_word = np.bincount(owner, weights=tables, minlength=batch.num_rows)
         yield tables, of_word
 
 
-def restaurant_totals(words: DataFrame) -> Totals:
-    """Discounts from the counts of rare words, and the restaurants' totals after a sweep started with one table a dish."""
-    rare = words.agg(*(F.coalesce(F.count_if(F.col("total") == n), F.lit(0)) for n in (1, 2)), F.count("*")).first()
+def restaurant_totals(words: DataFrame, contexts: int) -> list[Totals]:
+    """The restaurants' totals at first, with one table a dish, and after each of ``SWEEPS`` Gibbs sweeps.
+
+    Discounts follow from how many dishes have one customer and how many have two.
+    """
+    rare = words.agg(*(F.coalesce(F.count_if(F.size("customers") == n), F.lit(0)) for n in (1, 2)), F.count("*")).first()
     entries = words.select(F.explode("customers").alias("c")).select("c.context", "c.n")
     sums = entries.groupBy("context").agg(
         F.sum("n").alias("customers"), F.count("*").alias("tables"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")
-    ).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in sums:
-        customers[row.context], tables[row.context] = row.customers, row.tables
-    once, twice = sum(r.once for r in sums), sum(r.twice for r in sums)
-    share = [min(0.95, max(0.05, a / (a + 2 * b) if a else 0.5)) for a, b in ((once, twice), rare[:2])]
-    totals = Totals(customers, tables, rare[2], *share)
+    ).toArrow()
+    found = {c: sums.column(c).to_numpy() for c in sums.column_names}
+    customers, tables = np.zeros(contexts), np.zeros(contexts)
+    customers[found["context"]], tables[found["context"]] = found["customers"], found["tables"]
+    once, twice = found["once"].sum(), found["twice"].sum()
+    share = [float(min(0.95, max(0.05, a / (a + 2 * b) if a else 0.5))) for a, b in ((once, twice), rare[:2])]
+    states = [Totals(customers, tables, rare[2], *share)]
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CONTEXTS)
+        found = np.zeros(contexts)
         for batch in batches:
             if batch.num_rows:
-                (found_tables, _), *_ = _sampled(batch, totals, 1)
-                found += np.bincount(_flat(batch.column("customers"))[1], weights=found_tables, minlength=CONTEXTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS)), pa.array(found)], ["context", "tables"])
+                *_, (found_tables, _) = _sampled(batch, states)
+                found += np.bincount(_flat(batch.column("customers"))[1], weights=found_tables, minlength=contexts)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["context", "tables"])
 
-    for row in words.mapInArrow(sweep, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).collect():
-        totals.tables[row.context] = row.tables
-    return totals
+    for _ in range(SWEEPS):
+        swept = words.select("word", "customers").mapInArrow(sweep, "context long, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).toArrow()
+        tables = np.zeros(contexts)
+        tables[swept.column("context").to_numpy()] = swept.column("tables").to_numpy()
+        states.append(replace(states[0], tables=tables))
+    return states
 
 
-def word_probabilities(words: DataFrame, totals: Totals) -> DataFrame:
+def word_probabilities(words: DataFrame, states: list[Totals]) -> DataFrame:
     """``word, total``, the log10 probability in contexts without the word (``parent``, before the context's share), and in those with it."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = totals.new_table()
+        share = np.mean([t.new_table() for t in states[1:]], axis=0)
         for batch in batches:
             if not batch.num_rows:
                 continue
             owner, contexts, customers = _flat(batch.column("customers"))
-            parent, inside = np.zeros(batch.num_rows), np.zeros(len(owner))
-            for tables, of_word in _sampled(batch, totals, SWEEPS):
-                drawn = totals.parent(of_word)
-                own = np.maximum(customers - totals.discount * tables, 0) / (CONCENTRATION + totals.customers[contexts])
-                parent += drawn / SWEEPS
-                inside += (own + share[contexts] * drawn[owner]) / SWEEPS
-            entries = pa.StructArray.from_arrays([pa.array(contexts), pa.array(np.log10(inside))], ["context", "p"])
+            parent, own = np.zeros(batch.num_rows), np.zeros(len(owner))
+            for (tables, of_word), totals in zip(_sampled(batch, states[:-1]), states[1:]):
+                parent += totals.parent(of_word) / SWEEPS
+                own += (customers - totals.discount * tables) / (CONCENTRATION + totals.customers[contexts]) / SWEEPS
+            inside = np.log10(own + share[contexts] * parent[owner]).astype(np.float32)
+            entries = pa.StructArray.from_arrays([pa.array(contexts), pa.array(inside)], ["context", "p"])
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32()), entries)
             columns = [batch.column("word"), batch.column("total"), pa.array(np.log10(parent)), lists]
             yield pa.RecordBatch.from_arrays(columns, ["word", "total", "parent", "inside"])
 
-    return words.mapInArrow(predict, "word long, total long, parent double, inside array<struct<context: long, p: double>>")
+    return words.mapInArrow(predict, "word long, total long, parent double, inside array<struct<context: int, p: float>>")
+
+
+def _most_frequent(model: DataFrame) -> pa.Table:
+    """The most frequent words of ``model``, as many as have ``SENT_PAIRS`` probabilities in all, sorted by word.
+
+    Words are taken by classes of similar frequency, eight for each doubling.
+    """
+    level = F.floor(F.log2("total") * 8)
+    sizes = model.groupBy(level.alias("level")).agg(F.sum(F.size("inside")).alias("pairs")).orderBy(F.desc("level")).collect()
+    least, pairs = None, 0
+    for row in sizes:
+        pairs += row.pairs
+        if pairs > SENT_PAIRS:
+            break
+        least = row.level
+    chosen = model.filter(F.lit(False) if least is None else level >= least)
+    return chosen.toArrow().combine_chunks().sort_by("word")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -208,58 +264,58 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     one text, in which each of them has its end; so are rows without an id.
     Without training texts every token is unseen.  Only doc_id and text are read.
     """
-    words = materialize(count_customers(training), "word-customers")
+    leading = leading_words(training)
+    contexts = SHARED_CONTEXTS + len(leading)
+    words = materialize(count_customers(training, leading), "word-customers")
     seen = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    totals = restaurant_totals(words)
-    model = materialize(word_probabilities(words, totals), "word-probabilities")
-    shares, unseen = np.log10(totals.new_table()), float(np.log10(totals.unseen()))
+    states = restaurant_totals(words, contexts)
+    model = materialize(word_probabilities(words, states), "word-probabilities")
+    shares = np.log10(np.mean([t.new_table() for t in states[1:]], axis=0))
+    unseen = float(np.log10(np.mean([t.unseen() for t in states[1:]])))
     all_tokens, base_size = seen[0], seen[0] + BASE_ADDED * (seen[1] + 1)
 
-    top = model.orderBy(F.desc("total"), "word").limit(FREQUENT_WORDS).toArrow().combine_chunks().sort_by("word")
-    frequent, counts = top.column("word").to_numpy(), top.column("total").to_numpy()
-    table = top.column("parent").to_numpy()[:, None] + shares[None, :]
+    top = _most_frequent(model)
     inside = top.column("inside").combine_chunks()
-    if len(frequent):
-        owner = np.repeat(np.arange(len(frequent)), inside.value_lengths().to_numpy(zero_copy_only=False))
-        table[owner, inside.flatten().field("context").to_numpy()] = inside.flatten().field("p").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, np.log10((counts + BASE_ADDED) / base_size), table.astype(np.float32)))
-
-    def looked_up(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = shared.value[0]
-        if not len(known):
-            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
-        at = np.searchsorted(known, hashes).clip(max=len(known) - 1)
-        return at, known[at] == hashes
+    owner = np.repeat(np.arange(len(top)), inside.value_lengths().to_numpy(zero_copy_only=False))
+    pairs = owner * contexts + inside.flatten().field("context").to_numpy()
+    order = np.argsort(pairs)
+    base = np.log10((top.column("total").to_numpy() + BASE_ADDED) / base_size)
+    sent = (top.column("word").to_numpy(), base, top.column("parent").to_numpy(), pairs[order], inside.flatten().field("p").to_numpy()[order])
+    shared = docs.sparkSession.sparkContext.broadcast(sent)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, base, inside = shared.value
+        known, base, parent, pairs, inside = shared.value
         for batch in batches:
             for part in chunks(batch):
-                rows, hashes, contexts = tokens(part.column("text"))
-                at, found = looked_up(hashes)
-                size, rows_found, at = part.num_rows, rows[found], at[found]
+                rows, hashes, context = tokens(part.column("text"), leading)
+                at, found = _places(known, hashes)
+                size, rows_found, at, context = part.num_rows, rows[found], at[found], context[found]
                 n_tokens, n_known = np.bincount(rows, minlength=size), np.bincount(rows_found, minlength=size)
-                scores = [np.bincount(rows_found, weights=w, minlength=size) for w in (base[at], inside[at, contexts[found]])] if len(at) else [np.zeros(size)] * 2
+                scores = [np.zeros(size)] * 2
+                if len(at):
+                    place, followed = _places(pairs, at * contexts + context)
+                    score = np.where(followed, inside[place], shares[context] + parent[at])
+                    scores = [np.bincount(rows_found, weights=w, minlength=size) for w in (base[at], score)]
                 columns = [part.column("doc_id"), *map(pa.array, (n_tokens, n_known, *scores))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                rows, hashes, contexts = tokens(part.column("text"))
-                _, found = looked_up(hashes)
-                ids = part.column("doc_id").take(pa.array(rows[~found]))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[~found]), ids, pa.array(contexts[~found], pa.int32())], ["word", "doc_id", "context"])
+                rows, hashes, context = tokens(part.column("text"), leading)
+                other = ~_places(shared.value[0], hashes)[1]
+                ids, context = part.column("doc_id").take(pa.array(rows[other])), context[other]
+                columns = [pa.array(hashes[other]), ids, pa.array(context), pa.array(shares[context].astype(np.float32))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "context", "share"])
 
     texts = docs.select("doc_id", "text")
-    share = F.element_at(F.array(*(F.lit(float(s)) for s in shares)), F.col("context") + 1)
     own = F.expr("get(filter(inside, x -> x.context = context), 0).p")
-    looked = texts.mapInArrow(rare, "word long, doc_id long, context int").join(model, "word", "left").select(
+    looked = texts.mapInArrow(rare, "word long, doc_id long, context int, share float").join(model, "word", "left").select(
         "doc_id",
         F.lit(0).cast("long").alias("n_tokens"),
         F.col("total").isNotNull().cast("long").alias("n_known"),
         F.log10((F.coalesce("total", F.lit(0)) + BASE_ADDED) / base_size).alias("base_score"),
-        F.coalesce(own, share + F.coalesce("parent", F.lit(unseen))).alias("score"),
+        F.coalesce(own.cast("double"), F.col("share") + F.coalesce("parent", F.lit(unseen))).alias("score"),
     )
     summed = texts.mapInArrow(common, "doc_id long, n_tokens long, n_known long, base_score double, score double").unionByName(looked)
     summed = summed.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))

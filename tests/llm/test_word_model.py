@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from llm import word_model
 from llm.word_model import Totals, score_texts, seat, word_model_report
@@ -26,32 +27,49 @@ def test_counts_and_base_scores_match_brute_force_and_held_out_texts_gain(spark,
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert abs(r.base_score - base) < 1e-6 * abs(base) and r.score < 0
     held = [r for r in found.values() if r.held_out]
-    assert sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
+    assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
 def test_the_bound_on_sent_words_does_not_change_scores(spark, monkeypatch):
     docs = documents(spark, [(i, f"the cat {i % 7} sat on a mat {i % 3}", "en") for i in range(60)])
     many = {r.doc_id: r.score for r in score_texts(docs, docs).collect()}
-    monkeypatch.setattr(word_model, "FREQUENT_WORDS", 3)
+    monkeypatch.setattr(word_model, "SENT_PAIRS", 20)
     few = {r.doc_id: r.score for r in score_texts(docs, docs).collect()}
     assert all(abs(many[i] - few[i]) < 1e-4 for i in many)
 
 
-def test_probabilities_of_a_context_add_up_to_one(spark):
-    known = [f"w{i}a" for i in range(30)]
+@pytest.mark.parametrize("least_share", [50_000, 1])
+def test_probabilities_of_every_context_add_up_to_one(spark, monkeypatch, least_share):
+    """Also where no word has a context of its own and words that end alike share one."""
+    monkeypatch.setattr(word_model, "LEAST_SHARE", least_share)
+    known = [f"w{i}{'abc'[i % 3]}" for i in range(30)]
     docs = documents(spark, [(i, " ".join(known[i * k % 30] for k in range(1, 1 + i % 9)), "en") for i in range(900)])
-    texts = ["", *known, "newa", *(f"w1a {w}" for w in [*known, "newa"])]
-    found = {r.doc_id: 10**r.score for r in score_texts(documents(spark, [(i, t, "en") for i, t in enumerate(texts)]), docs).collect()}
-    first, second = sum(found[i] for i in range(1, 32)), sum(found[i] for i in range(32, 63))
-    end_after_word = 1 - second / found[2]  # all words end alike, so they are one context
-    assert abs(first / end_after_word + found[0] - 1) < 0.03
+    leading = word_model.leading_words(docs)
+    assert len(leading) == (30 if least_share > 1 else 0)
+    words = word_model.count_customers(docs, leading)
+    states = word_model.restaurant_totals(words, word_model.SHARED_CONTEXTS + len(leading))
+    model = word_model.word_probabilities(words, states).collect()
+    shares = np.mean([t.new_table() for t in states[1:]], axis=0)
+    new_word = np.mean([t.unseen() for t in states[1:]])
+    assert len(model) == 31
+    for context in np.flatnonzero(states[0].customers):
+        inside = [{e.context: 10**e.p for e in r.inside}.get(context, shares[context] * 10**r.parent) for r in model]
+        assert abs(sum(inside) + shares[context] * new_word - 1) < 1e-5
+
+
+def test_word_order_is_learned(spark):
+    docs = documents(spark, [(i, f"red fish{i % 5} blue bird{i % 7}", "en") for i in range(300)])
+    texts = ["red fish1 blue bird1", "red bird1 blue fish1"]
+    right, wrong = sorted(score_texts(documents(spark, [(i, t, "en") for i, t in enumerate(texts)]), docs).collect())
+    assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 3
 
 
 def test_seating_opens_as_many_tables_as_one_by_one():
     rng = np.random.default_rng(0)
     totals = Totals(np.array([1000.0]), np.array([400.0]), 50, 0.5, 0.5)
     n, draw = 300, 0.02
-    grouped = seat(rng, np.full(2000, n), np.full(2000, draw), totals, np.zeros(2000, dtype=np.int64)).mean()
+    keys = rng.integers(1 << 63, size=2000, dtype=np.uint64)
+    grouped = seat(keys, np.full(2000, n), np.full(2000, draw), totals, np.zeros(2000, dtype=np.int64)).mean()
     singly = []
     for _ in range(400):
         tables = 1
