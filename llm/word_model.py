@@ -39,8 +39,8 @@ SHARED_CONTEXTS = 257
 END_WORD = np.int64(7046029254386353131)
 
 LEAST_SHARE = 50_000
-SENT_PAIRS = 1 << 23
-SWEEPS = 3
+SENT_PAIRS = 1 << 22
+SWEEPS = 2
 CONCENTRATION = 1.0
 STEPS_PER_DOUBLING = 16
 HELD_PAIRS = 1 << 21
@@ -75,7 +75,7 @@ def _places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _summed(hashes: np.ndarray, contexts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((contexts, hashes))
+    order = np.argsort(hashes ^ (contexts.astype(np.int64) << 40))  # the same pairs stand together
     hashes, contexts, times = hashes[order], contexts[order], times[order]
     first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (contexts[1:] != contexts[:-1])]))
     return hashes[first], contexts[first], np.add.reduceat(times, first)
@@ -114,8 +114,13 @@ def leading_words(training: DataFrame) -> np.ndarray:
 
 
 def count_customers(training: DataFrame, leading: np.ndarray) -> DataFrame:
-    """``word``, its ``total`` and its ``customers``, a list of contexts and counts, over all training texts."""
-    pairs = _counted(training, leading, by_context=True).groupBy("word", "context").agg(F.sum("n").alias("n"))
+    """``word``, its ``total`` and its ``customers``, a list of contexts and counts, over all training texts.
+
+    One shuffle by word serves both sums: each task sends a word at most once per context and
+    ``HELD_PAIRS`` counts, so frequent words stay small.
+    """
+    counted = _counted(training, leading, by_context=True).repartition("word")
+    pairs = counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
     return pairs.groupBy("word").agg(F.sum("n").alias("total"), F.collect_list(F.struct("context", "n")).alias("customers"))
 
 
@@ -238,8 +243,10 @@ def word_probabilities(words: DataFrame, states: list[Totals]) -> DataFrame:
     return words.mapInArrow(predict, "word long, total long, parent double, inside array<struct<context: int, p: float>>")
 
 
-def _most_frequent(model: DataFrame) -> pa.Table:
-    """The most frequent words of ``model``, as many as have ``SENT_PAIRS`` probabilities in all, sorted by word.
+def _most_frequent(model: DataFrame) -> tuple[pa.Table, DataFrame]:
+    """The most frequent words of ``model``, as many as have ``SENT_PAIRS`` probabilities in all, and the other words.
+
+    The former are sorted by word and their probabilities by context.
 
     Words are taken by classes of similar frequency, eight for each doubling.
     """
@@ -251,8 +258,9 @@ def _most_frequent(model: DataFrame) -> pa.Table:
         if pairs > SENT_PAIRS:
             break
         least = row.level
-    chosen = model.filter(F.lit(False) if least is None else level >= least)
-    return chosen.toArrow().combine_chunks().sort_by("word")
+    frequent = F.lit(False) if least is None else level >= least
+    chosen = model.filter(frequent).withColumn("inside", F.sort_array("inside")).orderBy("word")
+    return chosen.toArrow().combine_chunks(), model.filter(~frequent)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -274,17 +282,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     unseen = float(np.log10(np.mean([t.unseen() for t in states[1:]])))
     all_tokens, base_size = seen[0], seen[0] + BASE_ADDED * (seen[1] + 1)
 
-    top = _most_frequent(model)
+    top, others = _most_frequent(model)
     inside = top.column("inside").combine_chunks()
-    owner = np.repeat(np.arange(len(top)), inside.value_lengths().to_numpy(zero_copy_only=False))
-    pairs = owner * contexts + inside.flatten().field("context").to_numpy()
-    order = np.argsort(pairs)
+    lengths, inside = inside.value_lengths().to_numpy(zero_copy_only=False), inside.flatten()
     base = np.log10((top.column("total").to_numpy() + BASE_ADDED) / base_size)
-    sent = (top.column("word").to_numpy(), base, top.column("parent").to_numpy(), pairs[order], inside.flatten().field("p").to_numpy()[order])
+    sent = (top.column("word").to_numpy(), base, top.column("parent").to_numpy(), lengths, inside.field("context").to_numpy(), inside.field("p").to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(sent)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base, parent, pairs, inside = shared.value
+        known, base, parent, lengths, inner, inside = shared.value
+        pairs = np.repeat(np.arange(len(known)) * contexts, lengths) + inner
         for batch in batches:
             for part in chunks(batch):
                 rows, hashes, context = tokens(part.column("text"), leading)
@@ -310,7 +317,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     own = F.expr("get(filter(inside, x -> x.context = context), 0).p")
-    looked = texts.mapInArrow(rare, "word long, doc_id long, context int, share float").join(model, "word", "left").select(
+    looked = texts.mapInArrow(rare, "word long, doc_id long, context int, share float").join(others, "word", "left").select(
         "doc_id",
         F.lit(0).cast("long").alias("n_tokens"),
         F.col("total").isNotNull().cast("long").alias("n_known"),
