@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiered.operators.joins import salted_lookup
-from tiered.session import glob_paths
-from tiered.sinks.parquet import parquet_overwrite, parquet_replace_partitions, table_complete
+from tiered.sinks.parquet import current_run, parquet_overwrite, parquet_replace_partitions, table_complete
 
 ACCOUNT_TABLES = ("users", "watch_history", "reviews", "recommendation_logs", "search_logs")
 
@@ -69,15 +68,6 @@ def _replace(spark: SparkSession, path: str, partition_by: Sequence[str], journa
         parquet_overwrite(staying, path)
 
 
-def _current_run(spark: SparkSession, tables_dir: str) -> str:
-    """The journal of the run that was stopped, or that of a new one."""
-    root = f"{tables_dir.rstrip('/')}/_erasure"
-    runs = glob_paths(spark, f"{root}/run-*")
-    if runs and not table_complete(spark, f"{runs[-1]}/report"):
-        return runs[-1]
-    return f"{root}/run-{len(runs) + 1:06d}"
-
-
 def erase_closed_accounts(
     spark: SparkSession,
     tables_dir: str,
@@ -93,7 +83,7 @@ def erase_closed_accounts(
     run that was stopped is finished by the next one, which then reports the whole.
     Raises if a table still holds an erased account's row afterwards.
     """
-    partition_by, journal = partition_by or {}, _current_run(spark, tables_dir)
+    partition_by, journal = partition_by or {}, current_run(spark, f"{tables_dir.rstrip('/')}/_erasure")
     paths = {name: f"{tables_dir.rstrip('/')}/{name}" for name in tables}
     if not table_complete(spark, f"{journal}/accounts"):
         parquet_overwrite(closed_accounts(spark.read.parquet(paths["users"])), f"{journal}/accounts")

@@ -14,6 +14,7 @@ from tiered.functions.measures import device_label
 from tiered.functions.text import normal_form
 from tiered.functions.time import utc_date
 from tiered.operators.joins import next_event_after
+from tiered.operators.matching import best_matches
 from tiered.operators.spelling import close_pairs
 from tiered.plans.engagement import _DEVICE_SQL
 from tiered.plans.shared import one_row_per
@@ -66,6 +67,18 @@ def search_term_corrections(spark: SparkSession, root: str) -> DataFrame:
     return pairs.groupBy("term", "searches").agg(best).select("term", "searches", "best.suggestion", "best.distance")
 
 
+def search_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The ten titles that match each typed term best, to judge a search that often finds nothing.
+
+    A title listed under several names counts with the first of them by code point.
+    """
+    typed = with_terms(read_table(spark, root, "search_logs").select("query_text").distinct()).select("term").distinct()
+    titles = read_table(spark, root, "movies").filter(F.col("movie_id").isNotNull())
+    titles = titles.select("movie_id", normal_form("title").alias("title")).filter(F.col("title") != "")
+    titles = titles.groupBy("movie_id").agg(F.min("title").alias("title"))
+    return best_matches(typed, "term", titles, "movie_id", "title")
+
+
 def search_click_through(spark: SparkSession, root: str) -> DataFrame:
     """Per device label: searches, searches with an opened result, click rate and zero-result rate."""
     per_device = distinct_searches(spark, root).groupBy(device_label().alias("device")).agg(

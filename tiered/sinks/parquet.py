@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tiered.session import path_exists
+from tiered.session import glob_paths, path_exists
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,17 @@ def table_complete(spark, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def current_run(spark, root: str) -> str:
+    """The journal folder ``<root>/run-<n>`` of the run that was stopped, or of a new one.
+
+    A run is over once it has stored its ``report``.
+    """
+    runs = glob_paths(spark, f"{root}/run-*")
+    if runs and not table_complete(spark, f"{runs[-1]}/report"):
+        return runs[-1]
+    return f"{root}/run-{len(runs) + 1:06d}"
+
+
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str], **options) -> None:
     writer = df.write.mode(mode).options(**options)
     if partition_by:
