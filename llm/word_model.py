@@ -316,7 +316,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "context", "share"])
 
     texts = docs.select("doc_id", "text")
-    own = F.expr("get(filter(inside, x -> x.context = context), 0).p")
+    # As a map, made once for each word: each token then finds its context in compiled code.
+    others = others.withColumn("inside", F.map_from_entries("inside"))
+    own = F.try_element_at("inside", F.col("context"))
     looked = texts.mapInArrow(rare, "word long, doc_id long, context int, share float").join(others, "word", "left").select(
         "doc_id",
         F.lit(0).cast("long").alias("n_tokens"),
