@@ -2,6 +2,7 @@ import datetime as dt
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -101,6 +102,19 @@ def test_co_occurrence_splits_heavy_entities_without_changing_counts(spark):
     assert got == dict(want)
 
 
+def test_pairs_of_the_heaviest_entities_are_counted_without_listing_them(spark):
+    rnd = random.Random(12)
+    held = {0: set(range(3000)), 1: set(range(0, 3000, 2)), 2: set(range(40))}  # 4.5 million pairs of the first alone
+    held |= {e: set(rnd.sample(range(60), 5)) for e in range(3, 60)}
+    df = spark.createDataFrame([(e, i) for e, items in held.items() for i in items], "e int, i int")
+    for least in (1, 3, 12):
+        some = df if least > 1 else df.filter("i < 60")
+        rows = {(r.item_a, r.item_b): r.n for r in co_occurrence(some, "e", "i", least).collect()}
+        want = Counter(pair for items in held.values() for pair in combinations(sorted(i for i in items if i < 60), 2))
+        assert rows == {pair: n for pair, n in want.items() if n >= least}
+
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(300).withColumnRenamed("id", "node")
     edges = nodes.filter("node > 0").selectExpr("node AS src", "node - 1 AS dst")

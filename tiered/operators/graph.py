@@ -15,32 +15,58 @@ from tiered.session import checkpoint_dir, materialize
 # Items one entity may contribute to a single pairing task; an entity with more
 # items has them split into blocks and its block pairs spread over tasks.
 BLOCK_ITEMS = 1000
+# The most entities whose pairs are told from marks on the items instead of being listed.
+MARKED_ENTITIES = 8
 
 
-def co_occurrence(incidence: DataFrame, entity: str, item: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def _marked(incidence: DataFrame, degree: DataFrame, entities: int) -> DataFrame:
+    """``e, i, marks``: the rows without those of the ``entities`` with the most items, which each set a bit in their items' marks."""
+    if not entities:
+        return incidence.withColumn("marks", F.lit(0))
+    heaviest = [row.e for row in degree.orderBy(F.col("k").desc(), "e").limit(entities).collect()]
+    bit = F.lit(0)
+    for place, entity in enumerate(heaviest):
+        bit = F.when(F.col("e") == F.lit(entity), 1 << place).otherwise(bit)
+    rows = incidence.withColumn("bit", bit)
+    marks = rows.filter("bit > 0").groupBy("i").agg(F.bit_or("bit").alias("marks"))
+    return rows.filter("bit = 0").join(marks, "i", "left").select("e", "i", F.coalesce("marks", F.lit(0)).alias("marks"))
+
+
+def co_occurrence(incidence: DataFrame, entity: str, item: str, at_least: int = 1, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``item_a, item_b, n``: for each unordered item pair (``item_a < item_b``) the number of entities having both.
 
-    ``incidence`` holds distinct ``(entity, item)`` rows.  Pairs are formed per
-    entity; an entity with ``k`` items is cut into ``ceil(k / block_items)``
-    blocks and each block pair is formed by its own join group, so a heavy
-    entity (one account watching the whole catalog) is spread over many tasks
-    instead of one.  Counts are partially aggregated before the final shuffle.
+    ``incidence`` holds distinct ``(entity, item)`` rows, all with an entity.
+    Only pairs that ``at_least`` so many entities have are returned.  Such a pair
+    has an entity beside any ``at_least - 1`` others, so the pairs of that many of
+    the heaviest entities (one account watching the whole catalog) need no
+    listing: their items are marked, and marks that both items of a listed pair
+    carry are added to its count.
+
+    All other pairs are formed per entity; an entity with ``k`` items is cut into
+    ``ceil(k / block_items)`` blocks and each block pair is formed by its own join
+    group, so a heavy entity is spread over many tasks instead of one.  Counts
+    are partially aggregated before the final shuffle.
     """
     inc = incidence.select(F.col(entity).alias("e"), F.col(item).alias("i"))
     degree = inc.groupBy("e").agg(F.count(F.lit(1)).alias("k"))
+    inc = _marked(inc, degree, min(at_least - 1, MARKED_ENTITIES))
     blocked = inc.join(degree, "e").withColumn("nb", F.greatest(F.lit(1), F.ceil(F.col("k") / F.lit(block_items))))
     # Both sides of the pairing read the blocked rows; write them once.
     blocked = materialize(blocked.withColumn("blk", F.pmod(F.xxhash64("i"), F.col("nb"))), "co-occurrence-blocks")
     # Left rows meet every block at or after their own, right rows every block at or before.
     left = blocked.select(
-        "e", F.col("blk").alias("ba"), F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("bb"), F.col("i").alias("a")
+        "e", F.col("blk").alias("ba"), F.explode(F.sequence(F.col("blk"), F.col("nb") - 1)).alias("bb"), F.col("i").alias("a"),
+        F.col("marks").alias("marks_a"),
     )
     right = blocked.select(
-        "e", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blk"))).alias("ba"), F.col("blk").alias("bb"), F.col("i").alias("b")
+        "e", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blk"))).alias("ba"), F.col("blk").alias("bb"), F.col("i").alias("b"),
+        F.col("marks").alias("marks_b"),
     )
     pairs = left.join(right, ["e", "ba", "bb"]).filter((F.col("ba") != F.col("bb")) | (F.col("a") < F.col("b")))
-    ordered = pairs.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"))
-    return ordered.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
+    both = F.bit_count(F.col("marks_a").bitwiseAND(F.col("marks_b")))
+    ordered = pairs.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), both.alias("marked"))
+    counts = ordered.groupBy("item_a", "item_b").agg((F.count(F.lit(1)) + F.max("marked")).alias("n"))
+    return counts.filter(F.col("n") >= at_least)
 
 
 def _towards_least(edges: DataFrame) -> DataFrame:
@@ -83,18 +109,21 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 500,
-    steps_per_checkpoint: int = 5,
+    steps_per_checkpoint: int = 1,
 ) -> DataFrame:
     """``node, rank``: weighted PageRank over an undirected weighted graph.
 
     ``edges`` has ``src, dst, w`` with each undirected edge listed once.  Every
     node has an edge, so no rank leaks and ranks keep summing to 1.  Iterates
     ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)``; every
-    ``steps_per_checkpoint`` steps the ranks are checkpointed (cutting the
-    lineage) and the loop stops once a step changes no rank by ``tolerance``.
+    ``steps_per_checkpoint`` steps the ranks are stored (cutting the lineage)
+    and the loop stops once a step changes no rank by ``tolerance``.  The size of
+    stored ranks is known, so the next step sends them to the edges, which are
+    far more, instead of shuffling those.
     Ranks that have not settled after ``max_iterations`` steps raise an error.
     """
     checkpoint_dir(edges.sparkSession)
+    edges = materialize(edges, "pagerank-edges")  # read in both directions, for weights and transitions
     directed = edges.select("src", "dst", "w").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
     transitions = materialize(

@@ -48,7 +48,7 @@ def co_watched_title_pairs(spark: SparkSession, root: str) -> DataFrame:
     best = seed_counts.orderBy(F.col("n").desc()).limit(TOP_PAIRS).agg(F.min("n"), F.count(F.lit(1))).first()
     bound = best[0] if best[1] == TOP_PAIRS else 1
     candidates = viewers.filter(F.col("v") >= bound).select("movie_id")
-    counts = co_occurrence(incidence.join(candidates, "movie_id", "left_semi"), "user_id", "movie_id").filter(F.col("n") >= bound)
+    counts = co_occurrence(incidence.join(candidates, "movie_id", "left_semi"), "user_id", "movie_id", bound)
     top = counts.orderBy(F.col("n").desc(), "item_a", "item_b").limit(TOP_PAIRS)
     # At most a hundred rows remain, so numbering them in one partition is cheap.
     w = Window.orderBy(F.col("n").desc(), "item_a", "item_b")
@@ -79,8 +79,7 @@ def co_watch_edges(spark: SparkSession, root: str) -> DataFrame:
     incidence = viewer_titles(spark, root)
     viewers = incidence.groupBy("movie_id").agg(F.count(F.lit(1)).alias("v"))
     eligible = viewers.filter(F.col("v") >= MIN_SHARED_VIEWERS).select("movie_id")
-    pairs = co_occurrence(incidence.join(eligible, "movie_id", "left_semi"), "user_id", "movie_id")
-    counts = pairs.filter(F.col("n") >= MIN_SHARED_VIEWERS)
+    counts = co_occurrence(incidence.join(eligible, "movie_id", "left_semi"), "user_id", "movie_id", MIN_SHARED_VIEWERS)
     return counts.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"), F.col("n").alias("w"))
 
 
