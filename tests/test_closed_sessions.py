@@ -3,11 +3,12 @@
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from tests.helpers import bag
 from tests.test_streaming import EVENT_SCHEMA, T0, land
-from tiered.streaming.sessions import closed_sessions, join_sessions, read_closed_sessions
+from tiered.streaming.sessions import closed_sessions, join_by_viewer, join_sessions, read_closed_sessions
 
 MINUTE, DAY = dt.timedelta(minutes=1), dt.timedelta(days=1)
 
@@ -62,3 +63,17 @@ def test_each_session_comes_once_whatever_the_batches(spark, tmp_folder, files,
 def test_sessions_join_in_any_order():
     assert join_sessions([(0, 10, 2, 1.0), (50, 60, 1, 0.5), (35, 35, 1, 2.0)], 20) == [(0, 10, 2, 1.0), (35, 60, 2, 2.5)]
     assert join_sessions([(0, 10, 1, 1.0), (30, 30, 1, 0.0)], 20) == [(0, 30, 2, 1.0)]
+
+
+def test_viewers_that_share_a_state_keep_their_own_sessions():
+    rnd = random.Random(5)
+    rows = [(rnd.randint(1, 40), start, start + rnd.choice([0, 0, 30]), 1, 0.5) for start in rnd.choices(range(4000), k=900)]
+    rows.append((41, 2**62, 2**62, 1, 0.5))
+    found = join_by_viewer(pd.DataFrame(rows, columns=["viewers", "starts", "ends", "plays", "minutes"]), 20)
+    want = []
+    for viewer, start, end, _, _ in sorted(rows):
+        if want and want[-1][0] == viewer and start - want[-1][2] <= 20:
+            want[-1] = (viewer, want[-1][1], max(want[-1][2], end), want[-1][3] + 1, want[-1][4] + 0.5)
+        else:
+            want.append((viewer, start, end, 1, 0.5))
+    assert list(found.itertuples(index=False, name=None)) == want

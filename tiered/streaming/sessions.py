@@ -1,16 +1,19 @@
 """Viewer sessions that a stream emits once, when nothing that arrives later can change them.
 
-Each viewer's open sessions are kept as state with a timer: the watermark
-follows arrival times, and a session is over once the watermark has passed its
-end by more than the gap.  Plays that start in one session of another's reach
-join them, in whatever order they arrive.  A viewer's state holds at most one
-session for each gap that fits into the delay, however many plays they have.
+Open sessions are kept as state with a timer: the watermark follows arrival
+times, and a session is over once the watermark has passed its end by more than
+the gap.  Plays that start in one session of another's reach join them, in
+whatever order they arrive.  Of a viewer the state holds at most one session
+for each gap that fits into the delay, however many plays they have.  Viewers
+are dealt to ``VIEWER_GROUPS`` groups that share a state, as most viewers have few
+plays and a state of their own would cost more time than their plays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +24,40 @@ from tiered.functions.measures import valid_minutes
 from tiered.streaming.common import file_stream, run_available_now
 
 CLOSED_SESSIONS = "user_id long, session_start timestamp, session_end timestamp, plays long, minutes double"
-OPEN_SESSIONS = "starts array<long>, ends array<long>, plays array<long>, minutes array<double>"
+OPEN_SESSIONS = "viewers array<long>, starts array<long>, ends array<long>, plays array<long>, minutes array<double>"
 
 GAP_MINUTES = 30
 LATEST_DAYS = 12
 
+VIEWER_GROUPS = 256
+
 Session = tuple[int, int, int, float]
 
 
+def join_by_viewer(sessions: pd.DataFrame, gap: int) -> pd.DataFrame:
+    """Sessions ``viewers, starts, ends, plays, minutes`` where a viewer's no more than ``gap`` apart are one, by viewer and start."""
+    if not len(sessions):
+        return sessions
+    sessions = sessions.sort_values(["viewers", "starts"], kind="stable")
+    viewers, starts = sessions["viewers"].to_numpy(), sessions["starts"].to_numpy()
+    other = np.append(True, viewers[1:] != viewers[:-1])
+    # The latest end of a viewer's sessions so far: a running maximum over ranks that grow from viewer to viewer.
+    ends, ranks = np.unique(sessions["ends"].to_numpy(), return_inverse=True)
+    latest = ends[np.maximum.accumulate(np.cumsum(other) * len(ends) + ranks) % len(ends)]
+    first = np.flatnonzero(other | np.append(True, starts[1:] - latest[:-1] > gap))
+    return pd.DataFrame({
+        "viewers": viewers[first],
+        "starts": starts[first],
+        "ends": latest[np.append(first[1:], len(starts)) - 1],
+        "plays": np.add.reduceat(sessions["plays"].to_numpy(), first),
+        "minutes": np.add.reduceat(sessions["minutes"].to_numpy(), first),
+    })
+
+
 def join_sessions(sessions: Iterable[Session], gap: int) -> list[Session]:
-    """Sessions ``(start, end, plays, minutes)`` where those no more than ``gap`` apart are one, by start."""
-    joined: list[Session] = []
-    for start, end, plays, minutes in sorted(sessions):
-        if joined and start - joined[-1][1] <= gap:
-            first, last, before, sum_before = joined[-1]
-            joined[-1] = (first, max(last, end), before + plays, sum_before + minutes)
-        else:
-            joined.append((start, end, plays, minutes))
-    return joined
+    """One viewer's sessions ``(start, end, plays, minutes)`` where those no more than ``gap`` apart are one, by start."""
+    own = pd.DataFrame(sessions, columns=["starts", "ends", "plays", "minutes"]).assign(viewers=0)
+    return list(join_by_viewer(own, gap)[["starts", "ends", "plays", "minutes"]].itertuples(index=False, name=None))
 
 
 def closed_sessions(
@@ -65,28 +84,34 @@ def closed_sessions(
     # All rows move the watermark.  The filter is one expression over the arrival time, as Spark would run others before it.
     counted = F.when(F.col("user_id").isNotNull(), F.col("started_at") >= F.col("ingested_at") - delay).otherwise(False)
     events = events.withWatermark("ingested_at", f"{latest_days} days").filter(counted).dropDuplicates(["watch_id", "ingested_at"])
-    plays = events.select("user_id", "ingested_at", F.unix_micros("started_at").alias("at"), valid_minutes().alias("minutes"))
+    group = F.pmod(F.xxhash64("user_id"), F.lit(VIEWER_GROUPS)).alias("viewer_group")
+    plays = events.select(group, "user_id", "ingested_at", F.unix_micros("started_at").alias("at"), valid_minutes().alias("minutes"))
+
+    columns = ["viewers", "starts", "ends", "plays", "minutes"]
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = list(zip(*state.get)) if state.exists else []
+        kept = state.get if state.exists else ([], [], [], [], [])
+        types = ["int64", "int64", "int64", "int64", "float64"]
+        sessions = pd.DataFrame({name: np.array(values, dtype) for name, values, dtype in zip(columns, kept, types)})
         for batch in batches:
-            new = [(at, at, 1, minutes) for at, minutes in zip(batch["at"].tolist(), batch["minutes"].fillna(0.0).tolist())]
-            sessions = join_sessions(sessions + new, gap)
+            at = batch["at"].to_numpy()
+            new = {"viewers": batch["user_id"].to_numpy(), "starts": at, "ends": at, "plays": np.ones(len(at), "int64"), "minutes": batch["minutes"].fillna(0.0).to_numpy()}
+            sessions = join_by_viewer(pd.DataFrame({name: np.append(sessions[name].to_numpy(), new[name]) for name in columns}), gap)
         watermark = state.getCurrentWatermarkMs() * 1000
-        closed = [s for s in sessions if s[1] + gap < watermark]
-        left = [s for s in sessions if s[1] + gap >= watermark]
-        if left:
-            state.update(tuple(map(list, zip(*left))))
+        over = (sessions["ends"] + gap < watermark).to_numpy(dtype=bool)
+        closed, left = sessions[over], sessions[~over]
+        if len(left):
+            state.update(tuple(left[name].tolist() for name in columns))
             # A timer has milliseconds, and rings once the watermark is later.
-            state.setTimeoutTimestamp(max(min(s[1] for s in left) + gap, watermark + 1000) // 1000)
+            state.setTimeoutTimestamp(max(int(left["ends"].min()) + gap, watermark + 1000) // 1000)
         elif state.exists:
             state.remove()
-        if closed:
-            starts, ends, counts, minutes = zip(*closed)
-            at = [pd.to_datetime(list(times), unit="us", utc=True) for times in (starts, ends)]
-            yield pd.DataFrame({"user_id": key[0], "session_start": at[0], "session_end": at[1], "plays": counts, "minutes": minutes})
+        if len(closed):
+            at = [pd.to_datetime(closed[name].to_numpy(), unit="us", utc=True) for name in ("starts", "ends")]
+            found = {"user_id": closed["viewers"].to_numpy(), "session_start": at[0], "session_end": at[1]}
+            yield pd.DataFrame({**found, "plays": closed["plays"].to_numpy(), "minutes": closed["minutes"].to_numpy()})
 
-    sessions = plays.groupBy("user_id").applyInPandasWithState(
+    sessions = plays.groupBy("viewer_group").applyInPandasWithState(
         update, CLOSED_SESSIONS, OPEN_SESSIONS, "append", GroupStateTimeout.EventTimeTimeout
     )
     return run_available_now(sessions.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
