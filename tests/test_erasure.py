@@ -72,3 +72,10 @@ def test_a_stopped_run_is_finished(spark, tmp_folder, monkeypatch, step):
     assert bag(report.collect()) == [("users", 6, 2, 4, 1), ("watch_history", 6, 3, 3, 1)]
     assert spark.read.parquet(f"{tmp_folder}/watch_history").filter(F.col("user_id") == 1).count() == 0
     assert spark.read.parquet(f"{tmp_folder}/_erasure/run-000001/accounts").count() == 0
+
+
+def test_closed_accounts_are_not_sent_whole_to_every_executor(spark):
+    table, accounts = spark.range(100).withColumnRenamed("id", "user_id"), spark.range(10).withColumnRenamed("id", "user_id")
+    flagged = erasure._flagged(table, accounts)
+    assert "Broadcast" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert flagged.filter(erasure.CLOSED).count() == 10 and flagged.count() == 100

@@ -39,8 +39,12 @@ def closed_accounts(users: DataFrame) -> DataFrame:
 
 
 def _flagged(table: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``table`` with a flag on the rows of ``accounts``; one account may hold a large share of the rows."""
-    found = salted_lookup(table, accounts.withColumn(CLOSED, F.lit(True)), ["user_id"], table.columns)
+    """``table`` with a flag on the rows of ``accounts``; one account may hold a large share of the rows.
+
+    The accounts are shuffled, as they can be too many to send whole to every
+    executor, which Spark can't tell from the size of their stored ids.
+    """
+    found = salted_lookup(table, accounts.withColumn(CLOSED, F.lit(True)).hint("merge"), ["user_id"], table.columns)
     return found.select(*table.columns, F.coalesce(CLOSED, F.lit(False)).alias(CLOSED))
 
 
