@@ -3,10 +3,12 @@
 import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tiered.plans import models
+from tiered.session import materialize
 from tiered.sources.parquet import read_table
 
 JUNE_START = "2026-06-01T00:00:00Z"
@@ -109,3 +111,10 @@ def test_lapse_model_ranks_viewers_and_ignores_what_comes_later(spark, sf001, tm
     )
     changed = {r.user_id: r.lapse_probability for r in models.viewer_lapse_model(spark, tmp_folder).collect()}
     assert changed == {r.user_id: r.lapse_probability for r in found}
+
+
+def test_taste_clusters_keep_only_the_genres_that_a_viewer_watches(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(models, "materialize", lambda df, label: kept.append(materialize(df, label)) or kept[-1])
+    models.user_taste_clusters(spark, sf001)
+    assert all(isinstance(row.features, SparseVector) for row in kept[-1].limit(50).collect())

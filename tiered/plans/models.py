@@ -211,10 +211,10 @@ def user_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(GENRE_FEATURES - 1)), lambda i: F.coalesce(F.col("minutes")[i], F.lit(0.0)) / F.col("total")
     )
-    features = materialize(
-        viewers.select("user_id", (F.col("top") / F.col("total")).alias("top_genre_share"), array_to_vector(shares).alias("features")),
-        "viewer-genre-shares",
-    )
+    viewers = viewers.select("user_id", (F.col("top") / F.col("total")).alias("top_genre_share"), array_to_vector(shares).alias("shares"))
+    # The assembler stores only shares above 0; k-means keeps all vectors in memory, and most of their places are empty.
+    assembled = VectorAssembler(inputCols=["shares"], outputCol="features").transform(viewers).drop("shares")
+    features = materialize(assembled, "viewer-genre-shares")
     model = KMeans(k=TASTE_CLUSTERS, seed=42, featuresCol="features", predictionCol="cluster").fit(features)
     return model.transform(features).select("user_id", F.col("cluster").cast("int"), "top_genre_share")
 
