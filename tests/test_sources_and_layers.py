@@ -10,7 +10,7 @@ from tiered.plans.events import events_per_date, write_events_by_date
 from tiered.plans.layers import layer_inventory, run_layers
 from tiered.plans.silver import refine_silver
 from tiered.sinks.parquet import parquet_create, parquet_overwrite
-from tiered.sources.csv import csv_dataset_scan, csv_scan, list_csv_dataset, table_name_of
+from tiered.sources.csv import csv_dataset_scan, csv_reader, csv_scan, cut_large_files, list_csv_dataset, table_name_of
 
 
 def write(folder, name, text):
@@ -223,3 +223,24 @@ def test_silver_inside_bronze_is_refused(spark, tmp_folder):
     for bronze, silver in [("lake", "lake/"), ("lake", "lake/silver"), ("lake/bronze", "lake")]:
         with pytest.raises(ValueError):
             refine_silver(spark, f"{tmp_folder}/{bronze}", f"{tmp_folder}/{silver}")
+
+
+def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_folder):
+    words = ["plain", "two\nlines", 'a ""quoted"" word', "x,\r\ny\n\nz", "", "é\n" * 9]
+    text = "id,text,n\n" + "".join(f'{i},"{words[i * i % 11 % 6]}",{i * 2}\n' for i in range(4000))
+    path = write(tmp_folder, "t.csv", text)
+    settings = {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "0"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        cut = cut_large_files(spark, path, "rfc4180", whole_bytes=10_000)
+        assert list(cut.values()) == [f"file:{path}"] and list(cut) != list(cut.values())
+        found, whole = csv_reader(spark, dialect="rfc4180").csv(list(cut)), csv_scan(spark, path, dialect="rfc4180")
+        assert len(found.inputFiles()) > 4 and found.schema == whole.schema
+        assert sorted(found.collect()) == sorted(whole.collect()) and found.count() == 4000
+        stray = write(tmp_folder, "stray.csv", text + '4000,5" pipe,1\n')  # read as before
+        assert list(cut_large_files(spark, stray, "rfc4180", whole_bytes=10_000)) == [f"file:{stray}"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

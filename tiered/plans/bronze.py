@@ -13,6 +13,7 @@ from the footers of the written files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,7 +24,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tiered.session import path_exists
 from tiered.sinks.parquet import parquet_create, parquet_overwrite, table_complete
-from tiered.sources.csv import csv_scan, list_csv_dataset, part_files
+from tiered.sources.csv import csv_reader, csv_scan, cut_large_files, list_csv_dataset, part_files
 
 BRONZE_MANIFEST_SCHEMA = "table_name string, status string, rows_read bigint, rows_written bigint, error string, data_files bigint"
 
@@ -99,7 +100,7 @@ def ingest_bronze(
     A missing source folder raises; two files mapping to one table name raise
     before anything is written.  Up to ``parallelism`` files are ingested at
     once as concurrent Spark jobs, which keeps the cluster busy when single
-    files (a multi-line CSV file is read by one task) cannot fill it.
+    files cannot fill it.
     """
     if not path_exists(spark, source_dir):
         raise FileNotFoundError(f"source folder {source_dir} does not exist")
@@ -174,12 +175,15 @@ def ingest_with_schema(
     if if_exists == "keep" and path_exists(spark, target):
         raise FileExistsError(f"{target} already exists; ingest with if_exists='overwrite' to replace it")
     fields = list(schema.fields) + [StructField(QUARANTINE_COLUMN, StringType(), True)]
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": QUARANTINE_COLUMN, **dict(options or {})}
+    cut, source = cut_large_files(spark, path, dialect, **options), F.input_file_name()
+    for part, file in cut.items():
+        if part != file:
+            file = re.sub("^file:/(?!/)", "file:///", file)  # as Spark names the files it reads
+            source = F.when(F.input_file_name().contains(f"/{part.rsplit('/', 1)[-1]}/"), F.lit(file)).otherwise(source)
     parsed = (
-        csv_scan(
-            spark, path, StructType(fields), dialect,
-            mode="PERMISSIVE", columnNameOfCorruptRecord=QUARANTINE_COLUMN, **dict(options or {}),
-        )
-        .withColumn("_source_file", F.input_file_name())
+        csv_reader(spark, StructType(fields), dialect, **options).csv(list(cut) or path)
+        .withColumn("_source_file", source)
         .persist(StorageLevel.DISK_ONLY)
     )
     try:

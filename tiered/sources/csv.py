@@ -6,9 +6,9 @@ Three dialects are offered:
   break splits a record and doubled quotes are not unescaped; this is what a
   plain ``spark.read.csv(path, header=True, inferSchema=True)`` does.
 * ``"rfc4180"`` – fields may hold commas, doubled quotes and line breaks; a
-  missing field is null while a quoted empty field is the empty string.  Files
-  in this dialect cannot be split between tasks (``multiLine``), so use it only
-  where records really contain line breaks.
+  missing field is null while a quoted empty field is the empty string.  Spark
+  does not split such files (``multiLine``), so large ones are first cut
+  between records; use it only where records really contain line breaks.
 * ``"rfc4180_lines"`` – the same for files without line breaks inside fields;
   large files are split between tasks.
 
@@ -22,7 +22,8 @@ import fnmatch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tiered.session import is_hidden, list_entries
+from tiered.session import is_hidden, list_entries, path_exists
+from tiered.sources.records import WHOLE_BYTES, cut_at_records
 
 # A null marker that never occurs in text; an unquoted empty field still reads as null.
 _NO_NULL_TOKEN = "\u0000"
@@ -63,7 +64,27 @@ def csv_scan(
     Without ``schema`` the column types are inferred from the values, which costs
     one extra pass over the file when the DataFrame is created.
     """
-    return csv_reader(spark, schema, dialect, **options).csv(path)
+    cut = cut_large_files(spark, path, dialect, **options)
+    return csv_reader(spark, schema, dialect, **options).csv(list(cut) or path)
+
+
+# Settings under which quotes or lines are not those that a file is cut by.
+_OTHER_LINES = {"encoding", "charset", "linesep", "comment", "quote"}
+
+
+def cut_large_files(spark: SparkSession, path: str, dialect: str = "spark", whole_bytes: int | None = None, **options) -> dict[str, str]:
+    """What to read instead of ``path``, and the file that it comes from; nothing if no file there needs to be cut."""
+    settings = {key.lower(): str(value) for key, value in {"header": "true", **DIALECTS.get(dialect, {}), **options}.items()}
+    sep = settings.get("sep", settings.get("delimiter", ","))
+    known = settings.get("escape") == '"' and settings["header"].lower() == "true" and len(sep) == 1 and not _OTHER_LINES & set(settings)
+    if settings.get("multiline", "").lower() != "true" or not known or not path_exists(spark, path):
+        return {}
+    files = [entry for entry in list_entries(spark, path) if not is_hidden(entry[0])]
+    large = [full for _, full, _, size in files if size > (whole_bytes or WHOLE_BYTES)]
+    if not large or any(is_dir for _, _, is_dir, _ in files):
+        return {}
+    parts = {full: cut_at_records(spark, full, sep) for full in large}
+    return {parts.get(full) or full: full for _, full, _, _ in files}
 
 
 def table_name_of(file_name: str) -> str:
