@@ -27,6 +27,17 @@ WORD_END = "</w>"
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+def newer_letters() -> np.ndarray:
+    """Whether each code point is a letter or digit to ``regex`` only, whose Unicode is newer than the tokenizer's, to which it is a sign."""
+    points = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
+    newer = np.zeros(0x110000, dtype=bool)
+    newer[[ord(c) for c in regex.findall(r"[\p{L}\p{N}]", points) if unicodedata.category(c) == "Cn"]] = True
+    return newer
+
+
+NEWER_LETTERS = newer_letters()
+
+
 def byte_letters() -> dict[str, int]:
     """The letter by which byte-level vocabularies write each byte: itself where it can be seen, else one from U+0100 on."""
     seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,6 +65,12 @@ class WordEncoder(Encoder):
         special = "|".join(regex.escape(token["content"]) for token in form["added_tokens"])
         self._odd = regex.compile(r"[\x00-\x1F\x7F-\x9F]" + ("|" + special if special else ""))
 
+    def _is_odd(self, text: str) -> bool:
+        """Whether ``text`` has something that only the tokenizer itself splits rightly."""
+        if self._odd.search(text):
+            return True
+        return not text.isascii() and bool(NEWER_LETTERS[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")].any())
+
     def _parts(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """Every text as words with the white space after them, which is one or more spaces."""
         rows, data = text_buffers(texts)
@@ -76,9 +93,9 @@ class WordEncoder(Encoder):
         _, offsets, data = parts.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[: len(parts) + 1]
         text, odd = data.to_pybytes()[: offsets[-1]].decode("utf-8"), {}
-        if self._odd.search(text):
+        if self._is_odd(text):
             words = [part.decode("utf-8") for part in parts.to_pylist()]
-            odd = {i: self._whole.encode(word, add_special_tokens=False).ids for i, word in enumerate(words) if self._odd.search(word)}
+            odd = {i: self._whole.encode(word, add_special_tokens=False).ids for i, word in enumerate(words) if self._is_odd(word)}
             text = "".join(" " * word.count(" ") if i in odd else word for i, word in enumerate(words))
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # "Σ" has one small form here, also at a word's end
         ranks = np.array(self._bpe.encode_ordinary(WORD_PARTS.sub("\\g<0>\0", text)), dtype=np.int32)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from llm.whole_packing import complete_bins, pack_whole_documents, read_tokenizer
-from llm.word_tokens import WordEncoder
+from llm.word_tokens import NEWER_LETTERS, WordEncoder
 from tests.llm.odd_rows import TEXTS, documents
 
 PLAIN = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -31,6 +31,12 @@ def test_ids_are_the_tokenizers(texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(t) for t in texts]
 
 
+def test_letters_newer_than_the_tokenizer_are_signs():
+    texts = [f":{chr(c)}a" for c in np.flatnonzero(NEWER_LETTERS)[::500]] + [":\U0003d000"]
+    ids, bounds = ENCODER.encode(pa.array(texts, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(t) for t in texts]
+
+
 def fewest_bins(lengths, capacity):
     """Exact, by trying every place for every length."""
     best = len(lengths)
