@@ -6,14 +6,15 @@
   more neighbours are parted, so clusterings are added until enough made-up
   neighbours at the least cosine share a shard.
 * Graph: every shard links its vectors to their nearest ones and prunes links
-  that a nearer neighbour already covers.  A vector's lists from its shards are
-  united.
-* Search: every vector is searched for from the shard's medoid and from itself.
-  The search walks greedily towards it, then widens over all that lie in range.
+  that a nearer neighbour already covers.
+* Search: every vector is searched for in the graph of each of its shards, from
+  the shard's medoid and from itself.  The search walks greedily towards it, then
+  widens over all that lie in range.
 * Links are confirmed by cosine in double precision, and the recall is audited
   against brute force.
 
-Equal vectors are searched once.  A crowd of close vectors that no centre
+The rounds of clustering carry only vectors whose shard is still too large; what
+they leave behind are ids.  Equal vectors are searched once.  A crowd of close vectors that no centre
 parts is dealt out in blocks, each pair of blocks to a task of its own.
 """
 
@@ -35,6 +36,8 @@ MIN_COSINE = 0.93
 CLUSTERINGS, MEETING = 3, 0.95
 PROBES = 1024
 SHARD_ROWS = 1024
+#: Rows of a large shard that one call compares with its centres, and vectors that are searched for at a time.
+SPLIT_ROWS, QUERIES = 8192, 64
 CENTRES = 8
 NEAREST, DEGREE, ALPHA = 64, 24, 1.2
 BEAM = 16
@@ -46,23 +49,21 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The vectors of one length in double precision, scaled to length 1."""
+    vectors = _matrix(column).astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
-    """``leader`` (the smallest id), ``copies``, ``space`` and the ``unit`` vector of equal usable vectors of a label."""
+    """``leader`` (the smallest id), ``copies``, ``space`` and the ``embedding`` of equal usable vectors of a label."""
     usable = vectors.filter(
         "vec_id is not null and label is not null and exists(embedding, x -> x <> 0)"
         " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [np.array(v, dtype=np.float64) for v in batch.column("embedding").to_pylist()]
-            units = pa.array([v / np.linalg.norm(v) for v in own], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], units], ["leader", "copies", "space", "unit"])
-
     space = F.concat_ws(":", "label", F.size("embedding"))  # vectors of other lengths are not comparable
     classes = usable.groupBy(space.alias("space"), "embedding").agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
-    classes = classes.select("leader", "copies", "space", "embedding")
-    return classes.mapInArrow(scale, "leader long, copies long, space string, unit array<double>")
+    return classes.select("leader", "copies", "space", "embedding")
 
 
 def _apart(centres: np.ndarray, least: float) -> np.ndarray:
@@ -80,25 +81,26 @@ def _probes(classes: DataFrame, least: float) -> DataFrame:
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             turned = []
-            for leader, unit in zip(batch.column("leader").to_pylist(), batch.column("unit").to_pylist()):
-                unit = np.array(unit)
+            for leader, unit in zip(batch.column("leader").to_pylist(), batch.column("embedding").to_pylist()):
+                unit = np.array(unit, dtype=np.float64) / np.linalg.norm(unit)
                 aside = np.random.default_rng(leader & 0xFFFFFFFF).normal(size=len(unit))
                 aside -= (aside @ unit) * unit
                 turned.append(least * unit + math.sqrt(1 - least**2) * aside / np.linalg.norm(aside) if len(unit) > 1 else unit)
             columns = [batch.column("leader"), pa.array([0] * len(turned), pa.int64()), batch.column("space"), pa.array(turned, pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["leader", "copies", "space", "unit"])
+            yield pa.RecordBatch.from_arrays(columns, ["leader", "copies", "space", "embedding"])
 
     drawn = classes.orderBy(F.xxhash64("leader"), "leader").limit(PROBES)
-    return drawn.select("leader", "copies", "space", "unit").mapInArrow(turn, "leader long, copies long, space string, unit array<double>")
+    return drawn.select("leader", "copies", "space", "embedding").mapInArrow(turn, "leader long, copies long, space string, embedding array<double>")
 
 
 def _clustered(classes: DataFrame, least: float) -> DataFrame:
-    """``leader, copies, unit`` once for each clustering, with the ``shard`` it is in there; small spaces are one shard."""
+    """``leader, copies`` once for each clustering, with the ``shard`` it is in there; small spaces are one shard."""
     sizes = classes.groupBy("space").agg(F.count("*").alias("rows"))
     large = materialize(sizes.filter(f"rows > {SHARD_ROWS}").select("space"), "large-spaces")
-    placed = classes.join(large, "space", "left_anti").select("leader", "copies", "unit", F.concat_ws("#", F.lit(1), "space").alias("shard"))
+    placed = classes.join(large, "space", "left_anti").select("leader", "copies", F.concat_ws("#", F.lit(1), "space").alias("shard"))
     split = classes.join(large, "space")
-    probes = materialize(_probes(split, least), "probes")
+    probes = _probes(split, least).withColumn("embedding", F.col("embedding").cast(classes.schema["embedding"].dataType))
+    probes = materialize(probes, "probes")
     wanted = probes.count()
     if not wanted:
         return placed
@@ -116,81 +118,109 @@ def _clustered(classes: DataFrame, least: float) -> DataFrame:
 
 
 def _split(rows: DataFrame, least: float, numbers: range) -> DataFrame:
-    """``rows`` in the shards of the clusterings ``numbers``.  Rows without copies are no centres."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, centres = np.array(batch.column("shard").to_pylist(), dtype=object), batch.column("centres")
-            open_rows = np.flatnonzero(centres.is_valid().to_numpy(zero_copy_only=False))
-            by_shard: dict[str, list[int]] = {}
-            for i in open_rows.tolist():
-                by_shard.setdefault(names[i], []).append(i)
-            for shard, own in by_shard.items():
-                known = _apart(np.array(centres[own[0]].as_py()), least)
-                near = (_matrix(batch.column("unit").take(pa.array(own))) @ known.T).argmax(axis=1)
-                names[own] = [f"{shard}/{n}" for n in near.tolist()] if len(known) > 1 else f"{shard}!"
-            columns = [batch.column("leader"), batch.column("copies"), batch.column("unit"), pa.array(names.tolist(), pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["leader", "copies", "unit", "shard"])
-
-    placed = rows.select("leader", "copies", "unit", "space", F.explode(F.array(*map(F.lit, numbers))).alias("n"))
-    placed = materialize(placed.select("leader", "copies", "unit", F.concat_ws("#", "n", "space").alias("shard")), "vector-shards")
-    attempt = 0
+    """``leader, copies`` of ``rows`` and their ``shard`` in each of the clusterings ``numbers``.  Rows without copies are no centres."""
+
+    def assign(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        if not rows.num_rows or not centres.num_rows:
+            return rows.select(["leader", "copies", "embedding", "shard"])
+        shard = rows.column("shard")[0].as_py()
+        known = _apart(_units(centres.column("centres").combine_chunks().flatten()), least)
+        near = (_units(rows.column("embedding")) @ known.T).argmax(axis=1)
+        names = pa.array([f"{shard}/{n}" for n in range(len(known))] if len(known) > 1 else [f"{shard}!"])
+        return rows.select(["leader", "copies", "embedding"]).append_column("shard", names.take(pa.array(near)))
+
+    placed = rows.select("leader", "copies", "embedding", "space", F.explode(F.array(*map(F.lit, numbers))).alias("n"))
+    placed = materialize(placed.select("leader", "copies", "embedding", F.concat_ws("#", "n", "space").alias("shard")), "vector-shards")
+    settled, attempt = None, 0
     while True:
         large = placed.filter("copies > 0 and not endswith(shard, '!')").groupBy("shard").agg(F.count("*").alias("rows"))
-        large = materialize(large.filter(f"rows > {SHARD_ROWS}"), "large-shards")
+        large = large.filter(f"rows > {SHARD_ROWS}").withColumn("blocks", F.ceil(F.col("rows") / SPLIT_ROWS))
+        large = materialize(large, "large-shards")
+        small = placed.join(large, "shard", "left_anti").select("leader", "copies", "shard")
+        settled = small if settled is None else settled.unionByName(small)
         if not large.limit(1).count():
-            return placed
+            return settled
         # More are drawn than needed; a shard that still gets too few has another draw in the next round.
         attempt += 1
-        drawn = placed.filter("copies > 0").join(large, "shard").withColumn("draw", F.xxhash64("leader", "shard", F.lit(attempt)))
-        drawn = drawn.filter(f"pmod(draw, rows) < {4 * CENTRES}").select("shard", F.struct("draw", F.col("unit").cast("array<float>").alias("unit")).alias("c"))
-        centres = drawn.groupBy("shard").agg(F.slice(F.sort_array(F.collect_list("c")), 1, CENTRES).getField("unit").alias("centres"))
-        placed = placed.join(centres.filter(F.size("centres") == CENTRES), "shard", "left").mapInArrow(assign, placed.schema)
+        still = placed.join(large, "shard")
+        drawn = still.filter("copies > 0").withColumn("draw", F.xxhash64("leader", "shard", F.lit(attempt)))
+        drawn = drawn.filter(f"pmod(draw, rows) < {4 * CENTRES}").select("shard", "blocks", F.struct("draw", "embedding").alias("c"))
+        centres = drawn.groupBy("shard", "blocks").agg(F.slice(F.sort_array(F.collect_list("c")), 1, CENTRES).getField("embedding").alias("centres"))
+        centres = centres.filter(F.size("centres") == CENTRES)
+        centres = centres.select(F.col("shard").alias("parted"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("part"), "centres")
+        still = still.select("leader", "copies", "embedding", "shard", F.expr("pmod(xxhash64(leader), blocks)").alias("block"))
+        placed = still.groupBy("shard", "block").cogroup(centres.groupBy("parted", "part")).applyInArrow(assign, placed.schema)
         placed = materialize(placed, "vector-shards")
 
 
-def pruned_neighbours(units: np.ndarray) -> list[np.ndarray]:
-    """Each vector's neighbours, nearest first, without those that a nearer neighbour covers."""
-    near = units @ units.T
-    np.fill_diagonal(near, -2)
-    count = min(NEAREST, len(units) - 1)
-    lists = []
-    for i in range(len(units)):
-        left = np.argpartition(-near[i], count - 1)[:count] if count else np.zeros(0, dtype=np.int64)
-        left, kept = left[np.argsort(-near[i, left], kind="stable")], []
-        while len(left) and len(kept) < DEGREE:
-            kept.append(left[0])
-            left = left[1:]
-            left = left[ALPHA * (1 - near[kept[-1], left]) > 1 - near[i, left]]
-        lists.append(np.array(kept, dtype=np.int64))
-    return lists
-
-
-def both_ways(ids: np.ndarray, lists: pa.ChunkedArray) -> np.ndarray:
-    """Which vectors are neighbours: one names the other in its list, so that no vector is out of reach."""
-    near = pa.concat_arrays([chunk.flatten() for chunk in lists.chunks]).to_numpy(zero_copy_only=False)
-    owner = np.repeat(np.arange(len(ids)), np.concatenate([chunk.value_lengths().to_numpy(zero_copy_only=False) for chunk in lists.chunks]))
-    places = np.searchsorted(ids, near).clip(max=len(ids) - 1)
-    owner, places = owner[ids[places] == near], places[ids[places] == near]
-    neighbours = np.zeros((len(ids), len(ids)), dtype=bool)
-    neighbours[owner, places] = neighbours[places, owner] = True
-    return neighbours
-
-
-def in_range(units: np.ndarray, neighbours: np.ndarray, query: int, medoid: int, least: float) -> np.ndarray:
-    """All vectors that the search finds within ``least`` cosine of the query."""
-    cosine = np.full(len(units), -2.0)
-    waiting = np.zeros(len(units), dtype=bool)
-    fresh, beam = np.unique([query, medoid]), min(BEAM, len(units))
+def pruned_neighbours(cosines: np.ndarray) -> np.ndarray:
+    """Which vectors are neighbours: one is among the other's nearest and no nearer neighbour covers it.
+
+    Links go both ways, so that no vector is out of reach.
+    """
+    size = len(cosines)
+    count, rows = min(NEAREST, size - 1), np.arange(size)
+    neighbours = np.zeros((size, size), dtype=bool)
+    if not count:
+        return neighbours
+    others = cosines.astype(np.float32)
+    np.fill_diagonal(others, -2)
+    nearest = np.argpartition(others, size - count, axis=1)[:, size - count :]
+    nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(others, nearest, axis=1), axis=1, kind="stable"), axis=1)
+    reach, left = 1 - np.take_along_axis(others, nearest, axis=1), np.ones(nearest.shape, dtype=bool)
+    for _ in range(DEGREE):
+        rows = rows[left[rows].any(axis=1)]
+        if not len(rows):
+            break
+        first = left[rows].argmax(axis=1)
+        kept = nearest[rows, first]
+        neighbours[rows, kept] = True
+        left[rows, first] = False
+        left[rows] &= ALPHA * (1 - others[kept[:, None], nearest[rows]]) > reach[rows]
+    return neighbours | neighbours.T
+
+
+def in_range(cosines: np.ndarray, neighbours: np.ndarray, medoid: int, least: float) -> np.ndarray:
+    """Which vectors the search for each vector finds within ``least`` cosine of it, as a matrix."""
+    size = len(cosines)
+    owners, ends = np.nonzero(neighbours)
+    starts = np.searchsorted(owners, np.arange(size + 1))
+    degrees, beam = np.diff(starts), min(BEAM, size)
+    found = np.zeros((size, size), dtype=bool)
+    for begin in range(0, size, QUERIES):
+        own = cosines[begin : begin + QUERIES].ravel()
+        met, waiting = np.full(own.shape, -2.0), np.zeros(own.shape, dtype=bool)
+        queries = np.arange(len(own) // size)
+        fresh = np.concatenate([queries * size + queries + begin, queries * size + medoid])
+        while len(fresh):
+            met[fresh], waiting[fresh] = own[fresh], True
+            worst = np.partition(met.reshape(-1, size), size - beam, axis=1)[:, size - beam]
+            step = np.flatnonzero(waiting)
+            step = step[met[step] >= np.minimum(worst, least)[step // size]]
+            waiting[step] = False
+            query, at = np.divmod(step, size)
+            counts = degrees[at]
+            places = np.arange(counts.sum()) + np.repeat(starts[at] - np.cumsum(counts) + counts, counts)
+            fresh = np.repeat(query * size, counts) + ends[places]
+            fresh = fresh[met[fresh] == -2]
+        found[begin : begin + QUERIES] = (met >= least).reshape(-1, size)
+    np.fill_diagonal(found, False)
+    return found | found.T
+
+
+def least_reachable(linked: np.ndarray) -> np.ndarray:
+    """The smallest place that each one reaches over the links of a symmetric matrix."""
+    least = np.arange(len(linked))
+    owners, ends = np.nonzero(linked)
+    if not len(owners):
+        return least
+    first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
     while True:
-        cosine[fresh], waiting[fresh] = units[fresh] @ units[query], True
-        worst = np.partition(cosine, -beam)[-beam]
-        step = np.flatnonzero(waiting & (cosine >= min(worst, least)))
-        if not len(step):
-            found = np.flatnonzero(cosine >= least)
-            return found[found != query]
-        waiting[step] = False
-        fresh = np.flatnonzero(neighbours[step].any(axis=0) & (cosine == -2))
+        before = least.copy()
+        least[owners[first]] = np.minimum(least[owners[first]], np.minimum.reduceat(least[ends], first))
+        least = least[least]
+        if (before == least).all():
+            return least
 
 
 def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
@@ -204,45 +234,30 @@ def embedding_links(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     component.  Rows that repeat an id count as copies.
     """
     classes = materialize(distinct_vectors(vectors), "distinct-vectors")
-    placed = _clustered(classes, least)
-    shards = placed.groupBy("leader").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_ROWS)).alias("blocks"))
-    members = placed.join(blocks, "shard").join(shards, "leader").withColumn("block", F.expr("pmod(xxhash64(leader), blocks)"))
+    placed = materialize(_clustered(classes, least).select("leader", "shard"), "placed-vectors")
+    shards = placed.groupBy("leader").agg(F.transform(F.sort_array(F.collect_list("shard")), lambda shard: F.xxhash64(shard)).alias("shards"))
+    blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("blocks"))
+    members = placed.join(blocks, "shard").withColumn("block", F.expr("pmod(xxhash64(leader), blocks)"))
     tasks = F.expr("transform(sequence(0, blocks - 1), b -> struct(least(b, block) AS low, greatest(b, block) AS high))")
-    members = members.withColumn("task", F.explode(tasks)).select("shard", "task.low", "task.high", "block", "leader", "copies", "unit", "shards")
-    members = materialize(members, "graph-members")
-
-    def build(group: pa.Table) -> pa.Table:
-        ids = group.column("leader").to_numpy()
-        near = [ids[found] for found in pruned_neighbours(_matrix(group.column("unit")))]
-        return pa.table({"leader": ids, "near": pa.array(near, pa.list_(pa.int64()))})
+    members = members.select("leader", F.xxhash64("shard").alias("shard"), "block", F.explode(tasks).alias("task"))
+    whole = classes.join(shards, "leader").select("leader", "copies", "embedding", "shards")
+    members = members.select("leader", "shard", "task.low", "task.high", "block").join(whole, "leader")
 
     def search(group: pa.Table) -> pa.Table:
         group = group.sort_by("leader")
-        ids, units, copies = group.column("leader").to_numpy(), _matrix(group.column("unit")), group.column("copies").to_numpy()
-        shards, blocks = np.array(group.column("shards").to_pylist()), group.column("block").to_numpy()
-        here = int(np.flatnonzero(shards[0] == group.column("shard")[0].as_py())[0])
-        across = group.column("low")[0].as_py() != group.column("high")[0].as_py()
-        neighbours = both_ways(ids, group.column("near"))
-        medoid, least_linked = int((units @ units.mean(axis=0)).argmax()), np.arange(len(ids))
-        counts, linked = np.zeros(len(ids), dtype=np.int64), []
-        for i in range(len(ids)):
-            found = in_range(units, neighbours, i, medoid, least)
-            linked.append(found)
-            met = (shards[found, :here] == shards[i, :here]).any(axis=1)  # counted in an earlier clustering
-            counts[i] = copies[found[~met & ((blocks[found] != blocks[i]) | (not across))]].sum()
-        ends = np.concatenate([np.full(len(found), i) for i, found in enumerate(linked)]), np.concatenate(linked)
-        while True:  # spread the least place over all links
-            before = least_linked.copy()
-            np.minimum.at(least_linked, ends[0], before[ends[1]])
-            np.minimum.at(least_linked, ends[1], before[ends[0]])
-            if (before == least_linked).all():
-                return pa.table({"leader": ids, "links": counts, "least": ids[least_linked]})
-
-    by_task = ["shard", "low", "high"]
-    lists = members.groupBy(*by_task).applyInArrow(build, "leader long, near array<long>")
-    lists = lists.groupBy("leader").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = members.join(lists, "leader").groupBy(*by_task).applyInArrow(search, "leader long, links long, least long")
+        ids, units, copies = group.column("leader").to_numpy(), _units(group.column("embedding")), group.column("copies").to_numpy()
+        shards, blocks = _matrix(group.column("shards")), group.column("block").to_numpy()
+        cosines = units @ units.T
+        linked = in_range(cosines, pruned_neighbours(cosines), int((units @ units.mean(axis=0)).argmax()), least)
+        least_linked = ids[least_reachable(linked)]
+        for earlier in shards.T[: int(np.flatnonzero(shards[0] == group.column("shard")[0].as_py())[0])]:
+            linked &= earlier[:, None] != earlier  # counted in an earlier clustering
+        if group.column("low")[0].as_py() != group.column("high")[0].as_py():
+            linked &= blocks[:, None] != blocks
+        counts = np.array([copies[row].sum() for row in linked], dtype=np.int64)
+        return pa.table({"leader": ids, "links": counts, "least": least_linked})
+
+    found = members.groupBy("shard", "low", "high").applyInArrow(search, "leader long, links long, least long")
     found = materialize(found, "vector-links")
 
     edges = found.filter("leader <> least").select(F.col("leader").alias("src"), F.col("least").alias("dst"))
@@ -274,7 +289,7 @@ def audited_recall(vectors: DataFrame, links: DataFrame, least: float = MIN_COSI
     by_space: dict[str, list] = {}
     for row in drawn:
         by_space.setdefault(row.space, []).append(row)
-    units = {space: np.array([r.unit for r in rows]) for space, rows in by_space.items()}
+    units = {space: _units(pa.array([r.embedding for r in rows])) for space, rows in by_space.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,7 +298,7 @@ def audited_recall(vectors: DataFrame, links: DataFrame, least: float = MIN_COSI
             for space, own in units.items():
                 at = np.flatnonzero(spaces == space)
                 if len(at):
-                    near = own @ _matrix(batch.column("unit").take(pa.array(at))).T >= least
+                    near = own @ _units(batch.column("embedding").take(pa.array(at))).T >= least
                     total += int((near * copies[at]).sum())
             yield pa.RecordBatch.from_arrays([pa.array([total])], ["links"])
 

@@ -79,3 +79,21 @@ def test_shards_that_draw_too_few_centres_draw_again(spark, monkeypatch):
     monkeypatch.setattr(links_module, "CENTRES", 2)
     placed = links_module._clustered(distinct_vectors(spark.createDataFrame(rows, SCHEMA)).cache(), 0.93)
     assert placed.filter("not endswith(shard, '!')").groupBy("shard").count().agg(F.max("count")).first()[0] <= 20
+
+
+def test_later_rounds_carry_only_vectors_of_large_shards(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    carried, store = [], links_module.materialize
+
+    def counted(rows, label):
+        stored = store(rows, label)
+        if label == "vector-shards":
+            carried.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(links_module, "SHARD_ROWS", 100)
+    monkeypatch.setattr(links_module, "materialize", counted)
+    rows = [(i, rng.normal(size=8).tolist(), 0, "x") for i in range(1000)]
+    placed = links_module._clustered(distinct_vectors(spark.createDataFrame(rows, SCHEMA)).cache(), 0.999)
+    assert carried[-1] < carried[0]
+    assert placed.select("leader").distinct().count() == len(rows)
