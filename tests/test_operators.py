@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tiered.functions.text import normalize_text
 from tiered.functions.time import hour_start, month_start, utc_date, utc_hour
-from tiered.operators.graph import co_occurrence, connected_components
+from tiered.operators.graph import co_occurrence, connected_components, pagerank
 from tiered.operators.joins import membership_flag, next_event_after, salted_join
 from tiered.operators.quantiles import exact_percentiles
 from tiered.operators.sessions import sessionize
@@ -194,3 +195,13 @@ def test_scratch_tables_are_removed_on_request(spark):
     assert path_exists(spark, path)
     assert remove_scratch(spark) >= 1 and not path_exists(spark, path)
     assert remove_scratch(spark) == 0
+
+
+def test_pagerank_settles_in_few_passes(spark):
+    edges = [(0, i, i) for i in range(1, 8)] + [(8, 9, 2)]
+    w = np.zeros((10, 10))
+    for a, b, weight in edges:
+        w[a, b] = w[b, a] = weight
+    want = np.linalg.solve(np.eye(10) - 0.85 * w / w.sum(axis=0), np.full(10, 0.015))
+    got = {r.node: r.rank for r in pagerank(spark.createDataFrame(edges, "src long, dst long, w long"), max_iterations=10).collect()}
+    assert len(got) == 10 and max(abs(got[i] - want[i]) for i in range(10)) < 1e-11

@@ -104,50 +104,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node").distinct().join(labels, "node", "left").select("node", F.coalesce("least", "node").alias("component"))
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
-    steps_per_checkpoint: int = 1,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 500) -> DataFrame:
     """``node, rank``: weighted PageRank over an undirected weighted graph.
 
     ``edges`` has ``src, dst, w`` with each undirected edge listed once.  Every
-    node has an edge, so no rank leaks and ranks keep summing to 1.  Iterates
-    ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)``; every
-    ``steps_per_checkpoint`` steps the ranks are stored (cutting the lineage)
-    and the loop stops once a step changes no rank by ``tolerance``.  The size of
-    stored ranks is known, so the next step sends them to the edges, which are
-    far more, instead of shuffling those.
-    Ranks that have not settled after ``max_iterations`` steps raise an error.
+    node has an edge, so no rank leaks and ranks sum to 1.  They solve
+    ``r(b) = (1 - d) / N + d * sum_a r(a) * w(a, b) / W(a)``, where ``W(a)`` sums
+    a's weights.  As weights are the same in both directions, conjugate gradients
+    solve these equations, in far fewer passes over the edges than putting ranks
+    into the right side again and again.  Every pass stores the nodes' values,
+    which cuts the lineage.  The loop stops once no equation is off by
+    ``tolerance``; ranks that are not there after ``max_iterations`` passes raise
+    an error.
     """
     checkpoint_dir(edges.sparkSession)
-    edges = materialize(edges, "pagerank-edges")  # read in both directions, for weights and transitions
+    edges = materialize(edges, "pagerank-edges")  # read in both directions by every pass
     directed = edges.select("src", "dst", "w").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-    out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
-    transitions = materialize(
-        directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")), "pagerank-transitions"
-    )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
-    n = nodes.count()
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)), "pagerank-ranks")
-
-    def step(current: DataFrame) -> DataFrame:
-        contrib = transitions.join(current.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
-        return contrib.select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.col("c")).alias("rank"))
-
+    weights = materialize(directed.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("weight")), "pagerank-weights")
+    n, total = weights.agg(F.count(F.lit(1)), F.sum("weight")).first()
+    # Ranks in proportion to weights stay as they are when they flow along the edges, so what is missing is known at first.
+    nodes = weights.withColumn("rank", F.col("weight") / total)
+    nodes = nodes.withColumn("missing", F.lit((1 - damping) / n) - (1 - damping) * F.col("rank")).withColumn("way", F.col("missing"))
+    off = F.max(F.abs("missing")), F.sum(F.col("missing") * F.col("missing") / F.col("weight"))
+    largest, squares = nodes.agg(*off).first()
     done = 0
-    while done < max_iterations:
-        for _ in range(steps_per_checkpoint - 1):
-            ranks = step(ranks)
-        last = step(ranks)
-        joined = materialize(last.join(ranks.withColumnRenamed("rank", "old"), "node"), "pagerank-ranks")
-        ranks = joined.select("node", "rank")
-        done += steps_per_checkpoint
-        delta = joined.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        if delta is None or delta < tolerance:
-            return ranks
-    raise RuntimeError(f"ranks still change by {delta} after {done} steps")
+    while largest >= tolerance:
+        if done == max_iterations:
+            raise RuntimeError(f"ranks are still off by {largest} after {done} steps")
+        flow = nodes.select(F.col("node").alias("src"), (F.col("way") / F.col("weight")).alias("flow"))
+        arriving = directed.join(flow, "src").groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("w") * F.col("flow")).alias("arriving"))
+        effect = (F.col("way") - damping * F.col("arriving")).alias("effect")
+        nodes = materialize(nodes.join(arriving, "node").select("node", "weight", "rank", "missing", "way", effect), "pagerank-ranks")
+        length = squares / nodes.agg(F.sum(F.col("way") * F.col("effect") / F.col("weight"))).first()[0]
+        nodes = nodes.select(
+            "node", "weight", (F.col("rank") + length * F.col("way")).alias("rank"), (F.col("missing") - length * F.col("effect")).alias("missing"), "way"
+        )
+        before = squares
+        largest, squares = nodes.agg(*off).first()
+        nodes = nodes.withColumn("way", F.col("missing") + squares / before * F.col("way"))
+        done += 1
+    return nodes.select("node", "rank")
