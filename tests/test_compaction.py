@@ -68,3 +68,21 @@ def test_a_stopped_run_loses_and_repeats_nothing(spark, tmp_folder, monkeypatch)
     assert stored(spark, table) == bag(ROWS)
     assert report(compact_partitions(spark, table, "day")) == [(f"2026-01-0{d}", 100, 4, 1) for d in (1, 2, 3)]
     assert stored(spark, table) == bag(ROWS)
+
+
+def test_files_are_told_apart_after_their_rows_are_counted(spark, tmp_folder):
+    table = f"{tmp_folder}/events"
+    add(spark, table, ROWS, 4)
+    compact_partitions(spark, table, "day")
+    plan = compaction.current_files(spark, table, "day")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Join" not in plan[plan.index("Aggregate"):plan.index("Relation")]
+
+
+def test_names_with_encoded_characters(spark, tmp_folder):
+    table = f"{tmp_folder}/a b+c%20d"
+    rows = [(i, f"x y+z%41/{i % 2}") for i in range(20)]
+    for _ in range(2):
+        spark.createDataFrame(rows, "id long, day string").coalesce(1).write.mode("append").partitionBy("day").parquet(table)
+    found = compact_partitions(spark, table, "day").select("row_count", "files_before", "files_after").collect()
+    assert bag(found) == [(20, 2, 1)] * 2
+    assert bag(read_compacted(spark, table, "day").select("id", "day").collect()) == bag(rows * 2)
