@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Window
@@ -70,6 +71,23 @@ def test_recommendations_fill_up_with_unplayed_titles(spark, tmp_folder):
     assert len(set(found[2].values())) == 10 and min(found[2].values()) > 15
 
 
+def test_best_titles_are_those_of_all_titles(monkeypatch):
+    monkeypatch.setattr(models, "TITLE_BLOCK", 16)
+    random = np.random.default_rng(1)
+    for size in (0, 5, 16, 90):
+        viewers = random.integers(-3, 4, (12, 3)).astype("float32")
+        titles = random.integers(-2, 3, (size, 3)).astype("float32")
+        added, numbers = -np.sort(-random.integers(0, 40, size) / 4), random.permutation(size)
+        seen = [random.permutation(size)[:random.integers(0, size + 1)] for _ in viewers]
+        rows, found, _ = models.best_titles(viewers, seen, titles, added, numbers, 2.0, 10)
+        scores = viewers @ titles.T / 2 + added
+        for v in range(len(viewers)):
+            unseen = sorted((-scores[v, t], numbers[t]) for t in range(size) if t not in seen[v])
+            assert found[rows == v].tolist() == [number for _, number in unseen[:10]]
+        by_length = titles[np.argsort(-np.linalg.norm(titles, axis=1))]
+        assert models.largest_score(viewers, by_length) == (viewers @ titles.T).max(initial=-np.inf)
+
+
 def test_recommendations_beat_most_of_the_popularity_baseline(spark, sf001):
     recs = models.watch_recommendations_als(spark, sf001).cache()
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("movie_id").alias("d"))

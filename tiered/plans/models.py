@@ -6,8 +6,10 @@ Training and scoring are distributed; only model parameters live on the driver.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -46,26 +48,70 @@ def dense_index(ids: DataFrame, column: str, index: str) -> DataFrame:
 
 RECOMMENDATIONS_PER_USER = 10
 MIN_TRAINING_TITLES = 5
-# Candidates of the first pass: a viewer's best titles by ALS score, and the most played ones.
-ALS_CANDIDATES, POPULAR_CANDIDATES = 100, 200
 # Weight of a title's popularity (log play count, scaled to at most 1) added to its scaled ALS score.
 POPULARITY_WEIGHT = 2.0
 
 
+# Viewers and titles whose scores are worked out at a time.
+VIEWER_BLOCK, TITLE_BLOCK = 1024, 4096
+
+
+def largest_score(viewers: np.ndarray, titles: np.ndarray, known: float = -np.inf) -> float:
+    """The largest product of a row of ``viewers`` and a row of ``titles``, or ``known`` if none is larger.
+
+    ``titles`` are sorted by falling length, as no product exceeds that of the lengths.
+    """
+    longest = np.linalg.norm(viewers, axis=1).max(initial=0.0) * 1.0001  # for rounding
+    for start in range(0, len(titles), TITLE_BLOCK):
+        block = titles[start:start + TITLE_BLOCK]
+        if longest * np.linalg.norm(block[0]) < known:
+            break
+        known = max(known, float((viewers @ block.T).max(initial=-np.inf)))
+    return known
+
+
+def best_titles(viewers: np.ndarray, seen: list[np.ndarray], titles: np.ndarray, added: np.ndarray, numbers: np.ndarray, scale: float, k: int):
+    """Each viewer's ``k`` best unseen titles by product over ``scale`` plus what is ``added`` for a title, best first.
+
+    ``titles`` are sorted by falling ``added``, so the rest is left out once it can't reach
+    anyone's ``k``-th best.  Equal scores go by the titles' ``numbers``.  ``seen`` holds places in ``titles``.
+    Returns viewers' rows, numbers and scores.
+    """
+    longest = np.linalg.norm(viewers, axis=1) * np.linalg.norm(titles, axis=1).max(initial=0.0) / abs(scale) * 1.0001
+    last, best = np.full(len(viewers), -np.inf), [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+    seen_rows, seen = np.repeat(np.arange(len(seen)), [len(s) for s in seen]), np.concatenate([np.zeros(0, np.int64), *seen])
+    for start in range(0, len(titles), TITLE_BLOCK):
+        if (longest + added[start] < last).all():
+            break
+        block = slice(start, start + TITLE_BLOCK)
+        scores = (viewers @ titles[block].T).astype(np.float64) / scale + added[block]
+        here = (seen >= start) & (seen < start + TITLE_BLOCK)
+        scores[seen_rows[here], seen[here] - start] = np.nan
+        if scores.shape[1] > k:  # the block's own k-th best leaves few to sort
+            last = np.maximum(last, -np.partition(np.where(np.isnan(scores), np.inf, -scores), k - 1, axis=1)[:, k - 1])
+        rows, places = np.nonzero(scores >= last[:, None])
+        rows, found, scores = (np.concatenate(c) for c in zip(best, (rows, numbers[start + places], scores[rows, places])))
+        order = np.lexsort((found, -scores, rows))
+        rows, found, scores = rows[order], found[order], scores[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        last[rows[rank == k - 1]] = scores[rank == k - 1]
+        best = [c[rank < k] for c in (rows, found, scores)]
+    return best
+
+
 def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen catalog titles per viewer from implicit-feedback ALS blended with title popularity.
 
     Training: play counts per (viewer, title) before June, titles in the
     catalog.  A title's score for a viewer is its ALS score divided by the
-    largest first-pass score, plus ``POPULARITY_WEIGHT`` times its scaled
+    largest ALS score of all, plus ``POPULARITY_WEIGHT`` times its scaled
     popularity.  Viewers with at least five training titles get exactly ten
     unseen titles, ranked 1 to 10, as long as the catalog has them; titles that
     nobody played come last.
 
-    The result is the exact top ten.  A title that is neither among a viewer's
-    best ALS scores nor among the most played scores at most the last of those
-    ALS scores plus the next title's popularity; viewers whose tenth-best title
-    does not reach that are scored again over all played titles.
+    The result is the exact top ten.  The played titles' factors go to all tasks,
+    each of which ranks the titles for its own viewers, so only the ten best
+    leave it.
     """
     checkpoint_dir(spark)
     catalog = read_table(spark, root, "movies").filter(F.col("movie_id").isNotNull()).select("movie_id").distinct()
@@ -85,49 +131,60 @@ def watch_recommendations_als(spark: SparkSession, root: str) -> DataFrame:
         ratingCol="strength", seed=42,
     )
     model = als.fit(training)
-    seen = training.select("u", "i")
-    eligible = training.groupBy("u").agg(F.count(F.lit(1)).alias("n_seen")).filter(F.col("n_seen") >= MIN_TRAINING_TITLES)
     popularity = materialize(training.groupBy("i").agg(F.sum("plays").alias("c")), "title-plays")
-    top_count = popularity.agg(F.max("c")).first()[0] or 1
-    popularity = popularity.select("i", (F.log1p("c") / F.lit(math.log1p(top_count))).alias("pop"))
-    most_played = popularity.orderBy(F.col("pop").desc(), "i").limit(POPULAR_CANDIDATES + 1).collect()
-    popular = [r.i for r in most_played[:POPULAR_CANDIDATES]]
-    next_popularity = most_played[POPULAR_CANDIDATES].pop if len(most_played) > POPULAR_CANDIDATES else 0.0
-
-    def best_by_als(subset: DataFrame, k: int) -> DataFrame:
-        recs = model.recommendForUserSubset(subset.select("u"), k).select("u", F.explode("recommendations").alias("r"))
-        return recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("als"))
-
-    def blended(recs: DataFrame) -> DataFrame:
-        unseen = recs.join(seen, ["u", "i"], "left_anti").join(popularity, "i", "left")
-        return unseen.select("u", "i", (F.col("als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT) * F.coalesce("pop", F.lit(0.0))).alias("score"))
-
-    def top(scored: DataFrame) -> DataFrame:
-        w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-        return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= RECOMMENDATIONS_PER_USER)
-
-    first = materialize(best_by_als(eligible, ALS_CANDIDATES), "als-first-pass")
-    scale = first.agg(F.max("als")).first()[0] or 1.0
-    last = first.groupBy("u").agg(F.min("als").alias("last_als"), F.count(F.lit(1)).alias("k"))
-    pairs = eligible.select("u", F.explode(F.lit(popular).cast("array<int>")).alias("i"))
-    played_most = model.transform(pairs).select("u", "i", F.col("prediction").alias("als"))
-    candidates = first.filter(~F.col("i").isin(popular)).unionByName(played_most)
-    top_first = materialize(top(blended(candidates)), "first-recommendations")
-
-    tenth = top_first.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("tenth"))
-    bound = F.col("last_als") / F.lit(scale) + F.lit(POPULARITY_WEIGHT * next_popularity)
-    settled = tenth.join(last, "u").filter(
-        (F.col("n") >= RECOMMENDATIONS_PER_USER) & ((F.col("tenth") >= bound) | (F.col("k") < ALS_CANDIDATES))
-    )
-    unsettled = materialize(eligible.join(settled, "u", "left_anti").select("u"), "unsettled-viewers")
-    rest = blended(best_by_als(unsettled, max(1, popularity.count())))
-    unplayed = items.join(popularity, "i", "left_anti").orderBy("i").limit(RECOMMENDATIONS_PER_USER).collect()
-    last_resort = unsettled.select("u", F.explode(F.lit([r.i for r in unplayed]).cast("array<int>")).alias("i"))
-    rest = rest.unionByName(last_resort.withColumn("score", F.lit(float("-inf"))))
-    ranked = top_first.join(unsettled, "u", "left_anti").unionByName(top(rest))
+    unplayed = [r.i for r in items.join(popularity, "i", "left_anti").orderBy("i").limit(RECOMMENDATIONS_PER_USER).collect()]
+    played = model.itemFactors.join(popularity, F.col("id") == F.col("i")).select("i", "features", "c").toArrow().combine_chunks()
+    numbers, plays_of = played.column("i").to_numpy(), played.column("c").to_numpy()
+    factors = _matrix(played.column("features").combine_chunks())
+    added = POPULARITY_WEIGHT * np.log1p(plays_of) / np.log1p(plays_of.max(initial=1))
+    order = np.lexsort((numbers, -added))
+    numbers, factors, added = numbers[order], factors[order], added[order]
+    shared = spark.sparkContext.broadcast((numbers, factors, added))
+
+    seen = training.groupBy("u").agg(F.collect_list("i").alias("seen")).filter(F.size("seen") >= MIN_TRAINING_TITLES)
+    eligible = materialize(seen.join(model.userFactors.withColumnRenamed("id", "u"), "u"), "viewer-factors")
+
+    def largest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        titles, known = shared.value[1], -np.inf
+        titles = titles[np.argsort(-np.linalg.norm(titles, axis=1))]
+        for batch in batches:
+            for start in range(0, batch.num_rows, VIEWER_BLOCK):
+                known = largest_score(_matrix(batch.column("features").slice(start, VIEWER_BLOCK)), titles, known)
+        if known > -np.inf:
+            yield pa.RecordBatch.from_pydict({"als": [known]})
+
+    scale = eligible.select("features").mapInArrow(largest, "als double").agg(F.max("als")).first()[0] or 1.0
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, factors, added = shared.value
+        by_number = np.argsort(numbers)
+        for batch in batches:
+            for start in range(0, batch.num_rows, VIEWER_BLOCK):
+                part = batch.slice(start, VIEWER_BLOCK)
+                seen = part.column("seen")
+                places = by_number[np.searchsorted(numbers, seen.flatten().to_numpy(), sorter=by_number)]
+                seen = np.split(places, np.cumsum(seen.value_lengths().to_numpy())[:-1])
+                rows, found, scores = best_titles(_matrix(part.column("features")), seen, factors, added, numbers, scale, RECOMMENDATIONS_PER_USER)
+                # Titles that nobody played fill up what is missing.
+                missing = np.clip(RECOMMENDATIONS_PER_USER - np.bincount(rows, minlength=part.num_rows), 0, len(unplayed))
+                filled = np.repeat(np.arange(part.num_rows), missing)
+                fill = np.array(unplayed, np.int64)[np.arange(len(filled)) - np.searchsorted(filled, filled)]
+                rows, found = np.append(rows, filled), np.append(found, fill)
+                order = np.argsort(rows, kind="stable")
+                rows, found = rows[order], found[order]
+                ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+                columns = [part.column("u").take(pa.array(rows)), pa.array(ranks, pa.int32()), pa.array(found, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["u", "rank", "i"])
+
+    ranked = eligible.select("u", "seen", "features").mapInArrow(rank, "u int, rank int, i int")
     return ranked.join(users, "u").join(items, "i").select("user_id", "rank", "movie_id")
 
 
+def _matrix(features: pa.Array) -> np.ndarray:
+    """The rows of a column of equally long lists."""
+    return features.flatten().to_numpy().reshape(len(features), -1) if len(features) else np.zeros((0, 1), np.float32)
+
+
 def recommendation_click_model(spark: SparkSession, root: str) -> DataFrame:
     """Click probability of each impression served from June on, from a model trained on earlier impressions.
 
