@@ -61,10 +61,12 @@ def largest_score(viewers: np.ndarray, titles: np.ndarray, known: float = -np.in
 
     ``titles`` are sorted by falling length, as no product exceeds that of the lengths.
     """
-    longest = np.linalg.norm(viewers, axis=1).max(initial=0.0) * 1.0001  # for rounding
+    lengths = np.linalg.norm(viewers, axis=1) * 1.0001  # for rounding
     for start in range(0, len(titles), TITLE_BLOCK):
         block = titles[start:start + TITLE_BLOCK]
-        if longest * np.linalg.norm(block[0]) < known:
+        able = lengths * np.linalg.norm(block[0]) >= known
+        viewers, lengths = viewers[able], lengths[able]
+        if not len(viewers):
             break
         known = max(known, float((viewers @ block.T).max(initial=-np.inf)))
     return known
@@ -73,24 +75,27 @@ def largest_score(viewers: np.ndarray, titles: np.ndarray, known: float = -np.in
 def best_titles(viewers: np.ndarray, seen: list[np.ndarray], titles: np.ndarray, added: np.ndarray, numbers: np.ndarray, scale: float, k: int):
     """Each viewer's ``k`` best unseen titles by product over ``scale`` plus what is ``added`` for a title, best first.
 
-    ``titles`` are sorted by falling ``added``, so the rest is left out once it can't reach
-    anyone's ``k``-th best.  Equal scores go by the titles' ``numbers``.  ``seen`` holds places in ``titles``.
+    ``titles`` are sorted by falling ``added``, so the rest is left out for viewers whose
+    ``k``-th best it can't reach.  Equal scores go by the titles' ``numbers``.  ``seen`` holds places in ``titles``.
     Returns viewers' rows, numbers and scores.
     """
-    longest = np.linalg.norm(viewers, axis=1) * np.linalg.norm(titles, axis=1).max(initial=0.0) / abs(scale) * 1.0001
+    lengths = np.linalg.norm(viewers, axis=1) / abs(scale) * 1.0001  # for rounding
+    longest = np.maximum.accumulate(np.linalg.norm(titles, axis=1)[::-1])[::-1]  # from each title on
     last, best = np.full(len(viewers), -np.inf), [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
     seen_rows, seen = np.repeat(np.arange(len(seen)), [len(s) for s in seen]), np.concatenate([np.zeros(0, np.int64), *seen])
     for start in range(0, len(titles), TITLE_BLOCK):
-        if (longest + added[start] < last).all():
+        able = np.flatnonzero(lengths * longest[start] + added[start] >= last)
+        if not len(able):
             break
-        block = slice(start, start + TITLE_BLOCK)
-        scores = (viewers @ titles[block].T).astype(np.float64) / scale + added[block]
-        here = (seen >= start) & (seen < start + TITLE_BLOCK)
-        scores[seen_rows[here], seen[here] - start] = np.nan
+        block, place = slice(start, start + TITLE_BLOCK), np.full(len(viewers), -1)
+        place[able] = np.arange(len(able))
+        scores = (viewers[able] @ titles[block].T).astype(np.float64) / scale + added[block]
+        here = (seen >= start) & (seen < start + TITLE_BLOCK) & (place[seen_rows] >= 0)
+        scores[place[seen_rows[here]], seen[here] - start] = np.nan
         if scores.shape[1] > k:  # the block's own k-th best leaves few to sort
-            last = np.maximum(last, -np.partition(np.where(np.isnan(scores), np.inf, -scores), k - 1, axis=1)[:, k - 1])
-        rows, places = np.nonzero(scores >= last[:, None])
-        rows, found, scores = (np.concatenate(c) for c in zip(best, (rows, numbers[start + places], scores[rows, places])))
+            last[able] = np.maximum(last[able], -np.partition(np.where(np.isnan(scores), np.inf, -scores), k - 1, axis=1)[:, k - 1])
+        rows, places = np.nonzero(scores >= last[able, None])
+        rows, found, scores = (np.concatenate(c) for c in zip(best, (able[rows], numbers[start + places], scores[rows, places])))
         order = np.lexsort((found, -scores, rows))
         rows, found, scores = rows[order], found[order], scores[order]
         rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
