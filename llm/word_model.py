@@ -16,8 +16,8 @@ task seats its customers as before.  Predictive probabilities are averaged over
 sampled seatings, and those of a context add up to 1.
 
 The probabilities of the most frequent words, up to ``SENT_PAIRS`` of them, are sent
-to all tasks.  All other words, however many, are looked up by a join, so scores do
-not depend on that bound.
+to all tasks.  All other words, however many, are looked up where their probabilities
+are: texts send them there in bundles, so scores do not depend on that bound.
 """
 
 from __future__ import annotations
@@ -47,6 +47,15 @@ HELD_PAIRS = 1 << 21
 
 BASE_ADDED = 0.1
 
+#: Words are looked up by blocks of their hashes: at least so many bits of them, and more where a block would get more tokens.
+LEAST_BLOCK_BITS = 5
+BLOCK_TOKENS = 1 << 22
+#: Texts whose places fit into 16 bits.
+BUNDLED_TEXTS = 1 << 15
+BUNDLES = "block int, ids array<long>, words array<long>, times array<int>, contexts array<short>, places array<short>"
+SCORED = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+SCORED_COLUMNS = [column.split(" ")[0] for column in SCORED.split(", ")]
+
 
 def tokens(texts: pa.Array, leading: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, word hash and context of every token: a text's words, lower-cased in A-Z, and one end.
@@ -263,6 +272,29 @@ def _most_frequent(model: DataFrame) -> tuple[pa.Table, DataFrame]:
     return chosen.toArrow().combine_chunks(), model.filter(~frequent)
 
 
+def _bundled(ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, contexts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """``BUNDLES`` of the given tokens, one row for each block of words that they have.
+
+    A bundle lists its texts' ids, its distinct words with how often each occurs, and by
+    word the context of each occurrence and the place of its text among the ids.
+    """
+    order = np.argsort(hashes.view(np.uint64))
+    rows, hashes, contexts = rows[order], hashes[order], contexts[order].astype(np.uint16).view(np.int16)
+    blocks = (hashes.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int32)
+    cuts = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
+    bundles = []
+    for a, b in zip(cuts, cuts[1:]):
+        used = np.bincount(rows[a:b], minlength=len(ids)) > 0
+        first = np.flatnonzero(np.concatenate([[True], hashes[a + 1 : b] != hashes[a : b - 1]]))
+        places = (np.cumsum(used) - 1).astype(np.int16)[rows[a:b]]
+        bundles.append((ids.filter(pa.array(used)), hashes[a:b][first], np.diff(first, append=b - a).astype(np.int32), contexts[a:b], places))
+    lists = []
+    for column in zip(*bundles):
+        ends = np.cumsum([0, *map(len, column)]).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array(part) for part in column])))
+    return pa.RecordBatch.from_arrays([pa.array(blocks[cuts[:-1]]), *lists], ["block", "ids", "words", "times", "contexts", "places"])
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The log10 probability of every text of ``docs`` under a model of the texts of ``training``.
 
@@ -304,29 +336,60 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     score = np.where(followed, inside[place], shares[context] + parent[at])
                     scores = [np.bincount(rows_found, weights=w, minlength=size) for w in (base[at], score)]
                 columns = [part.column("doc_id"), *map(pa.array, (n_tokens, n_known, *scores))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield pa.RecordBatch.from_arrays(columns, SCORED_COLUMNS)
+
+    texts = docs.select("doc_id", "text")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    bits = max(LEAST_BLOCK_BITS, (max(all_tokens, size // 8) // BLOCK_TOKENS).bit_length())
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            ids, rows, hashes, context = pa.concat_arrays([h[0] for h in held]), *(np.concatenate(c) for c in list(zip(*held))[1:])
+            held.clear()
+            cuts = np.searchsorted(rows, np.arange(0, len(ids) + BUNDLED_TEXTS, BUNDLED_TEXTS))
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if b > a:
+                    first = i * BUNDLED_TEXTS
+                    yield _bundled(ids.slice(first, BUNDLED_TEXTS), rows[a:b] - first, hashes[a:b], context[a:b], bits)
+
         for batch in batches:
             for part in chunks(batch):
                 rows, hashes, context = tokens(part.column("text"), leading)
                 other = ~_places(shared.value[0], hashes)[1]
-                ids, context = part.column("doc_id").take(pa.array(rows[other])), context[other]
-                columns = [pa.array(hashes[other]), ids, pa.array(context), pa.array(shares[context].astype(np.float32))]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "doc_id", "context", "share"])
-
-    texts = docs.select("doc_id", "text")
-    # As a map, made once for each word: each token then finds its context in compiled code.
-    others = others.withColumn("inside", F.map_from_entries("inside"))
-    own = F.try_element_at("inside", F.col("context"))
-    looked = texts.mapInArrow(rare, "word long, doc_id long, context int, share float").join(others, "word", "left").select(
-        "doc_id",
-        F.lit(0).cast("long").alias("n_tokens"),
-        F.col("total").isNotNull().cast("long").alias("n_known"),
-        F.log10((F.coalesce("total", F.lit(0)) + BASE_ADDED) / base_size).alias("base_score"),
-        F.coalesce(own.cast("double"), F.col("share") + F.coalesce("parent", F.lit(unseen))).alias("score"),
-    )
-    summed = texts.mapInArrow(common, "doc_id long, n_tokens long, n_known long, base_score double, score double").unionByName(looked)
+                held.append((part.column("doc_id"), rows[other] + sum(len(h[0]) for h in held), hashes[other], context[other]))
+                if sum(len(h[1]) for h in held) > HELD_PAIRS:
+                    yield from packed()
+        if held:
+            yield from packed()
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        lists = [asked.column(c).combine_chunks() for c in ("ids", "words", "times", "contexts", "places")]
+        n_texts, *_, n_tokens = (c.value_lengths().to_numpy(zero_copy_only=False) for c in lists)
+        ids, words, times, context, places = (c.flatten() for c in lists)
+        times, context = times.to_numpy(), context.to_numpy().view(np.uint16).astype(np.int64)
+        rows = places.to_numpy() + np.repeat(np.cumsum(n_texts, dtype=np.int64) - n_texts, n_tokens)
+
+        known = known.sort_by("word").combine_chunks()
+        at, found = _places(known.column("word").to_numpy(), words.to_numpy())
+        total, parent = np.zeros(len(at)), np.full(len(at), unseen)
+        total[found], parent[found] = known.column("total").to_numpy()[at[found]], known.column("parent").to_numpy()[at[found]]
+        score = shares[context] + np.repeat(parent, times)
+        if len(known):
+            inside = known.column("inside").combine_chunks()
+            owner = np.repeat(np.arange(len(known)), inside.value_lengths().to_numpy(zero_copy_only=False))
+            pairs, own = owner * contexts + inside.flatten().field("context").to_numpy(), inside.flatten().field("p").to_numpy()
+            order = np.argsort(pairs, kind="stable")
+            place, followed = _places(pairs[order], np.repeat(np.where(found, at, -1), times) * contexts + context)
+            score[followed] = own[order[place[followed]]]
+        base = np.repeat(np.log10((total + BASE_ADDED) / base_size), times)
+        n_known, base, score = (np.bincount(rows, weights=w, minlength=len(ids)) for w in (np.repeat(found, times), base, score))
+        return pa.table([ids, np.zeros(len(ids), dtype=np.int64), n_known.astype(np.int64), base, score], SCORED_COLUMNS)
+
+    others = others.withColumn("block", F.shiftrightunsigned("word", 64 - bits).cast("int")).groupBy("block")
+    looked = texts.mapInArrow(rare, BUNDLES).groupBy("block").cogroup(others).applyInArrow(look_up, SCORED)
+    summed = texts.mapInArrow(common, SCORED).unionByName(looked)
     summed = summed.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
     return summed.select("doc_id", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

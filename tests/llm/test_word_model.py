@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from llm import word_model
@@ -38,6 +39,34 @@ def test_the_bound_on_sent_words_does_not_change_scores(spark, monkeypatch):
     assert all(abs(many[i] - few[i]) < 1e-4 for i in many)
 
 
+def test_words_that_are_looked_up_travel_in_bundles():
+    """One row for each block of words, however many tokens it has, and every token in it."""
+    rng = np.random.default_rng(1)
+    ids, rows = pa.array([7, None, 9, 10]), np.sort(rng.integers(4, size=5000))
+    hashes, contexts = rng.integers(-(1 << 63), 1 << 63, size=300)[rng.integers(300, size=5000)], rng.integers(50_257, size=5000)
+    bundles = word_model._bundled(ids, rows, hashes, contexts, 3).to_pylist()
+    assert [b["block"] for b in bundles] == list(range(8))
+    found = Counter()
+    for b in bundles:
+        words = np.repeat(b["words"], b["times"])
+        assert len(b["words"]) == len(set(b["words"])) and {w % (1 << 64) >> 61 for w in b["words"]} == {b["block"]}
+        found.update((b["ids"][place], int(word), context % (1 << 16)) for place, word, context in zip(b["places"], words, b["contexts"]))
+    assert found == Counter(zip(ids.take(pa.array(rows)).to_pylist(), hashes.tolist(), contexts.tolist()))
+
+
+@pytest.mark.parametrize("bundled_texts, held", [(1 << 15, 1 << 21), (3, 10)])
+def test_looked_up_words_count_as_others_do(spark, monkeypatch, bundled_texts, held):
+    rows = [(i % 50 or None, f"a{i % 7} b{i % 11} c{i} a{i % 7}", "en") for i in range(60)]
+    docs, training = documents(spark, rows), documents(spark, rows[:40])
+    sent = sorted(map(tuple, score_texts(docs, training).collect()), key=str)
+    monkeypatch.setattr(word_model, "SENT_PAIRS", 0)
+    monkeypatch.setattr(word_model, "BUNDLED_TEXTS", bundled_texts)
+    monkeypatch.setattr(word_model, "HELD_PAIRS", held)
+    looked_up = sorted(map(tuple, score_texts(docs, training).collect()), key=str)
+    assert [r[:4] for r in looked_up] == [r[:4] for r in sent] and len(sent) == 50
+    assert np.allclose([r[4:] for r in looked_up], [r[4:] for r in sent], atol=1e-4)
+
+
 @pytest.mark.parametrize("least_share", [50_000, 1])
 def test_probabilities_of_every_context_add_up_to_one(spark, monkeypatch, least_share):
     """Also where no word has a context of its own and words that end alike share one."""
