@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from tiered.operators.sessions import stitch_sessions
 from tiered.plans.accounts import read_current_profiles
 from tiered.streaming import events, searches
 
@@ -63,6 +64,27 @@ def test_dedup_and_hourly_counts_survive_a_restart(spark, tmp_folder):
     ]
 
 
+def test_plays_are_summed_by_hour_before_those_of_a_viewer_meet(spark, tmp_folder, monkeypatch):
+    schema, landing, met = spark.createDataFrame([], EVENT_SCHEMA).schema, os.path.join(tmp_folder, "landing"), []
+
+    def stitch(local, *args):
+        met.append(local.count())
+        return stitch_sessions(local, *args)
+
+    monkeypatch.setattr(events, "stitch_sessions", stitch)
+    plays = [_event(i, 7, 100, i % 120, 1.0, i) for i in range(600)]
+    # The second file has a play between two sessions, one that starts a session and one of another viewer.
+    later = [_event(600, 7, 100, 140, 1.0, 700), _event(601, 7, 100, 400, 1.0, 700), _event(602, 8, 100, 5, 1.0, 700)]
+    for order, rows in enumerate([[*plays, _event(603, 7, 100, 165, 2.0, 170)], later]):
+        land(spark, tmp_folder, f"file-{order}", rows, EVENT_SCHEMA, order)
+        events.user_sessions(spark, landing, schema, f"{tmp_folder}/sessions", f"{tmp_folder}/checkpoint")
+    assert met == [3, 5]
+    current = events.user_sessions_current(spark, f"{tmp_folder}/sessions")
+    at = [T0 + dt.timedelta(minutes=m) for m in (0, 165, 400, 5)]
+    assert sorted(map(tuple, current.collect())) == [(7, at[0], at[1], 602, 603.0), (7, at[2], at[2], 1, 1.0), (8, at[3], at[3], 1, 1.0)]
+    assert "Join" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_file_landing_days_late_adds_its_new_events_once(spark, tmp_folder):
     schema, landing, day = spark.createDataFrame([], EVENT_SCHEMA).schema, os.path.join(tmp_folder, "landing"), 24 * 60
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tiered.functions.measures import valid_minutes
 from tiered.functions.time import utc_date
-from tiered.operators.sessions import sessionize
+from tiered.operators.sessions import sessions_within_hours, stitch_sessions
 from tiered.session import glob_paths, materialize
 from tiered.streaming.common import append_unseen, file_stream, run_available_now, update_log
 
@@ -110,14 +110,13 @@ def user_sessions(spark: SparkSession, silver: str, schema: StructType, target:
             ranges = touched.select("user_id", F.col("t_min").alias("range_start"))
         ranges = materialize(ranges, "session-ranges")
         lowest = ranges.agg(F.min("range_start")).first()[0]
-        history = (
-            spark.read.schema(schema).parquet(silver)
-            .filter(F.col("started_at") >= F.lit(lowest))
-            .join(ranges, "user_id")
-            .filter(F.col("started_at") >= F.col("range_start"))
-        )
-        sessions = sessionize(history, ["user_id"], "started_at", gap_minutes, [("minutes", valid_minutes())])
-        rows = sessions.join(ranges, "user_id").withColumn("end_date", utc_date("session_end")).hint("rebalance", "end_date")
+        history = spark.read.schema(schema).parquet(silver).filter(F.col("user_id").isNotNull() & (F.col("started_at") >= F.lit(lowest)))
+        # Summed by hour before the join by viewer, so no task holds all plays of a busy viewer.
+        # No session goes on across the point that its viewer is rebuilt from.
+        local = sessions_within_hours(history, ["user_id"], "started_at", gap_minutes, [("minutes", valid_minutes())])
+        local = local.join(ranges, "user_id").filter(F.col("session_start") >= F.col("range_start"))
+        sessions = stitch_sessions(local, ["user_id", "range_start"], gap_minutes, ["minutes"])
+        rows = sessions.withColumn("end_date", utc_date("session_end")).hint("rebalance", "end_date")
         rows.write.mode("overwrite").partitionBy("end_date").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     writer = events.select("user_id", "started_at").writeStream.foreachBatch(rebuild)
@@ -135,10 +134,8 @@ def user_sessions_current(spark: SparkSession, target: str, since: str | None =
     log = spark.read.parquet(target)
     if since is not None:
         log = log.filter(F.col("end_date") >= F.lit(since).cast("date"))
-    ranges = log.select("user_id", "batch_id", "range_start").distinct()
-    later = Window.partitionBy("user_id").orderBy(F.col("batch_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cut = ranges.withColumn("later_start", F.min("range_start").over(later)).drop("range_start")
-    current = log.join(cut, ["user_id", "batch_id"]).filter(
+    later = Window.partitionBy("user_id").orderBy(F.col("batch_id").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    current = log.withColumn("later_start", F.min("range_start").over(later)).filter(
         F.col("later_start").isNull() | (F.col("session_start") < F.col("later_start"))
     )
     return current.select("user_id", "session_start", "session_end", "plays", "minutes")
