@@ -1,5 +1,7 @@
 """Erasure of closed accounts on tables that the test writes, also when a run is stopped midway."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,27 @@ def test_closed_accounts_are_not_sent_whole_to_every_executor(spark):
     flagged = erasure._flagged(table, accounts)
     assert "Broadcast" not in flagged._jdf.queryExecution().executedPlan().toString()
     assert flagged.filter(erasure.CLOSED).count() == 10 and flagged.count() == 100
+
+
+def test_whole_rows_are_read_once_to_find_those_that_stay(spark, tmp_folder, monkeypatch):
+    write_small(spark, tmp_folder)
+    plans, real = [], erasure.parquet_overwrite
+
+    def record(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args, **kwargs)
+
+    monkeypatch.setattr(erasure, "parquet_overwrite", record)
+    erasure._prepare(spark, f"{tmp_folder}/watch_history", spark.createDataFrame([(1,)], "user_id long"), f"{tmp_folder}/journal")
+    assert len(re.findall(r"ReadSchema: struct<[^>]*watch_id", "".join(plans))) == 1
+
+
+def test_odd_folder_names_and_empty_tables(spark, tmp_folder):
+    write_small(spark, tmp_folder)
+    plays = [(1, 1, "tv + 100%/ü"), (2, 1, None), (3, 1, "a b"), (4, None, "a b"), (4, None, "a b"), (5, 2, None)]
+    spark.createDataFrame(plays, "watch_id long, user_id long, device string").write.partitionBy("device").parquet(f"{tmp_folder}/plays")
+    spark.createDataFrame([], "user_id long, note string").write.parquet(f"{tmp_folder}/reviews")
+    report = erase_closed_accounts(spark, tmp_folder, ["users", "plays", "reviews"], {"plays": ["device"]})
+    assert bag(report.collect()) == [("plays", 6, 3, 3, 1), ("reviews", 0, 0, 0, 0), ("users", 6, 2, 4, 1)]
+    stored = spark.read.parquet(f"{tmp_folder}/plays").select("watch_id", "user_id", "device")
+    assert bag(stored.collect()) == bag([(4, None, "a b"), (4, None, "a b"), (5, 2, None)])

account_erasure: find the rows to erase in one narrow pass

Symptom: Each stored table was joined to the closed accounts three times before it was rewritten, each time with all columns read and hashed, and a count of stored rows followed every write.
Evidence: Over 0.11 GB the job read 26.4 million rows in a plan with 98 exchanges and 20 sort-merge joins; the passes over playback events that only count took 9 and 12 s of task time.
Fix: One pass over the account ids counts rows, erased rows and erased accounts of every folder. Whole rows are read once, only from folders that change, and row counts nobody uses are no longer taken. Rows are spread by their place in the file, so the final check no longer sends a busy account's rows to one task.
Effect: at 1 GB of input CPU 2049 -> 1112 s, shuffle 4.94 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.04 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 478 -> 516 MB; at 6 GB of input CPU 9182 -> 3927 s, shuffle 29.92 -> 26.64 GB, spill 1.91 -> 1.92 GB, read 37.87 -> 23.66 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 1108 -> 1258 MB; with hot keys, at 1 GB of input CPU 1941 -> 1040 s, shuffle 4.76 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.05 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 546 -> 549 MB.

@@ -28,7 +28,7 @@ CLOSED_ACCOUNT_ROWS_SQL = "WITH c AS (SELECT user_id FROM users WHERE user_id IS
     )
 )
 
-FOLDER, CLOSED = "__folder", "__closed"
+FOLDER, CLOSED, ROW = "__folder", "__closed", "__row"
 
 
 def closed_accounts(users: DataFrame) -> DataFrame:
@@ -38,38 +38,54 @@ def closed_accounts(users: DataFrame) -> DataFrame:
     return known.groupBy("user_id").agg(F.bool_and(inactive).alias("closed")).filter("closed").select("user_id")
 
 
-def _flagged(table: DataFrame, accounts: DataFrame) -> DataFrame:
+def _flagged(table: DataFrame, accounts: DataFrame, salt_from: Sequence[str] | None = None) -> DataFrame:
     """``table`` with a flag on the rows of ``accounts``; one account may hold a large share of the rows.
 
     The accounts are shuffled, as they can be too many to send whole to every
     executor, which Spark can't tell from the size of their stored ids.
     """
-    found = salted_lookup(table, accounts.withColumn(CLOSED, F.lit(True)).hint("merge"), ["user_id"], table.columns)
+    found = salted_lookup(table, accounts.withColumn(CLOSED, F.lit(True)).hint("merge"), ["user_id"], salt_from or table.columns)
     return found.select(*table.columns, F.coalesce(CLOSED, F.lit(False)).alias(CLOSED))
 
 
+def _stored(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """The columns of a stored table, with each row's folder, as Spark writes its address, and place in its file."""
+    file = F.col("_metadata.file_path")
+    folder = F.left(file, F.length(file) - F.length("_metadata.file_name") - 1)
+    return spark.read.parquet(path).select(*columns, folder.alias(FOLDER), F.col("_metadata.row_index").alias(ROW))
+
+
+def _rows_by_folder(rows: DataFrame) -> DataFrame:
+    """Rows, erased rows and erased accounts of each folder, and of the whole table under no folder."""
+    account = F.when(F.col(CLOSED), F.col("user_id")).alias("account")
+    return rows.groupBy(FOLDER, account).agg(F.count(F.lit(1)).alias("rows")).rollup(FOLDER).agg(
+        F.sum("rows").alias("rows_before"),
+        F.sum(F.when(F.col("account").isNotNull(), F.col("rows")).otherwise(0)).alias("rows_erased"),
+        F.count_distinct("account").alias("accounts_erased"),
+    )
+
+
 def _prepare(spark: SparkSession, path: str, accounts: DataFrame, journal: str) -> None:
     """Store what is to be erased in each folder of a table, and the rows that stay in the folders concerned."""
-    # Spark gives files as addresses, in which some characters are encoded.
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    folder = F.regexp_replace(file, "/[^/]*$", "").alias(FOLDER)
-    rows = _flagged(spark.read.parquet(path).select("*", folder), accounts)
-    per_folder = rows.groupBy(FOLDER).agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(CLOSED).alias("rows_erased"))
-    parquet_overwrite(per_folder, f"{journal}/folders")
+    per_folder = _rows_by_folder(_flagged(_stored(spark, path, "user_id"), accounts, [ROW]))
+    parquet_overwrite(per_folder, f"{journal}/folders", count_rows=False)
     touched = spark.read.parquet(f"{journal}/folders").filter("rows_erased > 0").select(FOLDER)
-    parquet_overwrite(rows.join(touched, FOLDER, "left_semi").filter(~F.col(CLOSED)).drop(FOLDER, CLOSED), f"{journal}/staying")
-    parquet_overwrite(rows.filter(CLOSED).agg(F.count_distinct("user_id").alias("accounts_erased")), f"{journal}/accounts_erased")
+    rows = _flagged(_stored(spark, path, "*").join(touched, FOLDER, "left_semi"), accounts, [ROW])
+    parquet_overwrite(rows.filter(~F.col(CLOSED)).drop(FOLDER, ROW, CLOSED), f"{journal}/staying", count_rows=False)
 
 
 def _replace(spark: SparkSession, path: str, partition_by: Sequence[str], journal: str) -> None:
     """Put the rows that stay in the place of the folders concerned."""
-    staying, folders = spark.read.parquet(f"{journal}/staying"), spark.read.parquet(f"{journal}/folders")
+    staying = spark.read.parquet(f"{journal}/staying")
+    folders = spark.read.parquet(f"{journal}/folders").filter(F.col(FOLDER).isNotNull())
     if partition_by:
         parquet_replace_partitions(staying, path, partition_by)
-        for row in folders.filter("rows_erased = rows_before").collect():  # partitions of which nothing stays
-            parquet_overwrite(staying.drop(*partition_by).limit(0), row[FOLDER])
+        # In the folders' addresses some characters are encoded.
+        folder = F.url_decode(F.replace(FOLDER, F.lit("+"), F.lit("%2B"))).alias(FOLDER)
+        for row in folders.filter("rows_erased = rows_before").select(folder).collect():  # partitions of which nothing stays
+            parquet_overwrite(staying.drop(*partition_by).limit(0), row[FOLDER], count_rows=False)
     elif folders.filter("rows_erased > 0").count():
-        parquet_overwrite(staying, path)
+        parquet_overwrite(staying, path, count_rows=False)
 
 
 def erase_closed_accounts(
@@ -90,30 +106,27 @@ def erase_closed_accounts(
     partition_by, journal = partition_by or {}, current_run(spark, f"{tables_dir.rstrip('/')}/_erasure")
     paths = {name: f"{tables_dir.rstrip('/')}/{name}" for name in tables}
     if not table_complete(spark, f"{journal}/accounts"):
-        parquet_overwrite(closed_accounts(spark.read.parquet(paths["users"])), f"{journal}/accounts")
+        parquet_overwrite(closed_accounts(spark.read.parquet(paths["users"])), f"{journal}/accounts", count_rows=False)
     accounts = spark.read.parquet(f"{journal}/accounts")
 
     for name, path in paths.items():
         own = f"{journal}/{name}"
         if table_complete(spark, f"{own}/done"):
             continue
-        if not table_complete(spark, f"{own}/accounts_erased"):
+        if not table_complete(spark, f"{own}/staying"):
             _prepare(spark, path, accounts, own)
         _replace(spark, path, partition_by.get(name, ()), own)
-        left = _flagged(spark.read.parquet(path).select("user_id"), accounts)
+        left = _flagged(_stored(spark, path, "user_id"), accounts, [ROW])
         left = left.agg(F.count(F.lit(1)).alias("rows_left"), F.count_if(CLOSED).alias("missed")).first()
         if left.missed:
             raise RuntimeError(f"{left.missed} rows of closed accounts are still in {path}")
-        counts = spark.read.parquet(f"{own}/folders").agg(
-            F.lit(name).alias("table_name"),
-            F.coalesce(F.sum("rows_before"), F.lit(0)).alias("rows_before"),
-            F.coalesce(F.sum("rows_erased"), F.lit(0)).alias("rows_erased"),
-            F.lit(left.rows_left).cast("bigint").alias("rows_left"),
-        )
-        parquet_overwrite(counts.crossJoin(spark.read.parquet(f"{own}/accounts_erased")), f"{own}/done")
+        whole = spark.read.parquet(f"{own}/folders").filter(F.col(FOLDER).isNull())  # no row if the table was empty
+        before, erased, closed = (F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("rows_before", "rows_erased", "accounts_erased"))
+        counts = whole.agg(F.lit(name).alias("table_name"), before, erased, F.lit(left.rows_left).cast("bigint").alias("rows_left"), closed)
+        parquet_overwrite(counts, f"{own}/done", count_rows=False)
 
     report = spark.read.parquet(*(f"{journal}/{name}/done" for name in tables))
     for path in (f"{journal}/accounts", *(f"{journal}/{name}/staying" for name in tables)):
         spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
-    parquet_overwrite(report, f"{journal}/report")
+    parquet_overwrite(report, f"{journal}/report", count_rows=False)
     return spark.read.parquet(f"{journal}/report")

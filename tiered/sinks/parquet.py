@@ -59,14 +59,14 @@ def parquet_create(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return WriteResult("written", _stored_rows(df.sparkSession, path))
 
 
-def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> WriteResult:
-    """Replace the whole table at ``path`` with ``df``.
+def parquet_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), count_rows: bool = True) -> WriteResult:
+    """Replace the whole table at ``path`` with ``df``; without ``count_rows``, ``rows`` is ``None``.
 
     Plain Parquet has no atomic swap: a failure part way leaves an incomplete
     table (no ``_SUCCESS`` marker) that the next overwrite replaces.
     """
     _write(df, path, "overwrite", partition_by)
-    return WriteResult("written", _stored_rows(df.sparkSession, path))
+    return WriteResult("written", _stored_rows(df.sparkSession, path) if count_rows else None)
 
 
 def parquet_replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> WriteResult:
