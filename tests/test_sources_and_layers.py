@@ -244,3 +244,38 @@ def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tm
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+# Files made up for the test, some with quotes and line breaks in odd places.
+PLAIN = "id,text\n" + "".join(f'{i},"say ""{i}"", ok"\n' if i % 2 else f"{i},\n" for i in range(3000))
+
+
+@pytest.mark.parametrize(
+    ("texts", "by_lines"),
+    [
+        ([PLAIN], True),
+        ([PLAIN, "id,text\n", "", "id,text\n7,x\n\n"], True),
+        ([PLAIN + 'x"\n'], False),
+        ([PLAIN + '1,"two\nlines"\n'], False),
+        ([PLAIN + '1",\n2",\n'], False),
+        ([PLAIN + '1","two\nlines",x"\n'], False),
+        ([PLAIN + "id,text\n"], False),
+        ([PLAIN + "  \n"], False),
+        ([PLAIN.replace("\n", "\r\n")], False),
+        ([PLAIN, "text,id\nx,1\n"], False),
+        ([PLAIN, 'id,text\n1,"two\nlines"\n'], False),
+    ],
+)
+def test_large_files_whose_lines_are_records_are_read_as_they_are(spark, tmp_folder, monkeypatch, texts, by_lines):
+    folder = os.path.join(tmp_folder, "t.csv")
+    for i, text in enumerate(texts):
+        write(tmp_folder, f"t.csv/{i}.csv", text)
+    whole = csv_reader(spark, dialect="rfc4180").csv(folder)
+    monkeypatch.setattr("tiered.sources.csv.WHOLE_BYTES", 10_000)
+    found = csv_scan(spark, folder, dialect="rfc4180")
+    assert (_option(found, "multiLine") == "false") == by_lines
+    assert found.schema == whole.schema and sorted(found.collect(), key=repr) == sorted(whole.collect(), key=repr)
+
+
+def _option(df, name):
+    return df._jdf.queryExecution().analyzed().relation().options().get(name).get()
