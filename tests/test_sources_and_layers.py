@@ -279,3 +279,22 @@ def test_large_files_whose_lines_are_records_are_read_as_they_are(spark, tmp_fol
 
 def _option(df, name):
     return df._jdf.queryExecution().analyzed().relation().options().get(name).get()
+
+
+def test_tables_of_the_same_run_are_not_counted_again(spark, tmp_folder, monkeypatch):
+    write(tmp_folder, "raw/old.csv", "user_id,v\n1,a\n1,b\n,c\n")
+    run_layers(spark, f"{tmp_folder}/raw", tmp_folder)
+    write(tmp_folder, "raw/new.csv", "user_id,v\n1,a\n2,b\n2,b\n,c\n")
+    counted, real = [], type(spark.range(1)).count
+
+    def count(df):
+        counted.extend(name for name in ("old", "new") if any(f"/bronze/{name}/" in file for file in df.inputFiles()))
+        return real(df)
+
+    monkeypatch.setattr(type(spark.range(1)), "count", count)
+    found = {(r.layer, r.table_name): (r.status, r.rows_in, r.rows_out) for r in run_layers(spark, f"{tmp_folder}/raw", tmp_folder).collect()}
+    assert found == {
+        ("bronze", "old"): ("exists", 3, 0), ("bronze", "new"): ("written", 4, 4),
+        ("silver", "old"): ("written", 3, 1), ("silver", "new"): ("written", 4, 2),
+    }
+    assert sorted(counted) == ["new", "old"]

@@ -48,8 +48,10 @@ def run_layers(
         pattern=pattern, dialect=dialect, min_rows=min_rows, if_exists=if_exists, schemas=schemas,
         options=options, table_settings=table_settings, parallelism=parallelism,
     )
+    stored = {row.table_name: row.rows_written for row in bronze.collect() if row.status == "written"}
     silver = refine_silver(
-        spark, f"{root}/bronze", f"{root}/silver", mode=mode, key_names=key_names, at=at, specs=specs, parallelism=parallelism
+        spark, f"{root}/bronze", f"{root}/silver",
+        mode=mode, key_names=key_names, at=at, specs=specs, parallelism=parallelism, known_rows=stored,
     )
     bronze_rows = bronze.select(
         F.lit("bronze").alias("layer"), "table_name", "status",

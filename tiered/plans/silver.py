@@ -1,7 +1,7 @@
 """Silver layer: every bronze table key-cleaned, stamped and rewritten whole.
 
 Per table: open the bronze Parquet table (footers only), count it from
-metadata, apply :func:`tiered.operators.cleaning.clean_keys`, add
+metadata unless its count is known, apply :func:`tiered.operators.cleaning.clean_keys`, add
 ``processed_at`` and overwrite ``<silver>/<table>``, observing the output row
 count during the write.  The cleaning is one lazy plan, so a table with two
 keys costs one scan and one shuffle per key.
@@ -46,6 +46,7 @@ def refine_silver(
     at: dt.datetime | str | None = None,
     specs: Mapping[str, Mapping] | None = None,
     parallelism: int = 4,
+    known_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Rebuild every bronze table as ``<silver_dir>/<table>``.
 
@@ -53,11 +54,12 @@ def refine_silver(
     whose cleaning leaves no rows is still written.  Returns the manifest
     ``table_name, status, rows_in, rows_out, error``; a missing bronze layer
     gives an empty manifest.  Up to ``parallelism`` tables are rebuilt at once.
+    Tables whose row count ``known_rows`` gives are not counted again.
     """
     bronze, silver = f"{bronze_dir.rstrip('/')}/", f"{silver_dir.rstrip('/')}/"
     if bronze.startswith(silver) or silver.startswith(bronze):
         raise ValueError("the silver and bronze folders must not overlap")
-    specs = specs or {}
+    specs, known_rows = specs or {}, known_rows or {}
 
     def one(item) -> tuple:
         table, df, error = item
@@ -67,7 +69,7 @@ def refine_silver(
             return (table, "failed", None, None, "the bronze table is incomplete; its silver table stays as it is")
         spec = dict(specs.get(table, {}))
         try:
-            rows_in = df.count()
+            rows_in = known_rows[table] if table in known_rows else df.count()
             refined = refine_table(
                 df,
                 keys=spec.get("keys"),
